@@ -220,3 +220,29 @@ def busiest_location_top_user(training: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n")
     )
     return users.orderBy(F.col("n").desc(), "user_id").limit(1).select(*LOCATION, "user_id")
+
+
+def recommendation_id_sets(recs: DataFrame) -> DataFrame:
+    """(request_id, business_ids): the distinct recommended ids, sorted, per request with any."""
+    return recs.groupBy("request_id").agg(F.array_sort(F.collect_set("business_id")).alias("business_ids"))
+
+
+def recommendations_to_json(requests: DataFrame, recs: DataFrame) -> DataFrame:
+    """(request_id, response): the JSON array of recommended ids in rank order; '[]' when none."""
+    ordered = recs.groupBy("request_id").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("rank", "business_id"))), lambda x: x["business_id"]).alias("ids")
+    )
+    return requests.select("request_id").join(ordered, "request_id", "left").select(
+        "request_id", F.to_json(F.coalesce(F.col("ids"), F.array().cast("array<string>"))).alias("response")
+    )
+
+
+def hydrate_recommendations(recs: DataFrame, catalog_with_stats: DataFrame) -> DataFrame:
+    """Ranked ids expanded into display records; ids unknown to the catalog drop out, ranks stay."""
+    details = catalog_with_stats.select(
+        "business_id", "name", "image_url", "review_count", "rating", "address1", "city", "state", "zip_code"
+    )
+    return recs.select("request_id", "rank", "business_id").join(details, "business_id").select(
+        "request_id", "rank", "business_id", "name", "image_url", "review_count",
+        F.col("rating").cast("double").alias("rating"), "address1", "city", "state", "zip_code",
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotrank import tables
+from spotrank.operators import catalog as cat
 from spotrank.operators import ratings, recommend
 from spotrank.operators.als import AlsParams
 from spotrank.operators.indexing import index_businesses, index_users
@@ -106,3 +107,18 @@ def fixed_factor_recommendations(spark: SparkSession, base_dir: str) -> DataFram
 
 def classify_rec_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return recommend.classify_requests(tables.rec_requests(spark, base_dir), training_rows(spark, base_dir))
+
+
+def recommendation_id_sets(spark: SparkSession, base_dir: str) -> DataFrame:
+    return recommend.recommendation_id_sets(fixed_factor_recommendations(spark, base_dir))
+
+
+def recommendations_to_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    return recommend.recommendations_to_json(
+        tables.rec_requests(spark, base_dir), fixed_factor_recommendations(spark, base_dir)
+    )
+
+
+def hydrate_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    catalog = cat.with_review_stats(tables.catalog(spark, base_dir), tables.reviews(spark, base_dir))
+    return recommend.hydrate_recommendations(fixed_factor_recommendations(spark, base_dir), catalog)
