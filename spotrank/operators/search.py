@@ -63,7 +63,8 @@ def keyed_forms(forms: DataFrame) -> DataFrame:
     """Valid forms with their query and key.
 
     (request_id, term_norm, location_norm, term_q, sort_key, search_key); forms
-    with an unknown label are left out.  term_q is the term with null as ''.
+    with an unknown label are left out.  The key reads a null term or location
+    as '', so term_q and location_norm do too: one key, one query.
     """
     normalized = forms.select(
         "request_id",
@@ -74,7 +75,7 @@ def keyed_forms(forms: DataFrame) -> DataFrame:
     return normalized.select(
         "request_id",
         "term_norm",
-        "location_norm",
+        F.coalesce(F.col("location_norm"), F.lit("")).alias("location_norm"),
         F.coalesce(F.col("term_norm"), F.lit("")).alias("term_q"),
         "sort_key",
         key_of(F.col("term_norm"), F.col("location_norm"), F.col("sort_key")).alias("search_key"),
