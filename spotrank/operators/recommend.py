@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from spotrank.operators.als import AlsParams, fit_factors
 from spotrank.operators.indexing import dense_index, index_businesses, index_users, rating_matrix
 from spotrank.operators.topk import top_k_by_dot
+from spotrank.session import cut_lineage
 
 LOCATION = ["city", "state"]
 
@@ -45,6 +46,7 @@ def train_location_models(training: DataFrame, params: AlsParams = AlsParams())
     the factorisation runs for all locations in one job and the factors are
     decoded back to ids.
     """
+    training = cut_lineage(training.select(*LOCATION, "user_id", "business_id", "stars"), "training_rows")
     users = index_users(training)
     businesses = index_businesses(training)
     locs = location_numbers(training)

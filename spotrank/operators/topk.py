@@ -26,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spotrank.session import cut_lineage
+
 _MARGIN = 1e-6  # relative slack on thresholds, far above float rounding
 
 
@@ -111,6 +113,9 @@ def top_k_by_dot(
             F.least(F.greatest(F.floor(theta / F.lit(width)).cast("int"), F.lit(0)), F.lit(sectors - 1))
         ),
     )
+    # The queries feed two small driver-side maxima and the scoring join; one
+    # written copy saves recomputing their upstream joins for each.
+    q = cut_lineage(q, "topk_queries")
     needed = q.select(*group, "_sector", "_depth").distinct()
     d_max = _max_of(needed, "_depth")
     k_max = _max_of(q, k_col)

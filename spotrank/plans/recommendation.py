@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spotrank import tables
 from spotrank.operators import catalog as cat
-from spotrank.operators import ratings, recommend
+from spotrank.operators import geo, ratings, recommend
 from spotrank.operators.als import AlsParams
 from spotrank.operators.indexing import index_businesses, index_users
 from spotrank.operators.recommend import LocationModels
@@ -122,3 +122,12 @@ def recommendations_to_json(spark: SparkSession, base_dir: str) -> DataFrame:
 def hydrate_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     catalog = cat.with_review_stats(tables.catalog(spark, base_dir), tables.reviews(spark, base_dir))
     return recommend.hydrate_recommendations(fixed_factor_recommendations(spark, base_dir), catalog)
+
+
+def recommend_for_latest_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top ten per user for the location of their latest resolved position fix."""
+    catalog = tables.catalog(spark, base_dir)
+    located = geo.latest_location(geo.resolve_fixes(tables.location_fixes(spark, base_dir), catalog))
+    models = fitted_models(spark, training_rows(spark, base_dir))
+    recs = recommend.recommend_users(located.select(*LOCATION, "user_id"), models, TOP_N)
+    return recs.select("user_id", *LOCATION, "rank", "business_id", "score")

@@ -35,11 +35,15 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/spotrank/{job}/{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and return the re-read plan.
+def cut_lineage(df: DataFrame, name: str = "step") -> DataFrame:
+    """Materialise ``df`` as Parquet in the shared checkpoint folder and return the re-read table.
 
     Iterative jobs (the factorisation) call this once per step so their plans stay
-    short and a lost executor only recomputes the last step.
+    short and a lost executor only recomputes the last step.  Writing a table
+    computes the plan once, where ``DataFrame.checkpoint`` runs it a second time
+    to save it, and the columnar copy is what later steps scan.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_folder(spark, f"lineage/{name}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -39,17 +39,17 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if hasattr(v, "asDict"):
         return _norm(v.asDict(recursive=True))
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     return v
 
 
 def normalised(rows) -> Counter:
-    return Counter(repr(_norm(tuple(r))) for r in rows)
+    return Counter(repr(tuple(_norm(x) for x in r)) for r in rows)
 
 
 def diff(spark_rows, oracle_rows, limit: int = 5) -> str:
