@@ -20,7 +20,7 @@ def review_stats(reviews: DataFrame) -> DataFrame:
     return (
         reviews.where(F.col("stars").isNotNull())
         .select("review_id", "business_id", "stars")
-        .dropDuplicates(["review_id"])
+        .distinct()
         .groupBy("business_id")
         .agg(F.count(F.lit(1)).alias("review_count"), F.avg("stars").cast("double").alias("rating"))
     )

@@ -15,8 +15,13 @@ LOCATION = ["city", "state"]
 
 
 def dedup_reviews(reviews: DataFrame) -> DataFrame:
-    """One row per review_id; rows sharing a review_id are copies of one review."""
-    return reviews.dropDuplicates(["review_id"])
+    """One row per review_id; rows sharing a review_id are copies of one review.
+
+    Because copies are equal in every column, de-duplicating the projected
+    columns is a hash aggregation that combines copies map-side, rather than a
+    sort of the whole table by review_id.
+    """
+    return reviews.distinct()
 
 
 def catalog_locations(catalog: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from spotrank.operators import catalog as cat
 from spotrank.operators import pages as pg
 from spotrank.operators import search as se
 from spotrank.plans.storage import store, write_table
-from spotrank.session import run_folder
+from spotrank.session import cut_lineage, run_folder
 from spotrank.sources.pages import page_summary, read_pages_json, write_pages_json
 
 QUERY = se.QUERY
@@ -30,6 +30,14 @@ class SearchIndex:
         self.stats = cat.review_stats(reviews)
         self.catalog_with_stats = cat.with_review_stats(catalog, reviews)
 
+    def materialize(self) -> "SearchIndex":
+        """Write the indexes once, for jobs that query them many times (streams)."""
+        self.tokens = cut_lineage(self.tokens, "search_tokens")
+        self.location_keys = cut_lineage(self.location_keys, "location_keys")
+        self.stats = cut_lineage(self.stats, "review_stats")
+        self.catalog_with_stats = cut_lineage(self.catalog_with_stats, "catalog_with_stats")
+        return self
+
     def match(self, queries: DataFrame) -> DataFrame:
         return se.match_queries(queries, self.tokens, self.location_keys)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spotrank import schemas, tables
 from spotrank.operators import geo, pages
 from spotrank.plans.search import SearchIndex
-from spotrank.session import run_folder
+from spotrank.session import cut_lineage, run_folder
 from spotrank.streaming import locations as loc_stream
 from spotrank.streaming import ratings as rating_stream
 from spotrank.streaming import refresh as refresh_stream
@@ -51,8 +51,11 @@ def stream_latest_user_locations(spark: SparkSession, base_dir: str) -> DataFram
 
 def stream_answer_search_forms(spark: SparkSession, base_dir: str) -> DataFrame:
     root = run_folder(spark, "search_form_stream")
-    index = SearchIndex(spark, base_dir)
-    stored = pages.latest_usable_pages(tables.search_pages(spark, base_dir)).select("search_key", "business_ids")
+    index = SearchIndex(spark, base_dir).materialize()
+    stored = cut_lineage(
+        pages.latest_usable_pages(tables.search_pages(spark, base_dir)).select("search_key", "business_ids"),
+        "stored_pages",
+    )
     forms = table_stream(spark, base_dir, "search_forms.parquet", schemas.SEARCH_FORM)
     query = search_stream.answer_search_forms(
         forms, stored, index.ranked_keys, f"{root}/pages", f"{root}/answers", f"{root}/checkpoint"
@@ -64,7 +67,9 @@ def stream_answer_search_forms(spark: SparkSession, base_dir: str) -> DataFrame:
 def refresh_recommendations_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     root = run_folder(spark, "recommendation_refresh")
     catalog = tables.catalog(spark, base_dir)
-    user_locations = geo.latest_location(geo.resolve_fixes(tables.location_fixes(spark, base_dir), catalog))
+    user_locations = cut_lineage(
+        geo.latest_location(geo.resolve_fixes(tables.location_fixes(spark, base_dir), catalog)), "user_locations"
+    )
     query = refresh_stream.refresh_recommendations(
         _posts(spark, base_dir), tables.reviews(spark, base_dir), catalog, user_locations,
         f"{root}/ratings", f"{root}/recommendations", f"{root}/checkpoint",
