@@ -121,3 +121,22 @@ def test_recommend_top_k_laws_on_sf001(spark, data_root):
         assert len(group) == min(req["count"], len(candidates))
         assert set(group.business_id) <= candidates and group.business_id.is_unique
         assert (np.diff(group.score.to_numpy()) <= 0).all()
+
+
+def test_blocked_fit_equals_plain_joins(spark, data_root):
+    from spotrank.operators import als, indexing
+    from spotrank.session import cut_lineage
+
+    training = cut_lineage(recommendation.training_rows(spark, os.path.join(data_root, "sf0.01")))
+    users, items = indexing.index_users(training), indexing.index_businesses(training)
+    locs = recommend.location_numbers(training)
+    matrix = indexing.rating_matrix(training, users, items).join(locs, ["city", "state"])
+    # a tiny rows_per_task splits every busy business over several blocks
+    blocked = als.fit_factors(matrix, blocked=True, blocks=5, rows_per_task=50)
+    plain = als.fit_factors(matrix, blocked=False)
+    for got, want, key in zip(blocked, plain, ["user_index", "business_index"]):
+        g = {(r.loc, r[key]): (r.f0, r.f1) for r in got.collect()}
+        w = {(r.loc, r[key]): (r.f0, r.f1) for r in want.collect()}
+        assert g.keys() == w.keys()
+        assert max(max(abs(a - c), abs(b - d)) for (a, b), (c, d) in ((g[k], w[k]) for k in g)) < 1e-5
+    assert spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition", "true") == "true"
