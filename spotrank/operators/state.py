@@ -1,0 +1,71 @@
+"""A keyed state table stored in hash buckets, merged in place one batch at a time.
+
+Each merge reads only the buckets holding the batch's keys, combines them with
+the batch, and overwrites just those buckets (dynamic partition overwrite), so a
+small batch rewrites a small part of a large table.  The merge function must be
+idempotent, keeping for each key the winner of the stored and incoming rows;
+then replaying a batch after a failure leaves the table unchanged.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from spotrank.session import cut_lineage
+
+BUCKET = "bucket"
+
+
+def bucket_of(key: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def read_state(spark: SparkSession, state_dir: str, schema: T.StructType) -> DataFrame:
+    """The whole state table with its ``bucket`` column; a table not written yet is empty."""
+    full = T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType())])
+    try:
+        return spark.read.schema(full).parquet(state_dir)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err.getCondition() or "") or "Path does not exist" in str(err):
+            return spark.createDataFrame([], full)
+        raise
+
+
+def merge_buckets(
+    spark: SparkSession,
+    state_dir: str,
+    incoming: DataFrame,
+    schema: T.StructType,
+    key: str,
+    merge: Callable[[DataFrame], DataFrame],
+    buckets: int = 64,
+) -> None:
+    """Merge ``incoming`` rows into the bucketed state table at ``state_dir``.
+
+    ``merge`` maps stored and incoming rows (schema columns) to one row per key.
+    The touched bucket numbers, at most ``buckets`` of them, are read on the
+    driver so the read of the stored table prunes to those partitions.
+    """
+    incoming = incoming.select(*schema.names).withColumn(BUCKET, bucket_of(key, buckets))
+    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+    if not touched:
+        return
+    stored = read_state(spark, state_dir, schema).where(F.col(BUCKET).isin(touched))
+    merged = merge(stored.select(*schema.names).unionByName(incoming.select(*schema.names)))
+    # The merged rows must be written out before their source partitions are replaced.
+    merged = cut_lineage(merged.select(*schema.names).withColumn(BUCKET, bucket_of(key, buckets)), "state_merge")
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(state_dir)
+    )
+
+
+def current_state(spark: SparkSession, state_dir: str, schema: T.StructType) -> DataFrame:
+    return read_state(spark, state_dir, schema).select(*schema.names)

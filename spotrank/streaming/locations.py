@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from spotrank.operators import geo
+from spotrank.operators import geo, state
 from spotrank.streaming.batches import trigger_options
 
 USER_LOCATION = T.StructType([
@@ -20,27 +18,13 @@ USER_LOCATION = T.StructType([
 ])
 
 
-def _versions(spark: SparkSession, state_dir: str) -> DataFrame:
-    full = T.StructType([*USER_LOCATION.fields, T.StructField("version", T.LongType())])
-    try:
-        return spark.read.schema(full).parquet(state_dir)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err.getCondition() or "") or "Path does not exist" in str(err):
-            return spark.createDataFrame([], full)
-        raise
-
-
-def state_before(spark: SparkSession, state_dir: str, version: int) -> DataFrame:
-    """The user location table as of the last version written before ``version``."""
-    versions = _versions(spark, state_dir).where(F.col("version") < version)
-    last = versions.agg(F.max("version").alias("v")).first()["v"]
-    if last is None:
-        return spark.createDataFrame([], USER_LOCATION)
-    return versions.where(F.col("version") == last).drop("version")
+def merge_user_locations(spark: SparkSession, state_dir: str, incoming_latest: DataFrame) -> None:
+    """Merge per-user latest locations into the bucketed user location table."""
+    state.merge_buckets(spark, state_dir, incoming_latest, USER_LOCATION, "user_id", geo.latest_location)
 
 
 def current_user_locations(spark: SparkSession, state_dir: str) -> DataFrame:
-    return state_before(spark, state_dir, 2**62)
+    return state.current_state(spark, state_dir, USER_LOCATION)
 
 
 def latest_user_locations(
@@ -52,19 +36,17 @@ def latest_user_locations(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Merge each micro-batch of fixes into the versioned user location table.
+    """Merge each micro-batch of fixes into the bucketed user location table.
 
-    Batch N resolves its fixes to places, keeps each user's newest, and writes
-    version N = merge(previous version, batch).  The merge keeps the newer fix by
-    (ts, fix_id), so late fixes win only when they really are the newest and a
-    repeated fix changes nothing; a replayed batch rewrites the same version.
+    A batch resolves its fixes to places, keeps each user's newest, and merges
+    them into the buckets of those users only.  The merge keeps the newer fix by
+    (ts, fix_id), so late fixes win only when they really are the newest, a
+    repeated fix changes nothing, and a replayed batch leaves the table as it was.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = state_before(spark, state_dir, batch_id)
         incoming = geo.latest_location(geo.resolve_fixes(batch, catalog))
-        geo.merge_locations(previous, incoming).write.mode("overwrite").parquet(f"{state_dir}/version={batch_id}")
+        merge_user_locations(batch.sparkSession, state_dir, incoming)
 
     return (
         fixes.writeStream.foreachBatch(sink)

@@ -74,3 +74,21 @@ def test_latest_location_ignores_arrival_order(spark):
     assert geo.latest_location(resolved).first().fix_id == 3
     merged = geo.merge_locations(geo.latest_location(resolved), resolved.where("fix_id = 2"))
     assert merged.first().fix_id == 3
+
+
+def test_bucketed_state_merge_is_idempotent(spark, scratch):
+    from spotrank.streaming.locations import current_user_locations, merge_user_locations
+
+    schema = "user_id string, fix_id long, ts string, city string, state string"
+
+    def rows(data):
+        return spark.createDataFrame(data, schema).withColumn("ts", F.to_timestamp("ts"))
+
+    state_dir = f"{scratch}/state"
+    first = rows([("a", 1, "2026-01-02 00:00:00", "X", "S"), ("b", 2, "2026-01-01 00:00:00", "Y", "S")])
+    merge_user_locations(spark, state_dir, first)
+    merge_user_locations(spark, state_dir, first)  # replayed batch
+    late = rows([("a", 3, "2026-01-01 00:00:00", "Z", "S"), ("c", 4, "2026-01-03 00:00:00", "W", "S")])
+    merge_user_locations(spark, state_dir, late)
+    got = {r.user_id: (r.fix_id, r.city) for r in current_user_locations(spark, state_dir).collect()}
+    assert got == {"a": (1, "X"), "b": (2, "Y"), "c": (4, "W")}

@@ -4,7 +4,6 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from spotrank.operators import ratings, recommend
 from spotrank.operators.indexing import index_businesses, index_users
