@@ -69,3 +69,17 @@ def merge_buckets(
 
 def current_state(spark: SparkSession, state_dir: str, schema: T.StructType) -> DataFrame:
     return read_state(spark, state_dir, schema).select(*schema.names)
+
+
+def latest_batch_rows(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """A merge keeping, per key, the rows written by the highest ``batch_id``.
+
+    Suits update-mode stream output, where a batch's row for a key supersedes
+    older ones, and lists of several rows per key that are replaced whole.
+    """
+
+    def merge(df: DataFrame) -> DataFrame:
+        last = df.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
+        return df.join(last, [*keys, "batch_id"], "left_semi")
+
+    return merge

@@ -8,7 +8,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from spotrank.operators.posts import parse_rating_posts
-from spotrank.streaming.batches import latest_rows, read_batches, trigger_options, write_batch
+from spotrank.operators.state import current_state, latest_batch_rows, merge_buckets
+from spotrank.streaming.batches import read_batches, trigger_options, write_batch
 
 STORED_RATING = T.StructType([
     T.StructField("post_id", T.LongType()),
@@ -22,14 +23,26 @@ TOTALS = T.StructType([
     T.StructField("business_id", T.StringType()),
     T.StructField("n_ratings", T.LongType()),
     T.StructField("sum_stars", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
 ])
 HOURLY = T.StructType([
     T.StructField("window_start", T.TimestampType()),
     T.StructField("n_accepted", T.LongType()),
     T.StructField("n_rejected", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
 ])
 
 
+def _keyed_sink(state_dir: str, schema: T.StructType, key: str):
+    """foreachBatch sink merging a batch's updated rows into a bucketed table keyed by ``key``."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        merge_buckets(batch.sparkSession, state_dir, rows, schema, key, latest_batch_rows([key]))
+
+    return sink
+
+
 def ingest_rating_posts(
     posts: DataFrame,
     store_dir: str,
@@ -70,8 +83,8 @@ def business_rating_totals(
 ) -> StreamingQuery:
     """Running count and star sum of accepted posts per business (update mode).
 
-    Each post_id counts once however often it is delivered; each batch writes
-    only the businesses it changed.
+    Each post_id counts once however often it is delivered; each batch merges
+    only the businesses it changed into a bucketed table keyed by business_id.
     """
     accepted = parse_rating_posts(posts).where(F.col("reject_reason").isNull()).dropDuplicates(["post_id"])
     totals = accepted.groupBy("business_id").agg(
@@ -79,7 +92,7 @@ def business_rating_totals(
     )
     return (
         totals.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, out_dir, batch_id))
+        .foreachBatch(_keyed_sink(out_dir, TOTALS, "business_id"))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**trigger_options(available_now, processing_time))
         .start()
@@ -88,7 +101,7 @@ def business_rating_totals(
 
 def current_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """(business_id, n_ratings, mean_stars) as of the last batch."""
-    latest = latest_rows(read_batches(spark, out_dir, TOTALS), ["business_id"])
+    latest = current_state(spark, out_dir, TOTALS)
     return latest.select(
         "business_id", "n_ratings", (F.col("sum_stars").cast("double") / F.col("n_ratings")).alias("mean_stars")
     )
@@ -106,7 +119,7 @@ def hourly_rating_volume(
     ).select(F.col("w.start").alias("window_start"), "n_accepted", "n_rejected")
     return (
         counts.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, out_dir, batch_id))
+        .foreachBatch(_keyed_sink(out_dir, HOURLY, "window_start"))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**trigger_options(available_now, processing_time))
         .start()
@@ -114,4 +127,4 @@ def hourly_rating_volume(
 
 
 def current_hourly_volume(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_rows(read_batches(spark, out_dir, HOURLY), ["window_start"])
+    return current_state(spark, out_dir, HOURLY).drop("batch_id")
