@@ -85,3 +85,24 @@ def rating_matrix(training: DataFrame, users: DataFrame, businesses: DataFrame)
         )
         .select("city", "state", "user_index", "business_index", F.col("stars").cast("double").alias("stars"))
     )
+
+
+def id_dictionaries(users: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Both id <-> index tables in one: (kind, city, state, id, index)."""
+    u = users.select(F.lit("user").alias("kind"), "city", "state", F.col("user_id").alias("id"), F.col("user_index").alias("index"))
+    b = businesses.select(
+        F.lit("business").alias("kind"), "city", "state", F.col("business_id").alias("id"), F.col("business_index").alias("index")
+    )
+    return u.unionByName(b)
+
+
+def lookup_user_index(users: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Index rows of the wanted (city, state, user_id) rows, by a semi-join (no driver round trip)."""
+    return users.join(wanted.select("city", "state", "user_id").distinct(), ["city", "state", "user_id"], "left_semi")
+
+
+def decode_business_ids(recs: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Replace business_index by business_id in per-location results (city, state, business_index, ...)."""
+    return recs.join(
+        businesses.select("city", "state", "business_index", "business_id"), ["city", "state", "business_index"]
+    ).drop("business_index")

@@ -158,3 +158,18 @@ def append_ratings(reviews: DataFrame, accepted_posts: DataFrame) -> DataFrame:
         F.col("stars").cast("int").alias("stars"),
     )
     return old.unionByName(new)
+
+
+def project_ratings(df: DataFrame, by: str = "id") -> DataFrame:
+    """The (user, business, stars) triple, by string ids or by per-location indexes."""
+    if by == "id":
+        return df.select("user_id", "business_id", "stars")
+    if by == "index":
+        return df.select("user_index", "business_index", "stars")
+    raise ValueError("by must be 'id' or 'index'")
+
+
+def exclude_rated(candidates: DataFrame, training: DataFrame) -> DataFrame:
+    """Candidates (city, state, user_id, business_id, ...) minus businesses the user rated there."""
+    rated = training.select("city", "state", "user_id", "business_id").distinct()
+    return candidates.join(rated, ["city", "state", "user_id", "business_id"], "left_anti")

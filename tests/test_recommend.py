@@ -139,3 +139,44 @@ def test_blocked_fit_equals_plain_joins(spark, data_root):
         assert g.keys() == w.keys()
         assert max(max(abs(a - c), abs(b - d)) for (a, b), (c, d) in ((g[k], w[k]) for k in g)) < 1e-5
     assert spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition", "true") == "true"
+
+
+def test_mllib_single_location_agrees_with_factor_scoring(spark):
+    from spotrank.operators import mllib_fit
+
+    training = ratings.training_rows(fixtures.reviews(spark), fixtures.catalog(spark))
+    il = ratings.filter_location(training, "Springfield", "IL")
+    model, models, users, businesses = mllib_fit.fit_one_location(il)
+    feats = models.user_factors.unionByName(models.business_factors.withColumnRenamed("business_id", "user_id")).collect()
+    assert len(feats) == 6 and all(r.f0 >= 0 and r.f1 >= 0 for r in feats)
+    wanted = spark.createDataFrame([("Springfield", "IL", "u1"), ("Springfield", "IL", "u3")], "city string, state string, user_id string")
+    from_model = mllib_fit.recommend_with_model(model, users, businesses, wanted, 10).collect()
+    from_tables = recommend.recommend_users(wanted, models, 10).collect()
+    key = lambda r: (r.user_id, r.business_id)
+    assert sorted(map(key, from_model)) == sorted(map(key, from_tables))
+    scores = {key(r): r.score for r in from_tables}
+    assert all(abs(r.score - scores[key(r)]) < 1e-4 for r in from_model)
+    with pytest.raises(ValueError):
+        mllib_fit.fit_one_location(training)
+
+
+def test_small_operators(spark, springfield):
+    from spotrank.operators import catalog as cat
+    from spotrank.operators.indexing import id_dictionaries, lookup_user_index
+    from spotrank.operators.posts import ratings_from_records
+
+    training, _ = springfield
+    users, items = index_users(training), index_businesses(training)
+    dictionaries = id_dictionaries(users, items)
+    assert dictionaries.where("kind = 'user'").count() == users.count()
+    wanted = spark.createDataFrame([("Springfield", "IL", "u2")], "city string, state string, user_id string")
+    assert [r.user_index for r in lookup_user_index(users, wanted).collect()] == [1]
+    assert ratings.project_ratings(training).columns == ["user_id", "business_id", "stars"]
+    cands = training.select("city", "state", "user_id").distinct().join(items.select("city", "state", "business_id"), ["city", "state"])
+    left = ratings.exclude_rated(cands, training).where("user_id = 'u1' AND state = 'IL'")
+    assert [r.business_id for r in left.collect()] == ["b3"]
+    records = cat.business_records(fixtures.catalog(spark), fixtures.reviews(spark))
+    assert cat.business_by_id(records, "b3").first().record.location.address1 is None
+    # made-up submissions: the client form with 'rating', and an extra field
+    posted = ratings_from_records(spark, [{"user_id": "u6", "business_id": "b1", "rating": 4, "x": 1}])
+    assert [tuple(r) for r in posted.collect()] == [("u6", "b1", 4)]

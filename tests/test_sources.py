@@ -78,3 +78,18 @@ def test_zipped_csv_with_empty_archive_and_member(spark, scratch):
 
 def test_missing_page_folder_reads_as_empty(spark, scratch):
     assert read_pages_json(spark, os.path.join(scratch, "absent")).count() == 0
+
+
+def test_inferred_types_lose_leading_zeros(spark, scratch):
+    path = os.path.join(scratch, "z.csv")
+    with open(path, "wb") as f:
+        f.write(_csv(["business_id", "zip_code"], [["b1", "01234"]]))
+    assert csv_source.read_csv(spark, path, None, infer=True).first().zip_code == 1234
+
+
+def test_append_sink_adds_rows(spark, scratch):
+    rows = spark.createDataFrame([("u1", "b1", 5)], "user_id string, business_id string, stars int")
+    path = os.path.join(scratch, "ratings")
+    csv_source.append_ratings_sink(rows, path)
+    csv_source.append_ratings_sink(rows, path)
+    assert spark.read.parquet(path).count() == 2
