@@ -60,7 +60,8 @@ def merge_buckets(
     # The merged rows must be written out before their source partitions are replaced.
     merged = cut_lineage(merged.select(*schema.names).withColumn(BUCKET, bucket_of(key, buckets)), "state_merge")
     (
-        merged.write.mode("overwrite")
+        merged.repartition(F.col(BUCKET))  # one file per rewritten bucket
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(state_dir)
