@@ -142,28 +142,34 @@ def recommend_requests(
     A request gets ranks 1..min(count, candidates) by score descending, ties by
     business_id; none when count <= 0, the location has no model or the user none
     there.  With ``rated`` (from ``rated_pairs``), businesses the user already rated
-    in that location are not candidates.
+    in that location are not candidates.  Equal requests (same location, user and
+    count) are ranked once and the list is fanned out to each request id.
     """
-    queries = requests.select("request_id", "user_id", "count", *LOCATION).join(
+    asked = requests.select("request_id", *LOCATION, "user_id", "count").where(F.col("count") > 0)
+    distinct = asked.select(*LOCATION, "user_id", "count").distinct().withColumn(
+        "_q", F.concat_ws("\u0000", F.col("user_id"), F.col("count").cast("string"))
+    )
+    queries = distinct.join(
         models.user_factors.select(*LOCATION, "user_id", F.col("f0").alias("q0"), F.col("f1").alias("q1")),
         [*LOCATION, "user_id"],
     )
     exclude = None
     if rated is not None:
-        exclude = queries.select("request_id", "user_id", *LOCATION).join(
-            rated, [*LOCATION, "user_id"]
-        ).select(*LOCATION, "request_id", "business_id")
+        exclude = queries.select(*LOCATION, "user_id", "_q").join(rated, [*LOCATION, "user_id"]).select(
+            *LOCATION, "_q", "business_id"
+        )
     ranked = top_k_by_dot(
-        queries.select(*LOCATION, "request_id", "q0", "q1", "count"),
+        queries.select(*LOCATION, "_q", "q0", "q1", "count"),
         _items(models),
         LOCATION,
-        "request_id",
+        "_q",
         "business_id",
         "count",
         exclude=exclude,
         score_type=score_type,
     )
-    return ranked.select("request_id", "rank", "business_id", "score")
+    lists = ranked.join(distinct, [*LOCATION, "_q"]).select(*LOCATION, "user_id", "count", "rank", "business_id", "score")
+    return asked.join(lists, [*LOCATION, "user_id", "count"]).select("request_id", "rank", "business_id", "score")
 
 
 def recommend_users(
