@@ -38,8 +38,9 @@ def write_table(
     parts = list(partition_by)
     if by_location:
         out = out.withColumn(LOCATION_PARTITION, location_partition())
-        # Spread each location over several files so a busy one is written in parallel.
-        out = out.repartition(LOCATION_PARTITION, F.pmod(F.xxhash64(*df.columns), F.lit(8)))
+        # Range partitioning keeps small locations whole in one task (one file each)
+        # and splits a busy location over as many tasks as its size needs.
+        out = out.repartitionByRange(F.col(LOCATION_PARTITION), F.xxhash64(*df.columns))
         parts = [LOCATION_PARTITION, *parts]
     writer = out.write.mode("overwrite")
     if parts:
