@@ -188,7 +188,8 @@ def answer_search_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     forms, stored = _keys_and_store(spark, base_dir)
     keys = forms.select("search_key", *QUERY, "sort_key", "location_norm").distinct()
     misses = keys.join(stored.select("search_key"), "search_key", "left_anti")
-    computed = index.ranked_keys(misses)
+    # Each missed key is ranked once; the page store and the answers both read the result.
+    computed = cut_lineage(index.ranked_keys(misses), "computed_pages")
     pages = pg.page_records(computed, index.catalog_with_stats)
     write_pages_json(pages, run_folder(spark, "search_pages_json"))
     hits = stored.join(keys.select("search_key").distinct(), "search_key", "left_semi").select(
