@@ -34,9 +34,18 @@ class LocationModels:
 
 
 def location_numbers(training: DataFrame) -> DataFrame:
-    """(city, state, loc): a dense number per location, so model joins use small keys."""
-    locs = training.select(*LOCATION).distinct()
-    return dense_index(locs, [], [F.col("city").asc(), F.col("state").asc()], "loc")
+    """(city, state, loc): a 64-bit number per location, so model joins use small keys.
+
+    The number is a hash of the location itself, so a location keeps its number,
+    and its model its random start, whichever other locations are fitted with it.
+    A collision (never seen in practice) falls back to dense numbering.
+    """
+    locs = training.select(*LOCATION).distinct().withColumn("loc", F.xxhash64(*LOCATION))
+    locs = cut_lineage(locs, "location_numbers")
+    collided = locs.groupBy("loc").count().where(F.col("count") > 1).limit(1).count() > 0
+    if collided:
+        return dense_index(locs.drop("loc"), [], [F.col("city").asc(), F.col("state").asc()], "loc")
+    return locs
 
 
 def train_location_models(training: DataFrame, params: AlsParams = AlsParams()) -> LocationModels:

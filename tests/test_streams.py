@@ -86,3 +86,35 @@ def test_user_locations_restart(spark, base, scratch):
     got = loc_stream.current_user_locations(spark, f"{scratch}/state")
     want = geo.latest_location(geo.resolve_fixes(tables.location_fixes(spark, base), catalog))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_refresh_restart_matches_batch(spark, base, scratch):
+    from spotrank.operators import ratings, recommend
+    from spotrank.operators.posts import posts_as_training_input
+    from spotrank.session import cut_lineage
+    from spotrank.streaming import refresh as refresh_stream
+
+    paths, live = _staged(base, scratch, "rating_posts", 3)
+    catalog, reviews = tables.catalog(spark, base), tables.reviews(spark, base)
+    located = cut_lineage(geo.latest_location(geo.resolve_fixes(tables.location_fixes(spark, base), catalog)))
+    for chunk in (paths[:2], paths[2:]):
+        _arrive(chunk, live)
+        stream = table_stream(spark, live, "rating_posts-*.parquet", schemas.RATING_POST)
+        run_to_end(refresh_stream.refresh_recommendations(
+            stream, reviews, catalog, located, f"{scratch}/ratings", f"{scratch}/recs", f"{scratch}/ck"
+        ))
+    got = refresh_stream.current_recommendations(spark, f"{scratch}/recs").toPandas()
+
+    accepted = accepted_ratings(parse_rating_posts(tables.rating_posts(spark, base)))
+    everything = reviews.select("review_id", "user_id", "business_id", "stars").unionByName(posts_as_training_input(accepted))
+    models = recommend.train_location_models(ratings.training_rows(everything, catalog))
+    posters = accepted.select("user_id").distinct().join(located, "user_id").select("city", "state", "user_id")
+    want = recommend.recommend_users(posters, models, 10).toPandas()
+
+    assert set(got.user_id) == set(want.user_id)
+    for user, g in got.groupby("user_id"):
+        w = want[want.user_id == user].sort_values("rank")
+        g = g.sort_values("rank")
+        assert list(g.business_id) == list(w.business_id)
+        assert (abs(g.score.to_numpy() - w.score.to_numpy()) < 1e-4).all()
+    assert got.groupby("user_id").size().max() <= 10
