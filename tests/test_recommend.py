@@ -180,3 +180,13 @@ def test_small_operators(spark, springfield):
     # made-up submissions: the client form with 'rating', and an extra field
     posted = ratings_from_records(spark, [{"user_id": "u6", "business_id": "b1", "rating": 4, "x": 1}])
     assert [tuple(r) for r in posted.collect()] == [("u6", "b1", 4)]
+
+
+def test_one_location_fit_equals_all_location_fit(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    top = recommendation.recommend_top10_busiest_location(spark, base).toPandas().sort_values("rank")
+    city, state, user = top.iloc[0][["city", "state", "user_id"]]
+    everyone = recommendation.recommend_all_users_by_location(spark, base).toPandas()
+    mine = everyone[(everyone.city == city) & (everyone.state == state) & (everyone.user_id == user)].sort_values("rank")
+    assert list(mine.business_id) == list(top.business_id)
+    assert (abs(mine.score.to_numpy() - top.score.to_numpy()) < 1e-4).all()
