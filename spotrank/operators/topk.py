@@ -117,8 +117,9 @@ def top_k_by_dot(
     # written copy saves recomputing their upstream joins for each.
     q = cut_lineage(q, "topk_queries")
     needed = q.select(*group, "_sector", "_depth").distinct()
-    d_max = _max_of(needed, "_depth")
-    k_max = _max_of(q, k_col)
+    limits = q.agg(F.max("_depth").alias("d"), F.max(k_col).alias("k")).first()
+    d_max = int(limits["d"] or 0)
+    k_max = int(limits["k"] or 0)
     if d_max == 0:
         return top_k_brute_force(queries.limit(0), items, group, query_key, item_key, k_col, score_type=score_type)
 
