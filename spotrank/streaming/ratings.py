@@ -43,6 +43,20 @@ def _keyed_sink(state_dir: str, schema: T.StructType, key: str):
     return sink
 
 
+def distinct_posts(parsed: DataFrame, dedup_within: str | None = None) -> DataFrame:
+    """Drop redelivered posts in a stream.
+
+    By default every post_id ever seen is remembered, so no late copy is ever
+    counted twice and no late post is ever cut off; the state grows with the
+    number of posts.  ``dedup_within`` (e.g. "7 days") bounds that state with
+    a watermark on received_at: copies arriving within that time of the newest
+    post are still dropped, and posts older than the watermark are skipped.
+    """
+    if dedup_within is None:
+        return parsed.dropDuplicates(["post_id"])
+    return parsed.withWatermark("received_at", dedup_within).dropDuplicatesWithinWatermark(["post_id"])
+
+
 def ingest_rating_posts(
     posts: DataFrame,
     store_dir: str,
@@ -51,6 +65,7 @@ def ingest_rating_posts(
     *,
     available_now: bool = True,
     processing_time: str | None = None,
+    dedup_within: str | None = None,
 ) -> StreamingQuery:
     """Append valid posted ratings to the rating store and bad posts to a quarantine.
 
@@ -58,7 +73,7 @@ def ingest_rating_posts(
     posts are kept (there is no lateness cut-off), and each micro-batch
     overwrites its own folder, so restarts neither lose nor duplicate rows.
     """
-    parsed = parse_rating_posts(posts).dropDuplicates(["post_id"])
+    parsed = distinct_posts(parse_rating_posts(posts), dedup_within)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

@@ -118,3 +118,12 @@ def test_refresh_restart_matches_batch(spark, base, scratch):
         assert list(g.business_id) == list(w.business_id)
         assert (abs(g.score.to_numpy() - w.score.to_numpy()) < 1e-4).all()
     assert got.groupby("user_id").size().max() <= 10
+
+
+def test_bounded_dedup_drops_copies(spark, base, scratch):
+    paths, live = _staged(base, scratch, "rating_posts", 2)
+    _arrive(paths, live)
+    stream = table_stream(spark, live, "rating_posts-*.parquet", schemas.RATING_POST)
+    run_to_end(rating_stream.ingest_rating_posts(stream, f"{scratch}/s", f"{scratch}/q", f"{scratch}/ck", dedup_within="30 days"))
+    got = rating_stream.stored_ratings(spark, f"{scratch}/s")
+    assert got.count() == got.select("post_id").distinct().count() > 0
