@@ -15,7 +15,7 @@ A query's required depth D is its k plus the number of items excluded for it,
 rounded up to a power of two so that few thresholds are needed.  Queries whose
 vector is zero score every item 0; their candidates are the D smallest item ids.
 
-``top_k_brute_force`` scores every pair; it is the reference for tests.
+``top_k_brute_force`` scores every pair; tests compare against it.
 """
 
 from __future__ import annotations
