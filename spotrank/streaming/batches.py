@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -41,12 +38,6 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
         raise
 
 
-def latest_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of each key from the latest batch that wrote that key."""
-    last = df.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
-    return df.join(last, [*keys, "batch_id"], "left_semi").drop("batch_id")
-
-
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish and surface its failure, if any."""
     query.awaitTermination()
