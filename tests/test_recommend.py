@@ -190,3 +190,38 @@ def test_one_location_fit_equals_all_location_fit(spark, data_root):
     mine = everyone[(everyone.city == city) & (everyone.state == state) & (everyone.user_id == user)].sort_values("rank")
     assert list(mine.business_id) == list(top.business_id)
     assert (abs(mine.score.to_numpy() - top.score.to_numpy()) < 1e-4).all()
+
+
+def _bases(root):
+    out = [os.path.join(root, "sf0.01")]
+    if os.path.isdir(os.path.join(root, "odd")):
+        out.append(os.path.join(root, "odd"))
+    return out
+
+
+def test_unrated_and_all_users_laws(spark, data_root):
+    for base in _bases(data_root):
+        training = recommendation.training_rows(spark, base).toPandas()
+        rated = set(map(tuple, training[["city", "state", "user_id", "business_id"]].to_numpy()))
+        per_location = training.groupby(["city", "state"])["business_id"].agg(set)
+        requests = recommendation.tables.rec_requests(spark, base).toPandas().set_index("request_id")
+
+        unrated = recommendation.recommend_unrated_top_k(spark, base).toPandas()
+        for request_id, group in unrated.groupby("request_id"):
+            req = requests.loc[request_id]
+            mine = {b for (c, s, u, b) in rated if (c, s, u) == (req.city, req.state, req.user_id)}
+            assert mine, "a user without ratings there gets no rows"
+            left = per_location[(req.city, req.state)] - mine
+            assert len(group) == min(req["count"], len(left))
+            assert set(group.business_id) <= left and group.business_id.is_unique
+            assert (group.sort_values("rank").score.diff().dropna() <= 0).all()
+
+        everyone = recommendation.recommend_all_users_by_location(spark, base).toPandas()
+        users = set(map(tuple, training[["city", "state", "user_id"]].drop_duplicates().to_numpy()))
+        assert set(map(tuple, everyone[["city", "state", "user_id"]].drop_duplicates().to_numpy())) == users
+        for (city, state, user), group in everyone.groupby(["city", "state", "user_id"]):
+            candidates = per_location[(city, state)]
+            assert len(group) == min(10, len(candidates)) and group.business_id.is_unique
+            assert set(group.business_id) <= candidates
+            assert sorted(group["rank"]) == list(range(1, len(group) + 1))
+            assert (group.sort_values("rank").score.diff().dropna() <= 0).all()
