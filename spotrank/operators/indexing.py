@@ -106,3 +106,26 @@ def decode_business_ids(recs: DataFrame, businesses: DataFrame) -> DataFrame:
     return recs.join(
         businesses.select("city", "state", "business_index", "business_id"), ["city", "state", "business_index"]
     ).drop("business_index")
+
+
+def index_users_and_businesses(training: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both per-location indexes from one pass: (users, businesses) as ``index_users``
+    and ``index_businesses`` return them."""
+    def counts(id_col: str, kind: str) -> DataFrame:
+        return training.groupBy("city", "state", id_col).agg(F.count(F.lit(1)).alias("n_ratings")).select(
+            F.lit(kind).alias("kind"), "city", "state", F.col(id_col).alias("id"), "n_ratings"
+        )
+
+    both = dense_index(
+        counts("user_id", "user").unionByName(counts("business_id", "business")),
+        ["kind", "city", "state"],
+        [F.col("n_ratings").desc(), F.col("id").asc()],
+        "index",
+    )
+    users = both.where(F.col("kind") == "user").select(
+        "city", "state", F.col("id").alias("user_id"), F.col("index").alias("user_index"), "n_ratings"
+    )
+    businesses = both.where(F.col("kind") == "business").select(
+        "city", "state", F.col("id").alias("business_id"), F.col("index").alias("business_index"), "n_ratings"
+    )
+    return users, businesses

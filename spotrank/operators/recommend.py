@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotrank.operators.als import AlsParams, fit_factors
-from spotrank.operators.indexing import dense_index, index_businesses, index_users, rating_matrix
+from spotrank.operators.indexing import dense_index, index_users_and_businesses, rating_matrix
 from spotrank.operators.topk import top_k_by_dot
 from spotrank.session import cut_lineage
 
@@ -56,8 +56,7 @@ def train_location_models(training: DataFrame, params: AlsParams = AlsParams())
     decoded back to ids.
     """
     training = cut_lineage(training.select(*LOCATION, "user_id", "business_id", "stars"), "training_rows")
-    users = index_users(training)
-    businesses = index_businesses(training)
+    users, businesses = index_users_and_businesses(training)
     locs = location_numbers(training)
     matrix = rating_matrix(training, users, businesses).join(locs, LOCATION)
     user_f, business_f = fit_factors(matrix, params)

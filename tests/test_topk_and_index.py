@@ -54,3 +54,15 @@ def test_dense_index_with_one_hot_group(spark):
     w = Window.partitionBy("g").orderBy(F.col("n").desc(), F.col("id").asc())
     want = df.withColumn("idx", (F.row_number().over(w) - 1).cast("int"))
     assert sorted(got.select("g", "id", "n", "idx").collect()) == sorted(want.collect())
+
+
+def test_joint_index_equals_separate_indexes(spark, data_root):
+    import os
+
+    from spotrank.operators.indexing import index_businesses, index_users, index_users_and_businesses
+    from spotrank.plans import recommendation
+
+    training = recommendation.training_rows(spark, os.path.join(data_root, "odd"))
+    users, businesses = index_users_and_businesses(training)
+    assert sorted(users.collect()) == sorted(index_users(training).collect())
+    assert sorted(businesses.collect()) == sorted(index_businesses(training).collect())
