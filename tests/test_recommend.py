@@ -225,3 +225,11 @@ def test_unrated_and_all_users_laws(spark, data_root):
             assert set(group.business_id) <= candidates
             assert sorted(group["rank"]) == list(range(1, len(group) + 1))
             assert (group.sort_values("rank").score.diff().dropna() <= 0).all()
+
+
+def test_empty_training_gives_no_rows(spark):
+    empty = spark.createDataFrame([], "city string, state string, review_id string, user_id string, business_id string, stars int")
+    models = recommend.train_location_models(empty)
+    assert models.user_factors.count() == 0 and models.business_factors.count() == 0
+    req = _requests(spark, [(1, "u", 10, "A", "B")])
+    assert recommend.recommend_requests(req, models, rated=recommend.rated_pairs(empty)).count() == 0
