@@ -66,3 +66,19 @@ def test_joint_index_equals_separate_indexes(spark, data_root):
     users, businesses = index_users_and_businesses(training)
     assert sorted(users.collect()) == sorted(index_users(training).collect())
     assert sorted(businesses.collect()) == sorted(index_businesses(training).collect())
+
+
+def test_index_matches_string_indexer_in_one_location(spark, data_root):
+    import os
+
+    from pyspark.ml.feature import StringIndexer
+
+    from spotrank.operators.indexing import index_users
+    from spotrank.plans import recommendation
+
+    training = recommendation.training_rows(spark, os.path.join(data_root, "sf0.01"))
+    busiest = training.groupBy("city", "state").count().orderBy(F.col("count").desc(), "city", "state").first()
+    here = training.where((F.col("city") == busiest.city) & (F.col("state") == busiest.state))
+    labels = StringIndexer(inputCol="user_id", outputCol="i", stringOrderType="frequencyDesc").fit(here).labels
+    ours = [r.user_id for r in index_users(here).orderBy("user_index").collect()]
+    assert ours == list(labels)
