@@ -16,10 +16,12 @@ def build_business_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def business_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(business_id, record): the nested record the client displays, with review count and rating."""
     return cat.business_records(tables.catalog(spark, base_dir), tables.reviews(spark, base_dir))
 
 
 def full_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(business_id, full_address): street, 'city, state' and zip code on three lines, nulls as ''."""
     return cat.full_address(tables.catalog(spark, base_dir))
 
 

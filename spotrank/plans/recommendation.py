@@ -17,6 +17,7 @@ TOP_N = 10
 
 
 def training_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Training rows of every location from the stored reviews and catalog."""
     return ratings.training_rows(tables.reviews(spark, base_dir), tables.catalog(spark, base_dir))
 
 
@@ -35,18 +36,22 @@ def train_location_models(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def user_index_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(city, state, user_id, user_index, n_ratings): dense per-location user indexes, most active first."""
     return index_users(training_rows(spark, base_dir))
 
 
 def business_index_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(city, state, business_id, business_index, n_ratings): dense per-location business indexes."""
     return index_businesses(training_rows(spark, base_dir))
 
 
 def location_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per location: reviews, distinct users and businesses, and mean stars of its training rows."""
     return ratings.location_activity(training_rows(spark, base_dir))
 
 
 def approx_distinct_reviewers_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per location: an estimate of its distinct reviewers (within a few percent)."""
     return ratings.approx_distinct_reviewers(training_rows(spark, base_dir))
 
 
@@ -90,6 +95,7 @@ def score_top_k_fixed_factors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def recommend_unrated_fixed_factors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each request's best unrated businesses from the stand-in factors (exact scores)."""
     training = training_rows(spark, base_dir)
     models = recommend.stand_in_models(training)
     return recommend.recommend_requests(
@@ -105,20 +111,24 @@ def fixed_factor_recommendations(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def classify_rec_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(request_id, status, n_candidates): whether each request can be answered, and why not."""
     return recommend.classify_requests(tables.rec_requests(spark, base_dir), training_rows(spark, base_dir))
 
 
 def recommendation_id_sets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(request_id, business_ids): each request's recommended ids as a sorted set."""
     return recommend.recommendation_id_sets(fixed_factor_recommendations(spark, base_dir))
 
 
 def recommendations_to_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(request_id, response): each request's ranked ids as the JSON array the service returns."""
     return recommend.recommendations_to_json(
         tables.rec_requests(spark, base_dir), fixed_factor_recommendations(spark, base_dir)
     )
 
 
 def hydrate_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each request's ranked ids expanded into display records; ids the catalog lacks drop out."""
     catalog = cat.with_review_stats(tables.catalog(spark, base_dir), tables.reviews(spark, base_dir))
     return recommend.hydrate_recommendations(fixed_factor_recommendations(spark, base_dir), catalog)
 

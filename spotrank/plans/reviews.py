@@ -30,22 +30,27 @@ def validate_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def orphan_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(business_id, n_rows, n_reviews): review business ids the catalog does not know."""
     return ratings.orphan_reviews(tables.reviews(spark, base_dir), tables.catalog(spark, base_dir))
 
 
 def reviews_with_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every review of a catalog business with the business's city and state."""
     return ratings.join_reviews_businesses(tables.reviews(spark, base_dir), tables.catalog(spark, base_dir))
 
 
 def location_reviews(
     spark: SparkSession, base_dir: str, city: str = FEATURED_CITY, state: str = FEATURED_STATE
 ) -> DataFrame:
+    """(user_id, business_id, stars) of reviews of businesses in one exact city and state."""
     return ratings.location_reviews(tables.reviews(spark, base_dir), tables.catalog(spark, base_dir), city, state)
 
 
 def repeated_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(user_id, business_id, n_ratings, mean_stars) of pairs rated under two or more review ids."""
     return ratings.repeated_ratings(tables.reviews(spark, base_dir))
 
 
 def approx_star_quantiles_by_business(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(business_id, p50, p90): estimated median and 90th percentile stars per business."""
     return approx_star_quantiles(tables.reviews(spark, base_dir))

@@ -46,6 +46,7 @@ class SearchIndex:
 
 
 def normalize_search_forms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(request_id, term_norm, location_norm): trimmed of all white space and lower-cased."""
     return se.normalize_forms(tables.search_forms(spark, base_dir))
 
 
@@ -60,18 +61,22 @@ def resolve_sort_options(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def search_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(request_id, search_key) of every form with an offered sort label."""
     return se.search_keys(tables.search_forms(spark, base_dir))
 
 
 def business_search_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(business_id, field, token): the search token index of names and categories."""
     return cat.search_tokens(tables.catalog(spark, base_dir))
 
 
 def business_location_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(business_id, location_key): the location strings each business answers to."""
     return cat.location_keys(tables.catalog(spark, base_dir))
 
 
 def match_search_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(request_id, business_id, relevance) for every form's matching businesses."""
     catalog = tables.catalog(spark, base_dir)
     return se.match_forms(tables.search_forms(spark, base_dir), cat.search_tokens(catalog), cat.location_keys(catalog))
 
@@ -86,18 +91,21 @@ def _forms_ranked(spark: SparkSession, base_dir: str, key: str) -> DataFrame:
 
 
 def search_top_best_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each form's twenty best matches by relevance, then review count, then id."""
     return _forms_ranked(spark, base_dir, "best_match").select(
         "request_id", "rank", "business_id", "relevance", "review_count"
     )
 
 
 def search_top_rating(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each form's twenty best matches by mean rating (unrated last), then review count, then id."""
     return _forms_ranked(spark, base_dir, "rating").select(
         "request_id", "rank", "business_id", F.col("rating").cast("double").alias("rating"), "review_count"
     )
 
 
 def search_top_review_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each form's twenty best matches by review count, then id."""
     return _forms_ranked(spark, base_dir, "review_count").select(
         "request_id", "rank", "business_id", "review_count"
     )
@@ -157,6 +165,7 @@ def _keys_and_store(spark: SparkSession, base_dir: str):
 
 
 def search_miss_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(search_key, n_forms): asked-for keys that no usable stored page answers."""
     forms, stored = _keys_and_store(spark, base_dir)
     return (
         forms.join(stored.select("search_key"), "search_key", "left_anti")
@@ -192,10 +201,19 @@ def answer_search_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     computed = cut_lineage(index.ranked_keys(misses), "computed_pages")
     pages = pg.page_records(computed, index.catalog_with_stats)
     write_pages_json(pages, run_folder(spark, "search_pages_json"))
-    hits = stored.join(keys.select("search_key").distinct(), "search_key", "left_semi").select(
-        "search_key", F.posexplode("business_ids").alias("_pos", "business_id")
-    ).select("search_key", (F.col("_pos") + 1).cast("int").alias("rank"), "business_id", F.lit("stored").alias("source"))
-    made = computed.select("search_key", F.col("rank").cast("int").alias("rank"), "business_id", F.lit("computed").alias("source"))
+    hits = (
+        stored.join(keys.select("search_key").distinct(), "search_key", "left_semi")
+        .select("search_key", F.posexplode("business_ids").alias("_pos", "business_id"))
+        .select(
+            "search_key",
+            (F.col("_pos") + 1).cast("int").alias("rank"),
+            "business_id",
+            F.lit("stored").alias("source"),
+        )
+    )
+    made = computed.select(
+        "search_key", F.col("rank").cast("int").alias("rank"), "business_id", F.lit("computed").alias("source")
+    )
     answers = hits.unionByName(made)
     return forms.select("request_id", "search_key").join(answers, "search_key").select(
         "request_id", "search_key", "rank", "business_id", "source"
@@ -239,6 +257,7 @@ def computed_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def search_pages_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(search_key, page): each asked-for key's freshly computed result page as JSON."""
     return computed_pages(spark, base_dir).select("search_key", pg.page_json(F.col("page")).alias("page"))
 
 
@@ -250,4 +269,5 @@ def store_search_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parse_stored_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per record of every usable stored page, with its position."""
     return pg.flatten_pages(tables.search_pages(spark, base_dir))

@@ -25,31 +25,42 @@ def _posts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_rating_posts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the posts into the rating store; returns the stored ratings."""
     root = run_folder(spark, "rating_ingest")
-    run_to_end(rating_stream.ingest_rating_posts(_posts(spark, base_dir), f"{root}/ratings", f"{root}/quarantine", f"{root}/checkpoint"))
+    query = rating_stream.ingest_rating_posts(
+        _posts(spark, base_dir), f"{root}/ratings", f"{root}/quarantine", f"{root}/checkpoint"
+    )
+    run_to_end(query)
     return rating_stream.stored_ratings(spark, f"{root}/ratings")
 
 
 def stream_business_rating_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the posts into running per-business totals; returns the final totals."""
     root = run_folder(spark, "rating_totals")
     run_to_end(rating_stream.business_rating_totals(_posts(spark, base_dir), f"{root}/totals", f"{root}/checkpoint"))
     return rating_stream.current_totals(spark, f"{root}/totals")
 
 
 def stream_hourly_rating_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the posts into hourly accepted and rejected counts; returns the final counts."""
     root = run_folder(spark, "hourly_rating_volume")
     run_to_end(rating_stream.hourly_rating_volume(_posts(spark, base_dir), f"{root}/hourly", f"{root}/checkpoint"))
     return rating_stream.current_hourly_volume(spark, f"{root}/hourly")
 
 
 def stream_latest_user_locations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the fixes into the user location table; returns the final table."""
     root = run_folder(spark, "user_location_stream")
     fixes = table_stream(spark, base_dir, "location_fixes.parquet", schemas.LOCATION_FIX)
-    run_to_end(loc_stream.latest_user_locations(fixes, tables.catalog(spark, base_dir), f"{root}/state", f"{root}/checkpoint"))
+    query = loc_stream.latest_user_locations(
+        fixes, tables.catalog(spark, base_dir), f"{root}/state", f"{root}/checkpoint"
+    )
+    run_to_end(query)
     return loc_stream.current_user_locations(spark, f"{root}/state")
 
 
 def stream_answer_search_forms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the forms, answering each from stored or computed pages; returns all answers."""
     root = run_folder(spark, "search_form_stream")
     index = SearchIndex(spark, base_dir).materialize()
     stored = cut_lineage(
@@ -65,6 +76,7 @@ def stream_answer_search_forms(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def refresh_recommendations_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the posts, refreshing affected users' lists; returns each user's latest list."""
     root = run_folder(spark, "recommendation_refresh")
     catalog = tables.catalog(spark, base_dir)
     user_locations = cut_lineage(
