@@ -11,6 +11,7 @@ from spotrank.operators.als import AlsParams
 from spotrank.operators.indexing import index_businesses, index_users
 from spotrank.operators.recommend import LocationModels
 from spotrank.plans.storage import store
+from spotrank.session import cut_lineage
 
 LOCATION = ["city", "state"]
 TOP_N = 10
@@ -22,10 +23,12 @@ def training_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fitted_models(spark: SparkSession, training: DataFrame, params: AlsParams = AlsParams()) -> LocationModels:
-    """Fit every location's model and store the factor tables partitioned by location."""
+    """Fit every location's model; the decoded factor tables are written once for scoring."""
     models = recommend.train_location_models(training, params)
-    factors = store(recommend.factor_table(models), spark, "location_factors", by_location=True)
-    return recommend.models_from_factor_table(factors)
+    return LocationModels(
+        cut_lineage(models.user_factors, "user_factor_table"),
+        cut_lineage(models.business_factors, "business_factor_table"),
+    )
 
 
 def train_location_models(spark: SparkSession, base_dir: str) -> DataFrame:
