@@ -162,18 +162,6 @@ def rank_matches(matches: DataFrame, stats: DataFrame, key: str, part: list[str]
     )
 
 
-def rank_all_orders(matches: DataFrame, stats: DataFrame, part: list[str] | None = None) -> DataFrame:
-    """The ranked pages of every query in all three orders, with a ``sort_key`` column."""
-    ranked = [
-        rank_matches(matches, stats, key, part).withColumn("sort_key", F.lit(key))
-        for key in SORT_OPTIONS.values()
-    ]
-    out = ranked[0]
-    for more in ranked[1:]:
-        out = out.unionByName(more)
-    return out
-
-
 def ranked_pages_for_keys(
     keys: DataFrame, token_index: DataFrame, location_keys: DataFrame, stats: DataFrame
 ) -> DataFrame:

@@ -19,7 +19,7 @@ FREQUENT_SHARE = 0.01
 
 
 class SearchIndex:
-    """The catalog's search indexes and review statistics, built once per job."""
+    """The catalog's search indexes and review statistics for one job (lazy until ``materialize``)."""
 
     def __init__(self, spark: SparkSession, base_dir: str):
         catalog = tables.catalog(spark, base_dir)

@@ -233,3 +233,12 @@ def test_empty_training_gives_no_rows(spark):
     assert models.user_factors.count() == 0 and models.business_factors.count() == 0
     req = _requests(spark, [(1, "u", 10, "A", "B")])
     assert recommend.recommend_requests(req, models, rated=recommend.rated_pairs(empty)).count() == 0
+
+
+def test_factor_table_round_trip(spark, springfield):
+    _, models = springfield
+    back = recommend.models_from_factor_table(recommend.factor_table(models))
+    wanted = spark.createDataFrame([("Springfield", "IL", "u1")], "city string, state string, user_id string")
+    assert sorted(recommend.recommend_users(wanted, back, 5).collect()) == sorted(
+        recommend.recommend_users(wanted, models, 5).collect()
+    )
