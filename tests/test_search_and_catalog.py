@@ -54,3 +54,27 @@ def test_search_keys_escape_and_normalise(spark):
     )
     keys = {r.request_id: r.search_key for r in se.search_keys(forms).collect()}
     assert keys == {1: "50%25 off%2Bmore+ashgrove, qa+rating", 2: "+qa+best_match"}
+
+
+def test_key_and_normalisation_laws(spark):
+    import random
+
+    rng = random.Random(5)
+    alphabet = ["a", "B", "%", "+", "%2B", "%25", " ", "\t", "\n", "　", "é", "Ｚ", ",", "&"]
+    forms = [
+        (i, "".join(rng.choice(alphabet) for _ in range(rng.randrange(0, 6))),
+         "".join(rng.choice(alphabet) for _ in range(rng.randrange(0, 6))), rng.choice(list(se.SORT_OPTIONS)))
+        for i in range(600)
+    ]
+    df = spark.createDataFrame(forms, "request_id long, term string, location string, sort_label string")
+    keyed = se.keyed_forms(df).collect()
+    by_key = {}
+    for r in keyed:
+        by_key.setdefault(r.search_key, set()).add((r.term_q, r.location_norm, r.sort_key))
+    assert all(len(v) == 1 for v in by_key.values())  # different requests never share a key
+    norm = se.normalize_forms(df)
+    again = se.normalize_forms(norm.select("request_id", F.col("term_norm").alias("term"), F.col("location_norm").alias("location")))
+    assert sorted(norm.collect()) == sorted(again.collect())
+    for r in norm.collect():
+        for v in (r.term_norm, r.location_norm):
+            assert v == v.strip(" \t\n　") and v == v.lower()
