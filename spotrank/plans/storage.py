@@ -64,4 +64,4 @@ def store(
 ) -> DataFrame:
     """Write ``df`` for ``job`` and return the stored copy with the same columns."""
     path = write_table(df, spark, job, partition_by=partition_by, by_location=by_location)
-    return read_table(spark, path, df.columns)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)

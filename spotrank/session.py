@@ -40,4 +40,5 @@ def cut_lineage(df: DataFrame, name: str = "step") -> DataFrame:
     spark = df.sparkSession
     path = run_folder(spark, f"lineage/{name}")
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    # The schema is known, so reading it back needs no footer-reading job.
+    return spark.read.schema(df.schema).parquet(path)
