@@ -23,7 +23,7 @@ def validate_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reject reason of every review row; valid rows go to a clean table, the rest to quarantine."""
     checked = ratings.validate_reviews(tables.reviews(spark, base_dir), tables.catalog(spark, base_dir))
     path = write_table(checked, spark, "review_validation", partition_by=[])
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(checked.schema).parquet(path)
     write_table(stored.where(F.col("reject_reason").isNull()).drop("reject_reason"), spark, "reviews_clean")
     write_table(stored.where(F.col("reject_reason").isNotNull()), spark, "reviews_quarantine")
     return stored.select("review_id", "user_id", "business_id", "reject_reason")

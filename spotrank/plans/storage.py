@@ -49,11 +49,6 @@ def write_table(
     return path
 
 
-def read_table(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read a table written by ``write_table`` with the given columns."""
-    return spark.read.parquet(path).select(*columns)
-
-
 def store(
     df: DataFrame,
     spark: SparkSession,
