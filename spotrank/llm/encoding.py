@@ -36,14 +36,18 @@ def _merges_in_id_order(spec: dict) -> bool:
 
 
 @lru_cache(maxsize=4)
-def load_encoder(path: str) -> Callable[[str], list[int]]:
-    """text -> ids for a tokenizer file, without added special tokens; one a process."""
+def _library(path: str):
     from tokenizers import Tokenizer
 
-    library = Tokenizer.from_file(path)
+    return Tokenizer.from_file(path)
+
+
+@lru_cache(maxsize=4)
+def load_encoder(path: str) -> Callable[[str], list[int]]:
+    """text -> ids for a tokenizer file, without added special tokens; one a process."""
 
     def by_library(text: str) -> list[int]:
-        return library.encode(text, add_special_tokens=False).ids
+        return _library(path).encode(text, add_special_tokens=False).ids
 
     with open(path, encoding="utf-8") as f:
         spec = json.load(f)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from spotrank.llm.rows import bounded_sample
+from spotrank.llm.rows import bounded_sample, grouped, small_batches
 
 BUCKETS = 1 << 16
 ORDERS = (1, 2, 3)
@@ -62,7 +62,7 @@ def train(rows: DataFrame, sample: int = 20_000, smoothing: float = 0.5) -> Lang
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in small_batches(batches):
             by_lang: dict[str, list[str]] = {}
             for text, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist(), strict=True):
                 by_lang.setdefault(lang, []).append(text)
@@ -90,7 +90,11 @@ def train(rows: DataFrame, sample: int = 20_000, smoothing: float = 0.5) -> Lang
 
 
 def log_likelihoods(texts: list[str], model: LanguageModel) -> np.ndarray:
-    """(texts, languages): log P(text, language), looked up a bounded block at a time."""
+    """(texts, languages): log P(text, language), a bounded number of characters at a time."""
+    return np.concatenate([_log_likelihoods(group, model) for group in grouped(texts)])
+
+
+def _log_likelihoods(texts: list[str], model: LanguageModel) -> np.ndarray:
     sums = np.tile(model.priors, (len(texts), 1))
     for order in ORDERS:
         buckets, starts = ngram_buckets(texts, order)
@@ -124,7 +128,7 @@ def language_of(text: Column, model: LanguageModel, spark) -> Column:
                 langs[lettered] = np.array(model.languages, object)[sums.argmax(axis=1)]
             yield pd.DataFrame({"lang": langs, "score": scores})
 
-    return predict(text)
+    return predict.asNondeterministic()(text)  # else a filter on the result would run it once more
 
 
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotrank.llm.encoding import load_encoder
-from spotrank.llm.rows import running_total
+from spotrank.llm.rows import running_total, small_batches
 from spotrank.session import cut_lineage
 
 def encode_documents(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
@@ -29,7 +29,7 @@ def encode_documents(documents: DataFrame, tokenizer_file: str, end_id: int) ->
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = load_encoder(tokenizer_file)
         part, start = TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = [np.array([*ids_of(t or ""), end_id], "<u4").tobytes() for t in batch["text"].to_pylist()]
             n = [len(x) // 4 for x in ids]
             starts = list(accumulate(n, initial=start))
@@ -61,7 +61,7 @@ def pack(documents: DataFrame, tokenizer_file: str | None = None, length: int =
     bases = F.broadcast(totals.select("part", running_total("total", "part").alias("base")))  # a row for each partition
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for doc_id, at, n, ids in zip(*(batch[c].to_pylist() for c in ("doc_id", "at", "n", "ids")), strict=True):
                 done = 0

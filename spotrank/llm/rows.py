@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,3 +68,21 @@ def running_total(value: str, order: str) -> Column:
     """Sum of ``value`` over the rows before this one; for tables of one row a partition."""
     before = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(value).over(before), F.lit(0)).cast("long")
+
+
+def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows, a few at a time: Python objects take many times a batch's own memory."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
+def grouped(texts: Sequence[str], size: int = 1 << 20) -> Iterator[Sequence[str]]:
+    """Runs of texts of about ``size`` characters together, or single longer ones."""
+    begin = held = 0
+    for i, text in enumerate(texts):
+        if held and held + len(text) > size:
+            yield texts[begin:i]
+            begin, held = i, 0
+        held += len(text)
+    yield texts[begin:]

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spotrank.llm.rows import row_key
+from spotrank.llm.rows import row_key, small_batches
 from spotrank.llm.suffix_array import repeated_starts
 from spotrank.session import cut_lineage
 
@@ -92,7 +92,7 @@ def _each(rows: DataFrame, read: str, make: str, rule) -> DataFrame:
     read, columns = read.split(), [c.split(" ") for c in make.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [row for values in zip(*(batch[c].to_pylist() for c in read), strict=True) for row in rule(*values)]
             if found:
                 values = zip(zip(*found, strict=True), columns, strict=True)
