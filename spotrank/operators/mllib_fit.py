@@ -1,39 +1,21 @@
-"""One location's model with MLlib's ALS, for callers that work a location at a time.
+"""One location's model, for requests that name a single location.
 
-``recommend.train_location_models`` fits all locations at once and is what the jobs
-use.  This path uses the same parameters through ``pyspark.ml.recommendation.ALS``
-on a single location's matrix, and turns MLlib's nested top-k output into rows.
+``recommend.train_location_models`` fits all locations at once.  A single location needs
+no join of factor tables: MLlib ranks its businesses, and the nested result becomes rows.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spotrank.operators import als
 from spotrank.operators.als import AlsParams
 from spotrank.operators.indexing import decode_business_ids, index_businesses, index_users, rating_matrix
 from spotrank.operators.recommend import LocationModels
 
 LOCATION = ["city", "state"]
-# MLlib's default block counts; keeping them fixed keeps a seeded fit reproducible.
-BLOCKS = 10
-
-
-def als_estimator(params: AlsParams = AlsParams()) -> ALS:
-    return ALS(
-        rank=params.rank,
-        maxIter=params.max_iter,
-        regParam=params.reg_param,
-        seed=params.seed,
-        nonnegative=params.nonnegative,
-        userCol="user_index",
-        itemCol="business_index",
-        ratingCol="stars",
-        coldStartStrategy="drop",
-        numUserBlocks=BLOCKS,
-        numItemBlocks=BLOCKS,
-    )
 
 
 def fit_one_location(training: DataFrame, params: AlsParams = AlsParams()) -> tuple[ALSModel, LocationModels, DataFrame, DataFrame]:
@@ -47,7 +29,7 @@ def fit_one_location(training: DataFrame, params: AlsParams = AlsParams()) -> tu
     users = index_users(training)
     businesses = index_businesses(training)
     matrix = rating_matrix(training, users, businesses)
-    model = als_estimator(params).fit(matrix)
+    model = als.fit(matrix, params)
     f0, f1 = F.col("features")[0].cast("double"), F.col("features")[1].cast("double")
     user_factors = model.userFactors.join(
         users.select(*LOCATION, "user_id", F.col("user_index").alias("id")), "id"

@@ -13,8 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spotrank.operators.als import AlsParams, fit_factors
-from spotrank.operators.indexing import dense_index, index_users_and_businesses, rating_matrix
+from spotrank.operators import als
+from spotrank.operators.als import AlsParams
+from spotrank.operators.indexing import index_users_and_businesses, rating_matrix
 from spotrank.operators.topk import top_k_by_dot
 from spotrank.session import cut_lineage
 
@@ -33,44 +34,27 @@ class LocationModels:
     business_factors: DataFrame
 
 
-def location_numbers(training: DataFrame) -> DataFrame:
-    """(city, state, loc): a 64-bit number per location, so model joins use small keys.
-
-    The number is a hash of the location itself, so a location keeps its number,
-    and its model its random start, whichever other locations are fitted with it.
-    A collision (never seen in practice) falls back to dense numbering.
-    """
-    locs = training.select(*LOCATION).distinct().withColumn("loc", F.xxhash64(*LOCATION))
-    locs = cut_lineage(locs, "location_numbers")
-    collided = locs.groupBy("loc").count().where(F.col("count") > 1).limit(1).count() > 0
-    if collided:
-        return dense_index(locs.drop("loc"), [], [F.col("city").asc(), F.col("state").asc()], "loc")
-    return locs
-
-
 def train_location_models(training: DataFrame, params: AlsParams = AlsParams()) -> LocationModels:
     """Fit one independent model per location from its training rows.
 
-    Each location has its own dense user and business indexes (most active first);
-    the factorisation runs for all locations in one job and the factors are
-    decoded back to ids.
+    Each location has its own dense user and business indexes (most active first).  One fit
+    covers all locations, and the factors are decoded back to ids.
     """
     training = cut_lineage(training.select(*LOCATION, "user_id", "business_id", "stars"), "training_rows")
     users, businesses = index_users_and_businesses(training)
-    locs = location_numbers(training)
-    matrix = rating_matrix(training, users, businesses).join(locs, LOCATION)
-    user_f, business_f = fit_factors(matrix, params)
-    user_factors = (
-        user_f.join(locs, "loc")
-        .join(users.select(*LOCATION, "user_id", "user_index"), [*LOCATION, "user_index"])
-        .select(*LOCATION, "user_id", "f0", "f1")
-    )
-    business_factors = (
-        business_f.join(locs, "loc")
-        .join(businesses.select(*LOCATION, "business_id", "business_index"), [*LOCATION, "business_index"])
-        .select(*LOCATION, "business_id", "f0", "f1")
+    users = cut_lineage(als.number_over_locations(users, "user_index"), "user_numbers")
+    businesses = cut_lineage(als.number_over_locations(businesses, "business_index"), "business_numbers")
+    largest = max(users.count(), businesses.count())
+    if not largest:
+        none = training.select(*LOCATION, "user_id", "business_id", F.lit(0.0).alias("f0"), F.lit(0.0).alias("f1"))
+        return LocationModels(none.drop("business_id"), none.drop("user_id"))
+    if largest > als.LARGEST_ID:
+        raise ValueError(f"{largest} users or businesses exceed one fit; train groups of locations apart")
+    model = als.fit(rating_matrix(training, users, businesses), params)
+    return LocationModels(
+        als.factors(model.userFactors, users, "user_index", "user_id"),
+        als.factors(model.itemFactors, businesses, "business_index", "business_id"),
     )
-    return LocationModels(user_factors, business_factors)
 
 
 def factor_table(models: LocationModels) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spotrank import tables
 from spotrank.operators import catalog as cat
-from spotrank.operators import geo, ratings, recommend
+from spotrank.operators import geo, mllib_fit, ratings, recommend
 from spotrank.operators.als import AlsParams
 from spotrank.operators.indexing import index_businesses, index_users
 from spotrank.operators.recommend import LocationModels
@@ -85,9 +85,8 @@ def recommend_top10_busiest_location(spark: SparkSession, base_dir: str) -> Data
     training = training_rows(spark, base_dir)
     target = recommend.busiest_location_top_user(training)
     scoped = training.join(target.select(*LOCATION), LOCATION, "left_semi")
-    models = recommend.train_location_models(scoped)
-    recs = recommend.recommend_users(target, models, TOP_N)
-    return recs.select(*LOCATION, "user_id", "rank", "business_id", "score")
+    model, _, users, businesses = mllib_fit.fit_one_location(cut_lineage(scoped, "busiest_location"))
+    return mllib_fit.recommend_with_model(model, users, businesses, target, TOP_N)
 
 
 def score_top_k_fixed_factors(spark: SparkSession, base_dir: str) -> DataFrame:
