@@ -12,8 +12,15 @@ from pyspark.sql import functions as F
 
 
 def parse(text: Column) -> Column:
-    """The parsed VARIANT of ``text``, or null when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """The parsed VARIANT of ``text``, or null when it is not one valid JSON value and nothing else.
+
+    The parser stops after the first value.  Text after it breaks the text as a list's only
+    element or as an object's member.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    alone = listed.isNotNull() & member.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_parse_json(text))
 
 
 def member(v: Column, name: str) -> Column:
@@ -39,9 +46,9 @@ def string_value(v: Column) -> Column:
     return F.when(json_type(v) == "STRING", F.try_variant_get(v, "$", "string"))
 
 
-def integer_value(v: Column) -> Column:
-    """A JSON integer written without fraction or exponent that fits an int, else null."""
-    return F.when(json_type(v) == "BIGINT", F.try_variant_get(v, "$", "int"))
+def integer_value(v: Column, kind: str = "int") -> Column:
+    """A JSON integer written without fraction or exponent that fits ``kind``, else null."""
+    return F.when(json_type(v) == "BIGINT", F.try_variant_get(v, "$", kind))
 
 
 def number_value(v: Column) -> Column:

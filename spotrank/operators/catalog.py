@@ -100,7 +100,7 @@ def location_keys(catalog: DataFrame) -> DataFrame:
 
 def validate_catalog(catalog: DataFrame) -> DataFrame:
     """(business_id, reject_reason) of businesses whose location fields are not trustworthy."""
-    zip_ok = F.col("zip_code").rlike(r"^[0-9]{5}(-[0-9]{4})?$")
+    zip_ok = F.col("zip_code").rlike(r"^[0-9]{5}(-[0-9]{4})?\z")
     lat, lon = F.col("latitude"), F.col("longitude")
     bad_coords = (
         lat.isNull() | lon.isNull() | (lat < -90) | (lat > 90) | (lon < -180) | (lon > 180) | ((lat == 0) & (lon == 0))

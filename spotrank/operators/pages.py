@@ -33,10 +33,10 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
     e = F.col("e")
     loc = jsonv.member(e, "location")
     count_text = jsonv.string_value(jsonv.member(e, "review_count"))
-    count_int = jsonv.integer_value(jsonv.member(e, "review_count"))
+    count_int = jsonv.integer_value(jsonv.member(e, "review_count"), "long")
     review_count = F.coalesce(
-        F.when(count_text.rlike(r"^[+-]?[0-9]+$"), count_text.try_cast("long")),
-        count_int.cast("long"),
+        F.when(count_text.rlike(r"^[+-]?[0-9]+\z"), count_text.try_cast("long")),
+        count_int,
     )
 
     def loc_field(name: str) -> F.Column:

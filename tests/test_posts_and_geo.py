@@ -76,8 +76,9 @@ def test_latest_location_ignores_arrival_order(spark):
     assert merged.first().fix_id == 3
 
 
-def test_bucketed_state_merge_is_idempotent(spark, scratch):
-    from spotrank.streaming.locations import current_user_locations, merge_user_locations
+def test_user_locations_survive_replays_and_late_fixes(spark, scratch):
+    from spotrank.streaming.batches import write_batch
+    from spotrank.streaming.locations import current_user_locations
 
     schema = "user_id string, fix_id long, ts string, city string, state string"
 
@@ -86,9 +87,20 @@ def test_bucketed_state_merge_is_idempotent(spark, scratch):
 
     state_dir = f"{scratch}/state"
     first = rows([("a", 1, "2026-01-02 00:00:00", "X", "S"), ("b", 2, "2026-01-01 00:00:00", "Y", "S")])
-    merge_user_locations(spark, state_dir, first)
-    merge_user_locations(spark, state_dir, first)  # replayed batch
+    write_batch(first, state_dir, 0)
+    write_batch(first, state_dir, 0)  # replayed batch
     late = rows([("a", 3, "2026-01-01 00:00:00", "Z", "S"), ("c", 4, "2026-01-03 00:00:00", "W", "S")])
-    merge_user_locations(spark, state_dir, late)
+    write_batch(late, state_dir, 1)
     got = {r.user_id: (r.fix_id, r.city) for r in current_user_locations(spark, state_dir).collect()}
     assert got == {"a": (1, "X"), "b": (2, "Y"), "c": (4, "W")}
+
+
+def test_text_after_a_json_value_makes_it_malformed(spark):
+    from spotrank.functions import jsonv
+
+    # made-up bodies, some deliberately corrupt
+    good = ['{"a": 1}', ' {"a": [1, 2]} ', "[1, 2]", "null", "3"]
+    bad = ['{"a": 1} trailing', '{"a": 1}{"x": 1}', '{"a": 1}}', '{"a": 1},{"b": 2}', '{"a": 1}, null', "1]", "1}", "", "{"]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "t string")
+    parsed = {r.t: r.ok for r in rows.select("t", jsonv.parse(F.col("t")).isNotNull().alias("ok")).collect()}
+    assert parsed == {**dict.fromkeys(good, True), **dict.fromkeys(bad, False)}
