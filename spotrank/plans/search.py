@@ -195,11 +195,11 @@ def answer_search_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Answer each valid form from its stored page, or compute and store the missing page."""
     index = SearchIndex(spark, base_dir)
     forms, stored = _keys_and_store(spark, base_dir)
-    keys = forms.select("search_key", *QUERY, "sort_key", "location_norm").distinct()
+    keys = forms.select("search_key", *QUERY, "sort_key").distinct()
     misses = keys.join(stored.select("search_key"), "search_key", "left_anti")
     # Each missed key is ranked once; the page store and the answers both read the result.
     computed = cut_lineage(index.ranked_keys(misses), "computed_pages")
-    pages = pg.page_records(computed, index.catalog_with_stats)
+    pages = _pages_of(misses.select("search_key"), computed, index)
     write_pages_json(pages, run_folder(spark, "search_pages_json"))
     hits = (
         stored.join(keys.select("search_key").distinct(), "search_key", "left_semi")
@@ -249,9 +249,14 @@ def computed_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """(search_key, page struct) for every distinct key of valid forms, ignoring stored pages."""
     index = SearchIndex(spark, base_dir)
     keys = se.keyed_forms(tables.search_forms(spark, base_dir)).select("search_key", *QUERY, "sort_key").distinct()
-    pages = pg.page_records(index.ranked_keys(keys), index.catalog_with_stats)
+    return _pages_of(keys.select("search_key"), index.ranked_keys(keys), index)
+
+
+def _pages_of(keys: DataFrame, ranked: DataFrame, index: SearchIndex) -> DataFrame:
+    """(search_key, page struct) for each of ``keys``; one without a match gets an empty page."""
+    pages = pg.page_records(ranked, index.catalog_with_stats)
     empty = F.struct(F.array().cast(pages.schema["page"].dataType["businesses"].dataType).alias("businesses"))
-    return keys.select("search_key").join(pages, "search_key", "left").select(
+    return keys.join(pages, "search_key", "left").select(
         "search_key", F.coalesce(F.col("page"), empty).alias("page")
     )
 

@@ -78,3 +78,23 @@ def test_key_and_normalisation_laws(spark):
     for r in norm.collect():
         for v in (r.term_norm, r.location_norm):
             assert v == v.strip(" \t\n　") and v == v.lower()
+
+
+def test_every_missed_search_key_gets_a_stored_page(spark, data_root, monkeypatch):
+    from spotrank.plans import search
+
+    written = {}
+    monkeypatch.setattr(search, "write_pages_json", lambda pages, path: written.update(pages=pages))
+    base = f"{data_root}/sf0.001"
+    search.answer_search_requests(spark, base)
+    stored = {r.search_key: len(r.page.businesses) for r in written["pages"].collect()}
+    missed = {r.search_key for r in search.search_miss_requests(spark, base).collect()}
+    assert set(stored) == missed and 0 in stored.values() and max(stored.values()) > 0
+
+
+def test_line_breaks_after_a_zip_code_are_not_part_of_it(spark):
+    from spotrank.operators.catalog import validate_catalog
+
+    rows = [("a", "X", "S", "12345", 1.0, 1.0), ("b", "X", "S", "12345\n", 1.0, 1.0)]
+    catalog = spark.createDataFrame(rows, "business_id string, city string, state string, zip_code string, latitude double, longitude double")
+    assert [tuple(r) for r in validate_catalog(catalog).collect()] == [("b", "bad_zip")]
