@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 
 def table_stream(spark: SparkSession, folder: str, file_glob: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files named by ``file_glob`` in ``folder``, oldest first, under a fixed schema."""
+    """Stream the Parquet tables named by ``file_glob`` in ``folder``, oldest file first, under a fixed schema.
+
+    A table may be one file or a folder of files.  The source lists both only for a path with a
+    pattern, so a plain name gets one that matches nothing else.
+    """
+    pattern = file_glob if any(c in file_glob for c in "*?[{") else f"{file_glob[:-1]}[{file_glob[-1]}]"
     return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
+        spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(f"{folder.rstrip('/')}/{pattern}")
     )
 
 
@@ -38,6 +41,17 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
         raise
 
 
+def latest_rows(spark: SparkSession, root: str, schema: T.StructType, key: str) -> DataFrame:
+    """The table that update batches under ``root`` amount to: for each key, the rows of its newest batch.
+
+    Batches are only ever added, so a job that dies halfway loses nothing, and its replay
+    overwrites its own batch alone.
+    """
+    rows = read_batches(spark, root, schema)
+    newest = rows.groupBy(key).agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(newest, [key, "batch_id"], "left_semi").drop("batch_id")
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish and surface its failure, if any."""
     query.awaitTermination()

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from spotrank.operators import geo, state
-from spotrank.streaming.batches import trigger_options
+from spotrank.operators import geo
+from spotrank.streaming.batches import read_batches, trigger_options, write_batch
 
 USER_LOCATION = T.StructType([
     T.StructField("user_id", T.StringType()),
@@ -18,13 +18,9 @@ USER_LOCATION = T.StructType([
 ])
 
 
-def merge_user_locations(spark: SparkSession, state_dir: str, incoming_latest: DataFrame) -> None:
-    """Merge per-user latest locations into the bucketed user location table."""
-    state.merge_buckets(spark, state_dir, incoming_latest, USER_LOCATION, "user_id", geo.latest_location)
-
-
 def current_user_locations(spark: SparkSession, state_dir: str) -> DataFrame:
-    return state.current_state(spark, state_dir, USER_LOCATION)
+    """Each user's newest location over all batches stored in ``state_dir``."""
+    return geo.latest_location(read_batches(spark, state_dir, USER_LOCATION).drop("batch_id"))
 
 
 def latest_user_locations(
@@ -36,17 +32,16 @@ def latest_user_locations(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Merge each micro-batch of fixes into the bucketed user location table.
+    """Store each micro-batch's user locations.
 
-    A batch resolves its fixes to places, keeps each user's newest, and merges
-    them into the buckets of those users only.  The merge keeps the newer fix by
-    (ts, fix_id), so late fixes win only when they really are the newest, a
-    repeated fix changes nothing, and a replayed batch leaves the table as it was.
+    A batch resolves its fixes to places and stores each user's newest.  Readers take the
+    newest over all batches by (ts, fix_id), so late fixes win only when they really are the
+    newest, a repeated fix changes nothing, and a replayed batch replaces itself.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         incoming = geo.latest_location(geo.resolve_fixes(batch, catalog))
-        merge_user_locations(batch.sparkSession, state_dir, incoming)
+        write_batch(incoming.select(*USER_LOCATION.names), state_dir, batch_id)
 
     return (
         fixes.writeStream.foreachBatch(sink)

@@ -8,8 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from spotrank.operators.posts import parse_rating_posts
-from spotrank.operators.state import current_state, latest_batch_rows, merge_buckets
-from spotrank.streaming.batches import read_batches, trigger_options, write_batch
+from spotrank.streaming.batches import latest_rows, read_batches, trigger_options, write_batch
 
 STORED_RATING = T.StructType([
     T.StructField("post_id", T.LongType()),
@@ -23,38 +22,26 @@ TOTALS = T.StructType([
     T.StructField("business_id", T.StringType()),
     T.StructField("n_ratings", T.LongType()),
     T.StructField("sum_stars", T.LongType()),
-    T.StructField("batch_id", T.LongType()),
 ])
 HOURLY = T.StructType([
     T.StructField("window_start", T.TimestampType()),
     T.StructField("n_accepted", T.LongType()),
     T.StructField("n_rejected", T.LongType()),
-    T.StructField("batch_id", T.LongType()),
 ])
 
 
-def _keyed_sink(state_dir: str, schema: T.StructType, key: str):
-    """foreachBatch sink merging a batch's updated rows into a bucketed table keyed by ``key``."""
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        merge_buckets(batch.sparkSession, state_dir, rows, schema, key, latest_batch_rows([key]))
-
-    return sink
+def _updates_sink(state_dir: str):
+    """foreachBatch sink that stores each batch's updated rows."""
+    return lambda batch, batch_id: write_batch(batch, state_dir, batch_id)
 
 
-def distinct_posts(parsed: DataFrame, dedup_within: str | None = None) -> DataFrame:
+def distinct_posts(parsed: DataFrame) -> DataFrame:
     """Drop redelivered posts in a stream.
 
-    By default every post_id ever seen is remembered, so no late copy is ever
-    counted twice and no late post is ever cut off; the state grows with the
-    number of posts.  ``dedup_within`` (e.g. "7 days") bounds that state with
-    a watermark on received_at: copies arriving within that time of the newest
-    post are still dropped, and posts older than the watermark are skipped.
+    Every post_id ever seen is remembered, so no late copy is counted twice and no late post
+    is cut off; the state grows with the number of posts.
     """
-    if dedup_within is None:
-        return parsed.dropDuplicates(["post_id"])
-    return parsed.withWatermark("received_at", dedup_within).dropDuplicatesWithinWatermark(["post_id"])
+    return parsed.dropDuplicates(["post_id"])
 
 
 def ingest_rating_posts(
@@ -65,7 +52,6 @@ def ingest_rating_posts(
     *,
     available_now: bool = True,
     processing_time: str | None = None,
-    dedup_within: str | None = None,
 ) -> StreamingQuery:
     """Append valid posted ratings to the rating store and bad posts to a quarantine.
 
@@ -73,7 +59,7 @@ def ingest_rating_posts(
     posts are kept (there is no lateness cut-off), and each micro-batch
     overwrites its own folder, so restarts neither lose nor duplicate rows.
     """
-    parsed = distinct_posts(parse_rating_posts(posts), dedup_within)
+    parsed = distinct_posts(parse_rating_posts(posts))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -98,8 +84,8 @@ def business_rating_totals(
 ) -> StreamingQuery:
     """Running count and star sum of accepted posts per business (update mode).
 
-    Each post_id counts once however often it is delivered; each batch merges
-    only the businesses it changed into a bucketed table keyed by business_id.
+    Each post_id counts once however often it is delivered; each batch stores
+    only the businesses it changed.
     """
     accepted = parse_rating_posts(posts).where(F.col("reject_reason").isNull()).dropDuplicates(["post_id"])
     totals = accepted.groupBy("business_id").agg(
@@ -107,7 +93,7 @@ def business_rating_totals(
     )
     return (
         totals.writeStream.outputMode("update")
-        .foreachBatch(_keyed_sink(out_dir, TOTALS, "business_id"))
+        .foreachBatch(_updates_sink(out_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**trigger_options(available_now, processing_time))
         .start()
@@ -116,7 +102,7 @@ def business_rating_totals(
 
 def current_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """(business_id, n_ratings, mean_stars) as of the last batch."""
-    latest = current_state(spark, out_dir, TOTALS)
+    latest = latest_rows(spark, out_dir, TOTALS, "business_id")
     return latest.select(
         "business_id", "n_ratings", (F.col("sum_stars").cast("double") / F.col("n_ratings")).alias("mean_stars")
     )
@@ -134,7 +120,7 @@ def hourly_rating_volume(
     ).select(F.col("w.start").alias("window_start"), "n_accepted", "n_rejected")
     return (
         counts.writeStream.outputMode("update")
-        .foreachBatch(_keyed_sink(out_dir, HOURLY, "window_start"))
+        .foreachBatch(_updates_sink(out_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**trigger_options(available_now, processing_time))
         .start()
@@ -142,4 +128,4 @@ def hourly_rating_volume(
 
 
 def current_hourly_volume(spark: SparkSession, out_dir: str) -> DataFrame:
-    return current_state(spark, out_dir, HOURLY).drop("batch_id")
+    return latest_rows(spark, out_dir, HOURLY, "window_start")

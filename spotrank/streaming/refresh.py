@@ -9,8 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spotrank.operators import ratings, recommend
 from spotrank.operators.posts import accepted_ratings, parse_rating_posts, posts_as_training_input
-from spotrank.operators.state import current_state, latest_batch_rows, merge_buckets
-from spotrank.streaming.batches import read_batches, trigger_options, write_batch
+from spotrank.streaming.batches import latest_rows, read_batches, trigger_options, write_batch
 from spotrank.streaming.ratings import STORED_RATING
 
 REFRESHED = T.StructType([
@@ -20,7 +19,6 @@ REFRESHED = T.StructType([
     T.StructField("rank", T.IntegerType()),
     T.StructField("business_id", T.StringType()),
     T.StructField("score", T.FloatType()),
-    T.StructField("batch_id", T.LongType()),
 ])
 LOCATION = ["city", "state"]
 
@@ -46,8 +44,8 @@ def refresh_recommendations(
        and the locations of the businesses they rated.
     3. Those locations' models are refitted on reviews plus all stored posts,
        and every poster so far whose last location is affected gets a new list.
-    Each refreshed user's list replaces the older one in a bucketed table keyed
-    by user_id.  A replayed batch overwrites its own ratings and lists.
+    Each refreshed user's list replaces the older one as the newest batch
+    for that user.  A replayed batch overwrites its own ratings and lists.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -68,8 +66,8 @@ def refresh_recommendations(
             .join(user_locations.select("user_id", *LOCATION), "user_id")
             .join(affected, LOCATION, "left_semi")
         )
-        recs = recommend.recommend_users(users, models, k).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        merge_buckets(spark, recs_dir, recs, REFRESHED, "user_id", latest_batch_rows(["user_id"]))
+        recs = recommend.recommend_users(users, models, k)
+        write_batch(recs, recs_dir, batch_id)
 
     return (
         posts.writeStream.foreachBatch(sink)
@@ -81,4 +79,4 @@ def refresh_recommendations(
 
 def current_recommendations(spark, recs_dir: str) -> DataFrame:
     """Each user's list from the latest batch that refreshed it."""
-    return current_state(spark, recs_dir, REFRESHED).drop("batch_id")
+    return latest_rows(spark, recs_dir, REFRESHED, "user_id")
