@@ -28,7 +28,7 @@ def line_chunks(text: Column) -> Column:
         rolling = F.zip_with(hashes, F.slice(hashes, 2, 1 << 30), lambda a, b: F.xxhash64(a, b))
         return _let(rolling, lambda h: _let(_cuts(F.size(lines), h), lambda cuts: _spans(lines, cuts)))
 
-    return _let(F.split(text, "\n", -1), chunks)
+    return F.when(text.isNotNull(), _let(F.split(text, "\n", -1), chunks))
 
 
 def _cuts(n_lines: Column, h: Column) -> Column:
