@@ -22,14 +22,32 @@ def _pick(values: list[int], at: str) -> Column:
     return F.array(*(F.lit(v).cast("long") for v in values))[F.col(at)]
 
 
-def propagate_labels(members: DataFrame, shards: int, quota: int, rounds: int = 4) -> DataFrame:
+def _place_large(members: DataFrame, quotas: list[int]) -> dict[int, int]:
+    """A shard for each link that fills an eighth of a shard or more, largest first; ``quotas`` shrink.
+
+    There are at most eight such links for each shard.
+    """
+    sizes = members.groupBy("link").agg(F.sum("n").alias("n"))
+    large = sizes.where(F.col("n") * 8 >= max(8, *quotas)).orderBy(F.desc("n"), "link").collect()
+    places = {}
+    for link in large:
+        places[link["link"]] = shard = max(range(len(quotas)), key=quotas.__getitem__)
+        quotas[shard] -= link["n"]
+    return places
+
+
+def propagate_labels(members: DataFrame, quotas: list[int], rounds: int = 4) -> DataFrame:
     """(link, start, shard, n): where the n members of ``link`` that started in ``start`` go.
 
     ``members`` has those of more than one, as (link, start, n).  Members of one link that are
     in one shard move as one row, so a link that many documents share costs no more than
     a rare one.
     """
-    state = cut_lineage(members.withColumn("shard", F.col("start")), "labels")
+    quotas, shards = list(quotas), len(quotas)
+    members = cut_lineage(members, "labels")
+    places = members.sparkSession.createDataFrame(list(_place_large(members, quotas).items()), "link long, shard int")
+    large = members.join(F.broadcast(places), "link").select("link", "start", "shard", "n")
+    state = members.join(F.broadcast(places), "link", "left_anti").withColumn("shard", F.col("start"))
     for turn in range(rounds):
         votes = state.groupBy("link", "shard").agg(F.sum("n").alias("n"))
         wanted = votes.groupBy("link").agg(F.max(F.struct("n", F.xxhash64("link", "shard"), "shard"))["shard"].alias("to"))
@@ -39,11 +57,11 @@ def propagate_labels(members: DataFrame, shards: int, quota: int, rounds: int =
         coming = [loads[s]["coming"] if s in loads else 0 for s in range(shards)]
         if not any(coming):
             break
-        room = [max(0, quota - stay.get(s, 0)) for s in range(shards)]
+        room = [max(0, q - stay.get(s, 0)) for s, q in enumerate(quotas)]
         share = [1000 if c <= r else 1000 * r // c for c, r in zip(coming, room, strict=True)]
         lucky = F.pmod(F.xxhash64(F.lit(turn), F.col("link")), F.lit(1000)) < _pick(share, "to")
         state = moves.withColumn("shard", F.when(lucky, F.col("to")).otherwise(F.col("shard"))).drop("to")
-    return state
+    return state.select("link", "start", "shard", "n").unionByName(large)
 
 
 def balance(documents: DataFrame, link: Column, shards: int = 16, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -63,7 +81,7 @@ def balance(documents: DataFrame, link: Column, shards: int = 16, carry: tuple[s
     rows = cut_lineage(rows.withColumn("start", F.pmod(F.xxhash64("doc_id", "link"), F.lit(shards)).cast("int")), "links")
 
     linked = rows.where("size > 1").groupBy("link", "start").agg(F.count(F.lit(1)).alias("n"))
-    moved = propagate_labels(linked, shards, sizes[-1]).select("link", "start", "shard")
+    moved = propagate_labels(linked, sizes).select("link", "start", "shard")
     placed = rows.join(moved, ["link", "start"], "left").withColumn("shard", F.coalesce("shard", "start"))
     order = [F.col("shard"), (F.col("size") == 1), F.col("link"), F.col("doc_id")]
     placed = numbered(placed.select("doc_id", "carried", "link", "size", "shard"), order, "place")
