@@ -112,8 +112,3 @@ def validate_catalog(catalog: DataFrame) -> DataFrame:
         .when(bad_coords, F.lit("bad_coordinates"))
     )
     return catalog.select("business_id", reason.alias("reject_reason")).where(F.col("reject_reason").isNotNull())
-
-
-def business_by_id(records: DataFrame, business_id: str) -> DataFrame:
-    """One business's display record, from ``business_records`` output."""
-    return records.where(F.col("business_id") == F.lit(business_id))

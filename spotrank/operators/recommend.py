@@ -57,6 +57,16 @@ def train_location_models(training: DataFrame, params: AlsParams = AlsParams())
     )
 
 
+def fit_summary(training: DataFrame, models: LocationModels, params: AlsParams = AlsParams()) -> DataFrame:
+    """(city, state, n_rows, iterations, train_rmse): how well each location's model fits its training rows."""
+    users = models.user_factors.select(*LOCATION, "user_id", F.col("f0").alias("u0"), F.col("f1").alias("u1"))
+    fitted = training.join(users, [*LOCATION, "user_id"]).join(models.business_factors, [*LOCATION, "business_id"])
+    error = F.col("stars") - (F.col("u0") * F.col("f0") + F.col("u1") * F.col("f1"))
+    return fitted.groupBy(*LOCATION).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.lit(params.max_iter).alias("iterations"), F.sqrt(F.avg(error * error)).alias("train_rmse")
+    )
+
+
 def factor_table(models: LocationModels) -> DataFrame:
     """Both factor tables as one: (city, state, kind, id, features array<float>)."""
     def side(df: DataFrame, kind: str, id_col: str) -> DataFrame:

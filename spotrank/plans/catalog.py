@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spotrank import tables
 from spotrank.operators import catalog as cat
@@ -30,3 +31,9 @@ def validate_business_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     failing = cat.validate_catalog(tables.catalog(spark, base_dir))
     return store(failing, spark, "business_quarantine")
 
+
+def business_by_id(spark: SparkSession, base_dir: str, business_id: str = "RSXbEcE10ny9NFIiNkyxNm") -> DataFrame:
+    """(business_id, record) of one business; no row for an unknown id.  The default is an example."""
+    mine = F.col("business_id") == business_id
+    # Filtered first, so that only this business's reviews are counted.
+    return cat.business_records(tables.catalog(spark, base_dir).where(mine), tables.reviews(spark, base_dir).where(mine))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spotrank import tables
@@ -11,7 +13,7 @@ from spotrank.operators.als import AlsParams
 from spotrank.operators.indexing import index_businesses, index_users
 from spotrank.operators.recommend import LocationModels
 from spotrank.plans.storage import store
-from spotrank.session import cut_lineage
+from spotrank.session import checkpoint_root, cut_lineage
 
 LOCATION = ["city", "state"]
 TOP_N = 10
@@ -38,6 +40,19 @@ def train_location_models(spark: SparkSession, base_dir: str) -> DataFrame:
     return store(recommend.factor_table(models), spark, "location_factors", by_location=True)
 
 
+def location_model_fit_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Training rows, iterations and training error of each location's model.
+
+    Every refit's summary is kept in a folder of its own, named by the time of the fit.
+    """
+    training = cut_lineage(training_rows(spark, base_dir), "training_rows")
+    summary = recommend.fit_summary(training, recommend.train_location_models(training))
+    fitted_at = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    path = f"{checkpoint_root(spark)}/spotrank/location_model_fits/fitted_at={fitted_at}"
+    summary.write.parquet(path)
+    return spark.read.schema(summary.schema).parquet(path)
+
+
 def user_index_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
     """(city, state, user_id, user_index, n_ratings): dense per-location user indexes, most active first."""
     return index_users(training_rows(spark, base_dir))

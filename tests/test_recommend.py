@@ -160,7 +160,7 @@ def test_small_operators(spark, springfield):
     left = ratings.exclude_rated(cands, training).where("user_id = 'u1' AND state = 'IL'")
     assert [r.business_id for r in left.collect()] == ["b3"]
     records = cat.business_records(fixtures.catalog(spark), fixtures.reviews(spark))
-    assert cat.business_by_id(records, "b3").first().record.location.address1 is None
+    assert records.where("business_id = 'b3'").first().record.location.address1 is None
     # made-up submissions: the client form with 'rating', and an extra field
     posted = ratings_from_records(spark, [{"user_id": "u6", "business_id": "b1", "rating": 4, "x": 1}])
     assert [tuple(r) for r in posted.collect()] == [("u6", "b1", 4)]
@@ -227,3 +227,22 @@ def test_factor_table_round_trip(spark, springfield):
     assert sorted(recommend.recommend_users(wanted, back, 5).collect()) == sorted(
         recommend.recommend_users(wanted, models, 5).collect()
     )
+
+
+def test_fit_summary_bounds_the_error(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    training = recommendation.training_rows(spark, base).toPandas()
+    got = recommendation.location_model_fit_summary(spark, base).toPandas().set_index(["city", "state"])
+    want = training.groupby(["city", "state"]).stars.agg(n="size", rms=lambda x: (x.astype(float) ** 2).mean() ** 0.5)
+    assert set(got.index) == set(want.index) and (got.iterations == 5).all()
+    assert (got.n_rows == want.n[got.index]).all() and (got.train_rmse <= want.rms[got.index] * 1.0001).all()
+
+
+def test_one_business_by_id(spark, data_root):
+    from spotrank.plans import catalog
+
+    base = os.path.join(data_root, "sf0.001")
+    records = {r.business_id: r for r in catalog.business_records(spark, base).collect()}
+    known = sorted(records)[0]
+    assert catalog.business_by_id(spark, base, known).collect() == [records[known]]
+    assert catalog.business_by_id(spark, base, "unknown").count() == 0
