@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spotrank.functions.text import tokens
+from spotrank.functions.text import normalize_text, tokens
 
 CATALOG_COLUMNS = ["business_id", "name", "city", "state", "zip_code", "review_count", "rating"]
 
@@ -112,3 +112,22 @@ def validate_catalog(catalog: DataFrame) -> DataFrame:
         .when(bad_coords, F.lit("bad_coordinates"))
     )
     return catalog.select("business_id", reason.alias("reject_reason")).where(F.col("reject_reason").isNotNull())
+
+
+def split_spellings(catalog: DataFrame, training: DataFrame) -> DataFrame:
+    """(city, state, city_norm, state_norm, n_businesses, n_rows) of places spelt in several ways.
+
+    A place is a city and state without surrounding white space and in lower case; n_rows are
+    the training rows of one exact spelling, which has a model of its own.
+    """
+    spelt = catalog.where(F.col("city").isNotNull() & F.col("state").isNotNull()).groupBy("city", "state").agg(
+        F.countDistinct("business_id").alias("n_businesses")
+    )
+    named = spelt.select(
+        "city", "state", normalize_text("city").alias("city_norm"), normalize_text("state").alias("state_norm"), "n_businesses"
+    )
+    several = named.groupBy("city_norm", "state_norm").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    rows = training.groupBy("city", "state").agg(F.count(F.lit(1)).alias("n_rows"))
+    return named.join(several, ["city_norm", "state_norm"]).join(rows, ["city", "state"], "left").select(
+        "city", "state", "city_norm", "state_norm", "n_businesses", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows")
+    )

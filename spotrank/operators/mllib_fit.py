@@ -41,11 +41,10 @@ def fit_one_location(training: DataFrame, params: AlsParams = AlsParams()) -> tu
 
 
 def explode_recommendations(nested: DataFrame) -> DataFrame:
-    """MLlib's (user_index, recommendations array<struct<business_index, rating>>) as ranked rows."""
-    return nested.select(
-        "user_index", F.posexplode("recommendations").alias("_pos", "_r")
-    ).select(
-        "user_index",
+    """MLlib's recommendations array<struct<business_index, rating>> as ranked rows; other columns stay."""
+    keys = [c for c in nested.columns if c != "recommendations"]
+    return nested.select(*keys, F.posexplode("recommendations").alias("_pos", "_r")).select(
+        *keys,
         (F.col("_pos") + 1).cast("int").alias("rank"),
         F.col("_r.business_index").alias("business_index"),
         F.col("_r.rating").alias("score"),
@@ -62,3 +61,18 @@ def recommend_with_model(
     nested = model.recommendForUserSubset(subset.select("user_index"), k)
     rows = explode_recommendations(nested).join(subset.select(*LOCATION, "user_id", "user_index"), "user_index")
     return decode_business_ids(rows, businesses).select(*LOCATION, "user_id", "rank", "business_id", "score")
+
+
+def answer_from_saved_lists(requests: DataFrame, saved: DataFrame, users: DataFrame, businesses: DataFrame) -> DataFrame:
+    """(request_id, rank, business_id, score) from saved model output, without a fit.
+
+    saved: (city, state, user_index, recommendations), best first, as MLlib returns them; users
+    and businesses are the index tables of the same fit.  A request gets up to ``count`` entries,
+    and none if its user has no index in that exact location.
+    """
+    asked = requests.where(F.col("count") > 0).select("request_id", *LOCATION, "user_id", "count")
+    found = asked.join(users.select(*LOCATION, "user_id", "user_index"), [*LOCATION, "user_id"])
+    lists = found.join(saved, [*LOCATION, "user_index"]).select(
+        "request_id", *LOCATION, F.slice("recommendations", F.lit(1), F.col("count")).alias("recommendations")
+    )
+    return decode_business_ids(explode_recommendations(lists), businesses).select("request_id", "rank", "business_id", "score")

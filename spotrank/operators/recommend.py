@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from spotrank.operators import als
 from spotrank.operators.als import AlsParams
 from spotrank.operators.indexing import index_users_and_businesses, rating_matrix
+from spotrank.operators.ratings import catalog_locations
 from spotrank.operators.topk import top_k_by_dot
 from spotrank.session import cut_lineage
 
@@ -67,6 +68,40 @@ def fit_summary(training: DataFrame, models: LocationModels, params: AlsParams =
     )
 
 
+def evaluate(ratings: DataFrame, training: DataFrame, models: LocationModels) -> DataFrame:
+    """(city, state, n_ratings, n_scored, rmse, baseline_rmse): the models' error on new ratings.
+
+    ``ratings`` are (city, state, user_id, business_id, stars) rows the models never saw.  Those
+    whose user and business both have factors there are scored; the baseline predicts the mean
+    of the location's training stars.
+    """
+    users = models.user_factors.select(*LOCATION, "user_id", F.col("f0").alias("u0"), F.col("f1").alias("u1"))
+    means = training.groupBy(*LOCATION).agg(F.avg("stars").alias("mean"))
+    known = ratings.join(users, [*LOCATION, "user_id"], "left").join(
+        models.business_factors, [*LOCATION, "business_id"], "left"
+    ).join(means, LOCATION, "left")
+    error = F.col("stars") - (F.col("u0") * F.col("f0") + F.col("u1") * F.col("f1"))
+    plain = F.when(error.isNotNull(), F.col("stars") - F.col("mean"))
+    return known.groupBy(*LOCATION).agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.count(error).alias("n_scored"),
+        F.sqrt(F.avg(error * error)).alias("rmse"), F.sqrt(F.avg(plain * plain)).alias("baseline_rmse"),
+    )
+
+
+def coverage(catalog: DataFrame, training: DataFrame, recs: DataFrame) -> DataFrame:
+    """(city, state, n_businesses, n_candidates, n_recommended, coverage) of every catalog location.
+
+    Candidates are the businesses with training rows; ``recs`` holds the users' lists.
+    """
+    def businesses(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*LOCATION).agg(F.countDistinct("business_id").alias(name))
+
+    counted = businesses(catalog_locations(catalog), "n_businesses").join(
+        businesses(training, "n_candidates"), LOCATION, "left"
+    ).join(businesses(recs, "n_recommended"), LOCATION, "left").fillna(0, ["n_candidates", "n_recommended"])
+    return counted.withColumn("coverage", F.col("n_recommended") / F.col("n_businesses"))
+
+
 def factor_table(models: LocationModels) -> DataFrame:
     """Both factor tables as one: (city, state, kind, id, features array<float>)."""
     def side(df: DataFrame, kind: str, id_col: str) -> DataFrame:

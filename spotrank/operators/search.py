@@ -59,10 +59,10 @@ def key_of(term_norm: Column, location_norm: Column, key: Column) -> Column:
     )
 
 
-def keyed_forms(forms: DataFrame) -> DataFrame:
+def keyed_forms(forms: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Valid forms with their query and key.
 
-    (request_id, term_norm, location_norm, term_q, sort_key, search_key); forms
+    (request_id, term_norm, location_norm, term_q, sort_key, search_key, *carry); forms
     with an unknown label are left out.  The key reads a null term or location
     as '', so term_q and location_norm do too: one key, one query.
     """
@@ -71,6 +71,7 @@ def keyed_forms(forms: DataFrame) -> DataFrame:
         normalize_text("term").alias("term_norm"),
         normalize_text("location").alias("location_norm"),
         sort_key(F.col("sort_label")).alias("sort_key"),
+        *carry,
     ).where(F.col("sort_key").isNotNull())
     return normalized.select(
         "request_id",
@@ -79,6 +80,7 @@ def keyed_forms(forms: DataFrame) -> DataFrame:
         F.coalesce(F.col("term_norm"), F.lit("")).alias("term_q"),
         "sort_key",
         key_of(F.col("term_norm"), F.col("location_norm"), F.col("sort_key")).alias("search_key"),
+        *carry,
     )
 
 

@@ -11,6 +11,8 @@ largest lb in the sector, every query in the sector has at least D items scoring
 with ub >= L (minus a rounding margin) is therefore exact, and the candidate
 lists stay close to D long whatever the location's size.
 
+Of items with equal vectors, which tie for every query, only the D first by key are kept.
+
 A query's required depth D is its k plus the number of items excluded for it,
 rounded up to a power of two so that few thresholds are needed.  Queries whose
 vector is zero score every item 0; their candidates are the D smallest item ids.
@@ -123,8 +125,14 @@ def top_k_by_dot(
     if d_max == 0:
         return top_k_brute_force(queries.limit(0), items, group, query_key, item_key, k_col, score_type=score_type)
 
+    # Items with equal vectors tie for every query, so only the D first by key can be among the best D.
+    alike = Window.partitionBy(*group, "v0", "v1").orderBy(item_key)
+    distinct = items.select(*group, item_key, "v0", "v1").withColumn("_copy", F.row_number().over(alike)).where(
+        F.col("_copy") <= F.lit(d_max)
+    )
+
     # Per-sector bounds of every item; sector -1 serves zero queries by item id.
-    per_sector = items.select(*group, item_key, "v0", "v1").withColumn(
+    per_sector = distinct.withColumn(
         "_sector", F.explode(F.sequence(F.lit(-1), F.lit(sectors - 1)))
     )
     a = F.col("_sector").cast("double") * F.lit(width)
@@ -156,7 +164,7 @@ def top_k_by_dot(
             & (F.col("_ub") >= F.col("_L") - (F.abs(F.col("_L")) * F.lit(_MARGIN) + F.lit(1e-12)))
         )
     )
-    candidates = per_sector.join(thresholds, [*group, "_sector"]).where(keep).select(
+    candidates = per_sector.join(thresholds, [*group, "_sector"]).where(keep & (F.col("_copy") <= F.col("_depth"))).select(
         *group, "_sector", "_depth", item_key, "v0", "v1"
     )
     pairs = q.join(candidates, [*group, "_sector", "_depth"])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spotrank import tables
 from spotrank.operators import catalog as cat
+from spotrank.operators import ratings
 from spotrank.plans.storage import store
 
 
@@ -37,3 +38,9 @@ def business_by_id(spark: SparkSession, base_dir: str, business_id: str = "RSXbE
     mine = F.col("business_id") == business_id
     # Filtered first, so that only this business's reviews are counted.
     return cat.business_records(tables.catalog(spark, base_dir).where(mine), tables.reviews(spark, base_dir).where(mine))
+
+
+def locations_split_by_spelling(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every spelling of the places that the catalog spells in several ways, each with its own weaker model."""
+    catalog = tables.catalog(spark, base_dir)
+    return cat.split_spellings(catalog, ratings.training_rows(tables.reviews(spark, base_dir), catalog))

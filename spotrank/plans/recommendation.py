@@ -10,8 +10,9 @@ from spotrank import tables
 from spotrank.operators import catalog as cat
 from spotrank.operators import geo, mllib_fit, ratings, recommend
 from spotrank.operators.als import AlsParams
-from spotrank.operators.indexing import index_businesses, index_users
+from spotrank.operators.indexing import index_businesses, index_users, index_users_and_businesses
 from spotrank.operators.recommend import LocationModels
+from spotrank.plans.posts import accepted_posts
 from spotrank.plans.storage import store
 from spotrank.session import checkpoint_root, cut_lineage
 
@@ -95,6 +96,27 @@ def recommend_all_users_by_location(spark: SparkSession, base_dir: str) -> DataF
     return store(recs, spark, "recommendations_by_location", by_location=True)
 
 
+def recommendation_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The share of each location's businesses that some user's top ten shows."""
+    training = cut_lineage(training_rows(spark, base_dir), "training_rows")
+    recs = recommend.recommend_all_users(fitted_models(spark, training), TOP_N)
+    return recommend.coverage(tables.catalog(spark, base_dir), training, recs)
+
+
+def evaluate_models_on_new_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each location's model against the ratings posted after its training data."""
+    training = cut_lineage(training_rows(spark, base_dir), "training_rows")
+    places = ratings.catalog_locations(tables.catalog(spark, base_dir))
+    posted = accepted_posts(spark, base_dir).join(places, "business_id")
+    return recommend.evaluate(posted, training, fitted_models(spark, training))
+
+
+def stored_indexes(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The user and business ids of every location with their indexes, stored by location."""
+    users, businesses = index_users_and_businesses(training_rows(spark, base_dir))
+    return store(users, spark, "user_indexes", by_location=True), store(businesses, spark, "business_indexes", by_location=True)
+
+
 def recommend_top10_busiest_location(spark: SparkSession, base_dir: str) -> DataFrame:
     """The busiest location's ten best businesses for its most active reviewer."""
     training = training_rows(spark, base_dir)

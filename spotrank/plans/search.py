@@ -245,6 +245,12 @@ def stale_search_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def search_page_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored page that answered each valid form, and how old it was then."""
+    forms = se.keyed_forms(tables.search_forms(spark, base_dir), carry=("ts",))
+    return pg.page_age(forms, tables.search_pages(spark, base_dir))
+
+
 def computed_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """(search_key, page struct) for every distinct key of valid forms, ignoring stored pages."""
     index = SearchIndex(spark, base_dir)

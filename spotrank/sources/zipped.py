@@ -1,10 +1,11 @@
 """CSV files delivered as zip archives, loaded in parallel across archives.
 
 An archive cannot be split, so each one is decoded by one task: Spark lists the
-folder as ``binaryFile`` rows and ``mapInPandas`` unzips each archive's members
-and parses their CSV records in bounded chunks.  The text columns are then cast
-to the table schema by Spark and written once as Parquet.  ``binaryFile`` holds
-an archive in memory, which caps one archive at 2 GB.
+folder, and ``mapInPandas`` opens each archive where it lies, unzips its members as
+streams and parses their CSV records in bounded chunks.  No archive is held in memory,
+so any size works.  The text columns are then cast to the table schema by Spark and
+written once as Parquet.  Archives may lie in any store that ``pyarrow.fs`` can open:
+a mounted folder, HDFS, S3 or GCS.
 """
 
 from __future__ import annotations
@@ -14,8 +15,10 @@ import io
 import sys
 import zipfile
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pandas as pd
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -25,9 +28,15 @@ from spotrank.sources.csv import typed
 CHUNK_ROWS = 20_000
 
 
-def _records(content: bytes, n_cols: int) -> Iterator[list]:
+def file_system(path: str) -> tuple[FileSystem, str]:
+    """The store that holds a path as Spark writes it, and the path within it."""
+    return FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@"))
+
+
+def _records(path: str, n_cols: int) -> Iterator[list]:
     """CSV records of every member after its header line; an empty member yields nothing."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+    store, inner = file_system(path)
+    with store.open_input_file(inner) as file, zipfile.ZipFile(file) as archive:
         for member in archive.infolist():
             if member.is_dir():
                 continue
@@ -48,9 +57,9 @@ def _records(content: bytes, n_cols: int) -> Iterator[list]:
 def _decode(names: list[str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for content in batch["content"]:
+            for path in batch["path"]:
                 chunk: list[list] = []
-                for record in _records(bytes(content), len(names)):
+                for record in _records(path, len(names)):
                     chunk.append(record)
                     if len(chunk) >= CHUNK_ROWS:
                         yield pd.DataFrame(chunk, columns=names, dtype=object)
@@ -67,5 +76,5 @@ def read_zipped_csv(spark: SparkSession, folder: str, schema: T.StructType, file
     # Ship this module's code with the tasks so executors need not install the package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     text_schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    archives = spark.read.format("binaryFile").option("pathGlobFilter", file_glob).load(folder).select("content")
+    archives = spark.read.format("binaryFile").option("pathGlobFilter", file_glob).load(folder).select("path")
     return typed(archives.mapInPandas(_decode(names), text_schema), schema)

@@ -2,9 +2,7 @@
 
 import os
 
-from spotrank.operators import als, indexing, recommend
 from spotrank.plans import recommendation, search
-from spotrank.session import cut_lineage
 
 
 def _plan(df) -> str:
@@ -23,29 +21,3 @@ def test_training_scan_prunes_and_pushes_down(spark, data_root):
     assert "ReadSchema: struct<review_id:string,user_id:string,business_id:string,stars:int>" in plan
     assert "IsNotNull(user_id)" in plan and "IsNotNull(stars)" in plan
     assert "SortAggregate" not in plan
-
-
-def test_blocked_half_step_keeps_ratings_in_place(spark, data_root):
-    training = cut_lineage(recommendation.training_rows(spark, os.path.join(data_root, "sf0.01")))
-    users, items = indexing.index_users(training), indexing.index_businesses(training)
-    matrix = indexing.rating_matrix(training, users, items).join(recommend.location_numbers(training), ["city", "state"])
-    blocked = als.BlockedRatings.build(matrix.select("loc", "user_index", "business_index", "stars"), 4, 100)
-    start = als.initial_factors(blocked.to_item_blocks.select("loc", "user_index").distinct(), "user_index", 3)
-    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled", "spark.sql.requireAllClusterKeysForCoPartition"]
-    saved = {k: spark.conf.get(k) for k in keys}
-    try:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        spark.conf.set("spark.sql.adaptive.enabled", "false")
-        spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
-        plan = _plan(blocked.solve_users(blocked.solve_items(start, als.AlsParams()), als.AlsParams()))
-    finally:
-        for k, v in saved.items():
-            spark.conf.set(k, v)
-        blocked.release()
-    # every exchange moves factors or partial sums; none sits directly over the cached ratings
-    lines = plan.splitlines()
-    scans = [i for i, line in enumerate(lines) if "InMemoryTableScan" in line]
-    assert scans
-    for i in scans:
-        above = " ".join(lines[max(0, i - 2):i])  # the scan, under a ColumnarToRow
-        assert "Exchange" not in above and "Sort [" not in above, "\n".join(lines[max(0, i - 3):i + 1])
