@@ -72,15 +72,6 @@ def anchor_runs(text: bytes, length: int = LENGTH, gram: int = GRAM) -> list[tup
     return rows
 
 
-def _spans(starts: np.ndarray, length: int) -> list[dict]:
-    """The bytes that strings of ``length`` from ``starts`` on cover, as maximal spans."""
-    if not len(starts):
-        return []
-    breaks = np.flatnonzero(np.diff(starts) > length)
-    first, last = starts[np.append(0, breaks + 1)], starts[np.append(breaks, len(starts) - 1)] + length
-    return [{"a": a, "b": b} for a, b in zip(first.tolist(), last.tolist(), strict=True)]
-
-
 _KINDS = {
     "long": pa.int64(), "int": pa.int32(), "boolean": pa.bool_(), "binary": pa.binary(), "string": pa.string(),
     "array<int>": pa.list_(pa.int32()),
