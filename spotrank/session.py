@@ -32,7 +32,7 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def cut_lineage(df: DataFrame, name: str = "step") -> DataFrame:
     """Materialise ``df`` as Parquet in the shared checkpoint folder and return the re-read table.
 
-    Iterative jobs (the factorisation) call this once per step so their plans stay
+    Jobs of many steps call this once per step so their plans stay
     short and a lost executor only recomputes the last step.  Writing a table
     computes the plan once, where ``DataFrame.checkpoint`` runs it a second time
     to save it, and the columnar copy is what later steps scan.

@@ -21,11 +21,13 @@ import pandas as pd
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spotrank.sources.csv import typed
 
 CHUNK_ROWS = 20_000
+EMPTY_ARCHIVE = 22  # bytes of an archive without members
 
 
 def file_system(path: str) -> tuple[FileSystem, str]:
@@ -76,5 +78,6 @@ def read_zipped_csv(spark: SparkSession, folder: str, schema: T.StructType, file
     # Ship this module's code with the tasks so executors need not install the package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     text_schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    archives = spark.read.format("binaryFile").option("pathGlobFilter", file_glob).load(folder).select("path")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", file_glob).load(folder)
+    archives = files.where(F.col("length") != EMPTY_ARCHIVE).select("path")
     return typed(archives.mapInPandas(_decode(names), text_schema), schema)

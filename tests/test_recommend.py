@@ -246,3 +246,48 @@ def test_one_business_by_id(spark, data_root):
     known = sorted(records)[0]
     assert catalog.business_by_id(spark, base, known).collect() == [records[known]]
     assert catalog.business_by_id(spark, base, "unknown").count() == 0
+
+
+def test_coverage_counts_businesses_in_lists(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    got = recommendation.recommendation_coverage(spark, base).toPandas().set_index(["city", "state"])
+    catalog = recommendation.tables.catalog(spark, base).toPandas().dropna(subset=["city", "state"])
+    training = recommendation.training_rows(spark, base).toPandas().groupby(["city", "state"])
+    assert got.n_businesses.to_dict() == catalog.groupby(["city", "state"]).business_id.nunique().to_dict()
+    assert got.n_candidates[got.n_candidates > 0].to_dict() == training.business_id.nunique().to_dict()
+    assert (got.n_recommended <= got.n_candidates).all() and (got.n_recommended >= got.n_candidates.clip(upper=10)).all()
+    assert (got.coverage == got.n_recommended / got.n_businesses).all()
+
+
+def test_evaluation_scores_known_users_and_businesses(spark):
+    place = "city string, state string, "
+    models = recommend.LocationModels(
+        spark.createDataFrame([("A", "X", "u1", 1.0, 2.0)], place + "user_id string, f0 double, f1 double"),
+        spark.createDataFrame([("A", "X", "b1", 2.0, 1.0)], place + "business_id string, f0 double, f1 double"),
+    )
+    rows = place + "user_id string, business_id string, stars int"
+    training = spark.createDataFrame([("A", "X", "u1", "b1", 2), ("A", "X", "u1", "b1", 4)], rows)
+    new = [("A", "X", "u1", "b1", 5), ("A", "X", "u1", "b1", 1), ("A", "X", "u2", "b1", 5), ("B", "X", "u1", "b1", 5)]
+    got = {r.city: tuple(r)[2:] for r in recommend.evaluate(spark.createDataFrame(new, rows), training, models).collect()}
+    # predictions of 4 miss by 1 and 3, the mean of 3 by 2 and 2
+    assert got == {"A": (3, 2, pytest.approx(5**0.5), 2.0), "B": (1, 0, None, None)}
+
+
+def test_saved_lists_answer_requests_by_location(spark):
+    from spotrank.operators.mllib_fit import answer_from_saved_lists
+
+    place = "city string, state string, "
+    users = spark.createDataFrame([("A", "X", "u1", 0), ("B", "X", "u1", 0)], place + "user_id string, user_index int")
+    businesses = spark.createDataFrame(
+        [("A", "X", "a0", 0), ("A", "X", "a1", 1), ("B", "X", "b0", 0)], place + "business_id string, business_index int"
+    )
+    saved = spark.createDataFrame(
+        [("A", "X", 0, [(1, 9.0), (0, 8.0)]), ("B", "X", 0, [(0, 7.0)])],
+        place + "user_index int, recommendations array<struct<business_index: int, rating: float>>",
+    )
+    asked = _requests(spark, [
+        (1, "u1", 10, "A", "X"), (2, "u1", 1, "A", "X"), (3, "u1", 5, "B", "X"), (4, "u1", 0, "A", "X"),
+        (5, "u2", 5, "A", "X"), (6, "u1", 5, "a", "X"), (7, "u1", 5, None, "X"),
+    ])
+    got = sorted(map(tuple, answer_from_saved_lists(asked, saved, users, businesses).collect()))
+    assert got == [(1, 1, "a1", 9.0), (1, 2, "a0", 8.0), (2, 1, "a1", 9.0), (3, 1, "b0", 7.0)]

@@ -45,6 +45,15 @@ def test_pruned_top_k_equals_brute_force(spark, score_type):
         assert sorted(fast.collect()) == sorted(slow.collect())
 
 
+def test_many_tied_items_give_the_smallest_keys(spark):
+    items = [("g", f"i{i:04d}", *[(1.0, 1.0), (2.0, 0.5), (0.0, 0.0)][i % 3]) for i in range(900)]
+    queries = [("g", "a", 1.0, 1.0, 5), ("g", "b", 0.0, 2.0, 300), ("g", "none", 0.0, 0.0, 7)]
+    items = spark.createDataFrame(items, "g string, item string, v0 double, v1 double").repartition(4)
+    queries = spark.createDataFrame(queries, "g string, q string, q0 double, q1 double, k int")
+    fast = top_k_by_dot(queries, items, ["g"], "q", "item", "k")
+    assert sorted(fast.collect()) == sorted(top_k_brute_force(queries, items, ["g"], "q", "item", "k").collect())
+
+
 def test_dense_index_with_one_hot_group(spark):
     rng = random.Random(3)
     rows = [("hot", f"id{i:05d}", rng.randrange(5)) for i in range(3000)]
