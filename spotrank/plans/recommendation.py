@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spotrank import tables
 from spotrank.operators import catalog as cat
-from spotrank.operators import geo, mllib_fit, ratings, recommend
+from spotrank.operators import geo, mllib_fit, opinions, ratings, recommend
 from spotrank.operators.als import AlsParams
 from spotrank.operators.indexing import index_businesses, index_users, index_users_and_businesses
 from spotrank.operators.recommend import LocationModels
@@ -18,6 +18,7 @@ from spotrank.session import checkpoint_root, cut_lineage
 
 LOCATION = ["city", "state"]
 TOP_N = 10
+VISIT_M = 100.0  # metres from a business within which a position fix is a visit
 
 
 def training_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -96,6 +97,15 @@ def recommend_all_users_by_location(spark: SparkSession, base_dir: str) -> DataF
     return store(recs, spark, "recommendations_by_location", by_location=True)
 
 
+def recommend_from_visits_reviews_and_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top ten for every user of every location, from visits and review texts as well as ratings."""
+    catalog = tables.catalog(spark, base_dir)
+    reviews = ratings.dedup_reviews(tables.reviews(spark, base_dir).select("review_id", "user_id", "business_id", "stars", "text"))
+    visits = geo.resolve_fixes(tables.location_fixes(spark, base_dir), catalog, VISIT_M)
+    models = fitted_models(spark, opinions.opinions(reviews, catalog, visits))
+    return recommend.recommend_all_users(models, TOP_N)
+
+
 def recommendation_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """The share of each location's businesses that some user's top ten shows."""
     training = cut_lineage(training_rows(spark, base_dir), "training_rows")
