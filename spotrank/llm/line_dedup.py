@@ -1,10 +1,9 @@
 """Removal of passages of several lines that repeat across a corpus.
 
-Texts are cut into chunks of lines at places that only the lines around them decide: where
-a hash over two neighbouring lines is smaller than the hashes next to it.  A passage thus
-falls into the same chunks wherever it stands, however many lines come before it, and no
-chunk within a text has less than two lines.  Of each multi-line chunk that occurs more
-than once, byte for byte, the first occurrence stays.
+Every two neighbouring lines are hashed together, and the first place of each such pair in the
+corpus is found.  Wherever else the pair stands, both its lines go.  A passage of two or
+more lines that an earlier place has is thus removed from its first line to its last, whatever
+stands around it.  No line is lost: where it occurs first, its pairs are new too, so it stays.
 """
 
 from __future__ import annotations
@@ -20,53 +19,55 @@ def _let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def line_chunks(text: Column) -> Column:
-    """array<struct<lines, text>>: a text's chunks; joined by line breaks they give it back."""
+def _lines(text: Column) -> Column:
+    return F.split(text, "\n", -1)
 
-    def chunks(lines: Column) -> Column:
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        rolling = F.zip_with(hashes, F.slice(hashes, 2, 1 << 30), lambda a, b: F.xxhash64(a, b))
-        return _let(rolling, lambda h: _let(_cuts(F.size(lines), h), lambda cuts: _spans(lines, cuts)))
 
-    return F.when(text.isNotNull(), _let(F.split(text, "\n", -1), chunks))
+def line_chunks(text: Column, repeated: Column | None = None) -> Column:
+    """array<struct<lines, text>>: the chunks of a text between its repeated pairs of lines.
 
+    ``repeated`` has the numbers of the pairs' first lines, ascending.  Joined by line breaks, the
+    chunks give what stays of the text; without repeated pairs, that is all of it.
+    """
+    pairs = F.array().cast("array<int>") if repeated is None else repeated
 
-def _cuts(n_lines: Column, h: Column) -> Column:
-    """0, the numbers of the lines before which to cut, and the number of lines."""
-    inner = F.when(n_lines > 3, F.sequence(F.lit(1), n_lines - 3)).otherwise(F.array().cast("array<int>"))
-    lowest = F.filter(inner, lambda i: (F.get(h, i) < F.get(h, i - 1)) & (F.get(h, i) <= F.get(h, i + 1)))
-    return F.concat(F.array(F.lit(0)), F.transform(lowest, lambda i: i + 1), F.array(n_lines))
+    def chunks(lines: Column) -> Column:
+        ends = F.concat(pairs, F.array(F.size(lines)))
+        spans = F.zip_with(F.concat(F.array(F.lit(-2)), pairs), ends, lambda a, b: F.struct((a + 3).alias("at"), (b - a - 2).alias("n")))
+        return F.transform(F.filter(spans, lambda s: s["n"] > 0), lambda s: F.struct(
+            s["n"].alias("lines"), F.array_join(F.slice(lines, s["at"], s["n"]), "\n").alias("text")
+        ))
 
+    return F.when(text.isNotNull(), _let(_lines(text), chunks))
 
-def _spans(lines: Column, cuts: Column) -> Column:
-    def chunk(a: Column, b: Column) -> Column:
-        return F.struct((b - a).alias("lines"), F.array_join(F.slice(lines, a + 1, b - a), "\n").alias("text"))
 
-    return F.zip_with(F.slice(cuts, 1, F.size(cuts) - 1), F.slice(cuts, 2, 1 << 30), chunk)
+def _pair_hashes(text: Column) -> Column:
+    """array<binary>: 128 bits of the SHA-256 of each line and the next."""
 
+    def pairs(lines: Column) -> Column:
+        return F.zip_with(
+            F.slice(lines, 1, F.size(lines) - 1), F.slice(lines, 2, 1 << 30),
+            lambda a, b: F.unhex(F.substring(F.sha2(F.concat(a, F.lit("\n"), b), 256), 1, 32)),
+        )
 
-def repeated_chunks(documents: DataFrame) -> DataFrame:
-    """(_d, _t, removed): by document, the numbers of the chunks that repeat an earlier one.
+    return _let(_lines(text), pairs)
 
-    Occurrences are ordered by doc_id, text hash and place.  Chunks are compared by their bytes;
-    their hashes then stand for them.  (Should two different texts ever share both hashes,
-    their occurrences all stay.)
+
+def repeated_pairs(documents: DataFrame) -> DataFrame:
+    """(_d, _t, repeated): by document, the first lines' numbers of the pairs that stand earlier too.
+
+    Places are ordered by doc_id, text hash and line.
     """
-    found = documents.select(*row_key(), F.posexplode(line_chunks(F.col("text"))).alias("no", "chunk")).where("chunk.lines > 1")
-    hashes = [F.xxhash64("chunk.text").alias("h"), F.xxhash64(F.lit(1), "chunk.text").alias("g")]
+    found = documents.select(*row_key(), F.posexplode(_pair_hashes(F.col("text"))).alias("no", "pair"))
     place = F.struct("_d", "_t", "no")
-    texts = found.groupBy(*hashes, "chunk.text").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
-    repeated = (
-        texts.groupBy("h", "g").agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("n"), F.min("first").alias("first"))
-        .where("texts = 1 and n > 1").select("h", "g", "first")
-    )
-    again = found.select("_d", "_t", "no", *hashes).join(repeated, ["h", "g"]).where(place != F.col("first"))
-    return again.groupBy("_d", "_t").agg(F.collect_list("no").alias("removed"))
+    first = found.groupBy("pair").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("pair", "first")
+    again = found.join(first, "pair").where(place != F.col("first"))
+    return again.groupBy("_d", "_t").agg(F.array_sort(F.collect_set("no")).alias("repeated"))
 
 
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
-    """``documents`` with repeated multi-line chunks cut out of ``text``, and the numbers
-    ``n_lines`` and ``n_removed`` of lines (replacing columns of those names).
+    """``documents`` with repeated passages of two or more lines cut out of ``text``, and the
+    numbers ``n_lines`` and ``n_removed`` of lines (replacing columns of those names).
 
     Every row stays: a text whose lines all stand in earlier documents becomes empty, a null
     one stays null with no lines.  Rows that repeat id and text are one document and get the
@@ -74,17 +75,16 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """
     kept_columns = [c for c in documents.columns if c not in ("text", "n_lines", "n_removed")]
     left = documents.select(F.struct(*kept_columns).alias("row"), "text", *row_key())
-    joined = left.join(repeated_chunks(documents), ["_d", "_t"], "left")
+    joined = left.join(repeated_pairs(documents), ["_d", "_t"], "left")
 
     def kept(chunks: Column) -> Column:
-        stays = F.filter(chunks, lambda _, i: ~F.array_contains("removed", i))
         return F.struct(
-            F.array_join(F.transform(stays, lambda c: c["text"]), "\n").alias("text"),
-            F.aggregate(stays, F.lit(0), lambda n, c: n + c["lines"]).alias("n"),
+            F.array_join(F.transform(chunks, lambda c: c["text"]), "\n").alias("text"),
+            F.aggregate(chunks, F.lit(0), lambda n, c: n + c["lines"]).alias("n"),
         )
 
-    cut = F.when(F.col("removed").isNotNull(), _let(line_chunks(F.col("text")), kept))
-    n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n", -1)))
+    cut = F.when(F.col("repeated").isNotNull(), _let(line_chunks(F.col("text"), F.col("repeated")), kept))
+    n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(_lines(F.col("text"))))
     return joined.select("row", "text", n_lines.alias("n_lines"), cut.alias("cut")).select(
         "row.*", F.coalesce("cut.text", "text").alias("text"), "n_lines",
         F.coalesce(F.col("n_lines") - F.col("cut.n"), F.lit(0)).alias("n_removed"),

@@ -174,6 +174,26 @@ def test_repeated_line_chunks_stay_once(spark, docs, nothing):
     assert line_dedup.remove_repeated_lines(nothing).count() == 0
 
 
+def test_repeated_passages_of_any_length_go_whole(spark):
+    shared = {n: [f"shared {n} {i}" for i in range(n)] for n in range(2, 11)}
+    texts = [(d * 100 + n, "\n".join([f"before {d} {n}", *lines, f"after {d} {n}"])) for d in range(3) for n, lines in shared.items()]
+    table = spark.createDataFrame(texts, "doc_id long, text string")
+    for r in line_dedup.remove_repeated_lines(table).collect():
+        d, n = divmod(r.doc_id, 100)
+        assert (r.text, r.n_removed) == ((f"before {d} {n}\nafter {d} {n}", n) if d else (dict(texts)[r.doc_id], 0))
+
+    mixed = [(i, "\n".join(random.Random(i).choices("abcdefghijklmnop", k=i % 7))) for i in range(60)]
+    seen, want = set(), {}
+    for i, text in mixed:
+        lines, gone = text.split("\n"), set()
+        for k, pair in enumerate(zip(lines, lines[1:])):
+            gone |= {k, k + 1} if pair in seen else set()
+            seen.add(pair)
+        want[i] = ("\n".join(x for k, x in enumerate(lines) if k not in gone), len(lines), len(gone))
+    got = line_dedup.remove_repeated_lines(spark.createDataFrame(mixed, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in got} == want
+
+
 def _fewest_edits(passage, text):
     row = [0] * (len(text) + 1)
     for char in passage:
