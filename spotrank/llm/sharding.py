@@ -1,9 +1,10 @@
 """Sharding of documents that keeps linked ones together and the shards even.
 
 Balanced label propagation: documents start in shards by hash.  In each round, linked
-documents vote for the shard where most of them are, and move there as far as its quota
-allows.  At the end every shard is brought to its exact number of documents: what exceeds
-it moves to free places, documents without links first, so that few links are cut.
+documents vote for the shard where most of them are, among those with room for all of them,
+and move there together as far as its quota allows; where none of theirs has room, they go to
+another that has.  At the end every shard is brought to its exact number of documents: what
+exceeds it moves to free places, documents without links first, so that few links are cut.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from spotrank.llm.rows import numbered
 from spotrank.session import cut_lineage
 
+_PARTS = 1000  # of the links that ask for a shard; it takes as many parts as it has room for
+
 
 def _pick(values: list[int], at: str) -> Column:
     """The number of a shard, from a list that has one for each."""
@@ -36,32 +39,57 @@ def _place_large(members: DataFrame, quotas: list[int]) -> dict[int, int]:
     return places
 
 
-def propagate_labels(members: DataFrame, quotas: list[int], rounds: int = 4) -> DataFrame:
-    """(link, start, shard, n): where the n members of ``link`` that started in ``start`` go.
+def _taken(asked: list, room: list[int]) -> list[int]:
+    """By shard, how many of the parts that ask for it fit, from the first on; ``room`` shrinks."""
+    taken = [_PARTS] * len(room)
+    for r in sorted(asked, key=lambda r: r["part"]):
+        if r["part"] < taken[r["to"]]:
+            if r["n"] > room[r["to"]]:
+                taken[r["to"]] = r["part"]
+            else:
+                room[r["to"]] -= r["n"]
+    return taken
+
+
+def propagate_labels(members: DataFrame, quotas: list[int]) -> DataFrame:
+    """(link, start, shard): where the members of ``link`` that started in ``start`` go.
 
     ``members`` has those of more than one, as (link, start, n).  Members of one link that are
     in one shard move as one row, so a link that many documents share costs no more than
-    a rare one.
+    a rare one.  A link that fits into no shard whole is left out.
     """
-    quotas, shards = list(quotas), len(quotas)
+    room, shards = list(quotas), len(quotas)
     members = cut_lineage(members, "labels")
-    places = members.sparkSession.createDataFrame(list(_place_large(members, quotas).items()), "link long, shard int")
-    large = members.join(F.broadcast(places), "link").select("link", "start", "shard", "n")
-    state = members.join(F.broadcast(places), "link", "left_anti").withColumn("shard", F.col("start"))
-    for turn in range(rounds):
-        votes = state.groupBy("link", "shard").agg(F.sum("n").alias("n"))
-        wanted = votes.groupBy("link").agg(F.max(F.struct("n", F.xxhash64("link", "shard"), "shard"))["shard"].alias("to"))
-        moves = cut_lineage(state.join(wanted, "link"), "moves")
-        loads = {r["to"]: r for r in moves.groupBy("to").agg(F.sum(F.when(F.col("shard") != F.col("to"), F.col("n")).otherwise(0)).alias("coming")).collect()}
-        stay = {r["shard"]: r["n"] for r in moves.where(F.col("shard") == F.col("to")).groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-        coming = [loads[s]["coming"] if s in loads else 0 for s in range(shards)]
-        if not any(coming):
+    large = members.sparkSession.createDataFrame(list(_place_large(members, room).items()), "link long, shard int")
+    vote = F.struct("n", F.xxhash64("link", "start").alias("tie"), "start")
+    waiting = members.join(F.broadcast(large), "link", "left_anti").groupBy("link").agg(
+        F.sum("n").alias("n"), F.sort_array(F.collect_list(vote), asc=False)["start"].alias("starts")
+    )
+    placed, full, turn, moved = large, set(), 0, True
+    while True:
+        open_room = F.array(*(F.lit(0 if s in full else max(0, r)).cast("long") for s, r in enumerate(room)))
+        own = F.filter("starts", lambda s: F.get(open_room, s) >= F.col("n"))
+        others = F.filter(F.sequence(F.lit(0), F.lit(shards - 1)), lambda s: F.get(open_room, s) >= F.col("n"))
+        any_other = F.get(others, F.pmod(F.xxhash64(F.lit(turn), "link"), F.greatest(F.size(others), F.lit(1))).cast("int"))
+        part = F.pmod(F.xxhash64("link", F.lit(turn)), F.lit(_PARTS)).cast("int")
+        wanted = cut_lineage(waiting.withColumn("to", F.coalesce(F.get(own, F.lit(0)), any_other)).withColumn("part", part), "votes")
+        asked = wanted.where("to is not null").groupBy("to", "part").agg(F.sum("n").alias("n")).collect()  # at most 1,000 for each shard
+        if asked:
+            taken = _taken(asked, room)
+            refused = {s for s, t in enumerate(taken) if t < _PARTS}
+            moved = moved or any(r["part"] < taken[r["to"]] for r in asked)
+            fits = F.coalesce(F.col("part") < _pick(taken, "to"), F.lit(False))
+            placed = placed.unionByName(wanted.where(fits).select("link", F.col("to").alias("shard")))
+            waiting = wanted.where(~fits).select("link", "n", "starts")
+            full |= refused
+            if not full:
+                break
+        elif full and moved:  # what is left may fit into the last places
+            full, moved = set(), False
+        else:
             break
-        room = [max(0, q - stay.get(s, 0)) for s, q in enumerate(quotas)]
-        share = [1000 if c <= r else 1000 * r // c for c, r in zip(coming, room, strict=True)]
-        lucky = F.pmod(F.xxhash64(F.lit(turn), F.col("link")), F.lit(1000)) < _pick(share, "to")
-        state = moves.withColumn("shard", F.when(lucky, F.col("to")).otherwise(F.col("shard"))).drop("to")
-    return state.select("link", "start", "shard", "n").unionByName(large)
+        turn += 1
+    return members.join(placed, "link").select("link", "start", "shard")
 
 
 def balance(documents: DataFrame, link: Column, shards: int = 16, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -81,10 +109,10 @@ def balance(documents: DataFrame, link: Column, shards: int = 16, carry: tuple[s
     rows = cut_lineage(rows.withColumn("start", F.pmod(F.xxhash64("doc_id", "link"), F.lit(shards)).cast("int")), "links")
 
     linked = rows.where("size > 1").groupBy("link", "start").agg(F.count(F.lit(1)).alias("n"))
-    moved = propagate_labels(linked, sizes).select("link", "start", "shard")
-    placed = rows.join(moved, ["link", "start"], "left").withColumn("shard", F.coalesce("shard", "start"))
-    order = [F.col("shard"), (F.col("size") == 1), F.col("link"), F.col("doc_id")]
-    placed = numbered(placed.select("doc_id", "carried", "link", "size", "shard"), order, "place")
+    placed = rows.join(propagate_labels(linked, sizes), ["link", "start"], "left")
+    loose = F.when(F.col("size") == 1, 2).when(F.col("shard").isNull(), 1).otherwise(0)
+    placed = placed.select("doc_id", "carried", "link", loose.alias("loose"), F.coalesce("shard", "start").alias("shard"))
+    placed = numbered(placed, [F.col(c) for c in ("shard", "loose", "link", "doc_id")], "place")
 
     found = {r["shard"]: r["count"] for r in placed.groupBy("shard").count().collect()}
     counts = [found.get(s, 0) for s in range(shards)]

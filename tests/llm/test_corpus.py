@@ -280,9 +280,18 @@ def test_shards_are_even_and_keep_equal_texts_together(docs, nothing, spark):
     placed = sharding.balance(table, F.xxhash64("text"), shards=16, carry=("text",)).toPandas()
     spread = placed.groupby("text").shard.nunique()
     assert spread["hot"] <= 12 and (spread.drop("hot") > 1).mean() < 0.15
+    several = placed.groupby("text").shard.agg(["size", "nunique"]).drop("hot").query("size > 1")
+    assert len(several) == 100 and (several["nunique"] == 1).all()
     assert sharding.balance(nothing, F.col("link")).count() == 0
 
 
+def test_groups_without_single_rows_between_them_are_hardly_split(spark):
+    rows = [(i, f"group {i // 3}") for i in range(1600)]  # 100 rows a shard: 33 groups and a place left over
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    placed = sharding.balance(table, F.xxhash64("text"), shards=16, carry=("text",)).toPandas()
+    assert (placed.groupby("shard").size() == 100).all() and (placed.groupby("text").shard.nunique() > 1).sum() <= 16
+
+
 def test_checksums_of_pieces_are_those_of_their_ids(spark, data_root):
     from spotrank.llm import queries
 
