@@ -2,8 +2,9 @@
 
 A run of four words is a closed syncmer if the smallest hash among its three inner word
 pairs lies at its first or its last pair.  That depends on the run alone, so two texts pick
-the same anchors wherever they agree, whatever stands around.  A fingerprint keeps the 64
-anchors of smallest hash, each with its place in the text, by which matches can be located.
+the same anchors wherever they agree, whatever stands around.  A fingerprint has all anchors
+of a text, each with its place.  Two texts are matched by the hashes of their anchors and the
+differences of their places, which finds the passages they share and where those stand.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ from pyspark.sql import functions as F
 
 from spotrank.llm.rows import NO_ID, numbered, row_key
 
-ANCHORS = 64
+_GAP = 16  # places without a match that end a shared passage
 _PLACE_BITS = 24
+_PLACE = (1 << _PLACE_BITS) - 1
 _HASH = -(1 << _PLACE_BITS)  # the bits of an anchor that hold its hash
+_FAR = 1 << 30
 
 
 def _let(value: Column, body) -> Column:
@@ -24,12 +27,12 @@ def _let(value: Column, body) -> Column:
 
 
 def _anchor(value: Column, place: Column | int) -> Column:
-    place = F.lit(place) if isinstance(place, int) else F.least(place, F.lit((1 << _PLACE_BITS) - 1))
+    place = F.lit(place) if isinstance(place, int) else F.least(place, F.lit(_PLACE))
     return value.bitwiseAND(F.lit(_HASH)).bitwiseOR(place.cast("long"))
 
 
 def anchors(text: Column) -> Column:
-    """array<long>: a text's anchors in the order of their hashes, 64 at most.
+    """array<long>: all anchors of a text, in the order of their places.
 
     A text of less than four words has one anchor for all of it; one without words, or null,
     has none.
@@ -52,7 +55,7 @@ def anchors(text: Column) -> Column:
         )
 
     found = _let(F.transform(words, lambda w: F.xxhash64(w)), of_hashes)
-    return F.coalesce(F.slice(F.array_sort(found), 1, ANCHORS), F.array().cast("array<long>"))
+    return F.coalesce(found, F.array().cast("array<long>"))
 
 
 def as_text(anchors: Column) -> Column:
@@ -60,24 +63,62 @@ def as_text(anchors: Column) -> Column:
     return F.array_join(F.transform(anchors, lambda a: F.lower(F.lpad(F.hex(a), 16, "0"))), "")
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """Share of anchors that two fingerprints have in common, from 0 to 1; 1 for two empty ones.
+def matches(a: Column, b: Column) -> Column:
+    """array<long>: the anchors that two fingerprints share, as difference of places << 24 | place in ``a``.
 
-    Compares hashes up to the largest that both fingerprints cover.
+    Each anchor is matched once at most; where a hash occurs several times, those nearest to each other
+    in place are matched.
     """
-    end = F.lit((1 << 63) - 1)
+    both = F.sort_array(F.concat(  # by hash, then place; the last bit tells the texts apart
+        F.transform(a, lambda x: F.shiftleft(x, 1)), F.transform(b, lambda x: F.shiftleft(x, 1).bitwiseOR(F.lit(1).cast("long")))
+    ))
 
-    def cover(x: Column) -> Column:
-        return F.when(F.size(x) < ANCHORS, end).otherwise(F.get(x, F.size(x) - 1))
+    def place(x: Column) -> Column:
+        return F.shiftright(x, 1).bitwiseAND(F.lit(_PLACE))
 
-    def hashes(x: Column, last: Column) -> Column:
-        return F.array_distinct(F.transform(F.filter(x, lambda v: v <= last), lambda v: v.bitwiseAND(F.lit(_HASH))))
+    def gap(x: Column, y: Column) -> Column:
+        change = x.bitwiseXOR(y)
+        same = (F.shiftright(change, _PLACE_BITS + 1) == 0) & (change.bitwiseAND(F.lit(1)) == 1)
+        return F.when(same, place(y) - place(x)).otherwise(F.lit(_FAR).cast("long"))
 
-    last = F.least(cover(a), cover(b))
-    sets = F.struct(hashes(a, last).alias("a"), hashes(b, last).alias("b"))
-    return _let(sets, lambda s: F.when(F.size(s["a"]) + F.size(s["b"]) == 0, F.lit(1.0)).otherwise(
-        2.0 * F.size(F.array_intersect(s["a"], s["b"])) / (F.size(s["a"]) + F.size(s["b"]))
-    ))
+    def nearest(m: Column, gaps: Column) -> Column:
+        def at(i: Column) -> Column:
+            return F.coalesce(F.get(gaps, i), F.lit(_FAR).cast("long"))
+
+        def match(i: Column) -> Column:
+            x, y = F.get(m, i), F.get(m, i + 1)
+            first = x.bitwiseAND(F.lit(1)) == 0
+            shift = F.when(first, F.get(gaps, i)).otherwise(-F.get(gaps, i))
+            return F.shiftleft(shift, _PLACE_BITS).bitwiseOR(place(F.when(first, x).otherwise(y)))
+
+        places = F.filter(F.transform(gaps, lambda g, i: F.when(g < _FAR, i)), lambda i: i.isNotNull())
+        return F.transform(F.filter(places, lambda i: (at(i) < at(i - 1)) & (at(i) <= at(i + 1))), match)
+
+    return _let(both, lambda m: _let(F.zip_with(m, F.slice(m, 2, 1 << 30), gap), lambda gaps: nearest(m, gaps)))
+
+
+def shared_passages(a: Column, b: Column) -> Column:
+    """array<struct<a, b, words>>: where passages that two fingerprints share begin in each, and their length."""
+
+    def passages(m: Column) -> Column:
+        def begins(i: Column) -> Column:  # a step to another difference is a large one too
+            return (i == 0) | (F.get(m, i) - F.get(m, i - 1) > _GAP)
+
+        def passage(starts: Column, k: Column) -> Column:
+            first, last = F.get(m, F.get(starts, k)), F.get(m, F.coalesce(F.get(starts, k + 1), F.size(m)) - 1)
+            place = first.bitwiseAND(F.lit(_PLACE))
+            return F.struct(place.alias("a"), (place + F.shiftright(first, _PLACE_BITS)).alias("b"), (last - first + 4).alias("words"))
+
+        starts = F.filter(F.transform(m, lambda _, i: i), begins)
+        return _let(starts, lambda s: F.transform(s, lambda _, k: passage(s, k)))
+
+    return _let(F.sort_array(matches(a, b)), passages)
+
+
+def likeness(a: Column, b: Column) -> Column:
+    """Share of their anchors that two fingerprints match, from 0 to 1; 1 for two empty ones."""
+    total = F.size(a) + F.size(b)
+    return F.when(total == 0, F.lit(1.0)).otherwise(2.0 * F.size(matches(a, b)) / total)
 
 
 def compare_with_edits(documents: DataFrame) -> DataFrame:
@@ -98,13 +139,12 @@ def compare_with_edits(documents: DataFrame) -> DataFrame:
     )
     givers = ranked.select("rank", "_d", "_t").join(after, "rank")
     given = texts.join(givers, ["_d", "_t"]).select(
-        F.col("of_d").alias("_d"), F.col("of_t").alias("_t"), "taken",
-        F.expr("left(text, taken)").alias("tail"), anchors(F.col("text")).alias("next"),
+        F.col("of_d").alias("_d"), F.col("of_t").alias("_t"), "taken", F.col("text").alias("next_text"),
     ).dropDuplicates(["_d", "_t"])
-    edited = F.concat(F.expr("left(text, length(text) - taken)"), "tail")
+    edited = F.concat(F.expr("left(text, length(text) - taken)"), F.expr("left(next_text, taken)"))
     marks = (
         texts.join(given, ["_d", "_t"])
-        .select("_d", "_t", F.length("text").cast("long").alias("n_chars"), anchors(F.col("text")).alias("own"), edited.alias("edited"), "next")
+        .select("_d", F.length("text").cast("long").alias("n_chars"), anchors(F.col("text")).alias("own"), edited.alias("edited"), anchors(F.col("next_text")).alias("next"))
         .withColumn("other", anchors(F.col("edited")))
     )
     return marks.select(

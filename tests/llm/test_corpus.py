@@ -269,6 +269,21 @@ def test_fingerprints_follow_edits(spark, docs, nothing):
     assert syncmers.compare_with_edits(nothing).count() == 0
 
 
+def test_passages_of_long_texts_are_found_and_located(spark):
+    rng = random.Random(8)
+    a, b = ([f"{name}{rng.randrange(10**6)}" for _ in range(5000)] for name in "ab")
+    b[3000:3040] = a[1000:1040]
+    changed = [*a[:2500], "changed", *a[2501:]]
+    marks = [syncmers.anchors(F.col(c)) for c in "abc"]
+    r = spark.createDataFrame([(" ".join(a), " ".join(b), " ".join(changed))], "a string, b string, c string").select(
+        syncmers.shared_passages(marks[0], marks[1]).alias("shared"), syncmers.likeness(marks[0], marks[2]).alias("near"),
+        (syncmers.as_text(marks[0]) != syncmers.as_text(marks[2])).alias("differs"), syncmers.shared_passages(marks[0], F.array().cast("array<long>")).alias("none"),
+    ).first()
+    [passage] = r.shared
+    assert 1000 <= passage.a <= 1003 and passage.b - passage.a == 2000 and 34 <= passage.words <= 40
+    assert 0.99 < r.near < 1 and r.differs and r.none == []
+
+
 def test_shards_are_even_and_keep_equal_texts_together(docs, nothing, spark):
     rows = [(i, "hot" if i % 3 == 0 else f"pair {i // 2}") for i in range(600)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
