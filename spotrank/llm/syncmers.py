@@ -5,6 +5,9 @@ pairs lies at its first or its last pair.  That depends on the run alone, so two
 the same anchors wherever they agree, whatever stands around.  A fingerprint has all anchors
 of a text, each with its place.  Two texts are matched by the hashes of their anchors and the
 differences of their places, which finds the passages they share and where those stand.
+
+Scripts without spaces and long unbroken strings count by characters: each character with the
+three after it stands for a word.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 
 from spotrank.llm.rows import NO_ID, numbered, row_key
 
+LONGEST_WORD = 20  # characters; longer strings count by characters
 _GAP = 16  # places without a match that end a shared passage
 _PLACE_BITS = 24
 _PLACE = (1 << _PLACE_BITS) - 1
@@ -31,13 +35,31 @@ def _anchor(value: Column, place: Column | int) -> Column:
     return value.bitwiseAND(F.lit(_HASH)).bitwiseOR(place.cast("long"))
 
 
+def _words(text: Column) -> Column:
+    """A text's words; of unspaced strings, the four characters from each place on."""
+
+    def unspaced(w: Column) -> Column:  # in UTF-8, scripts without spaces take three bytes a character
+        return (F.length(w) > LONGEST_WORD) | (F.octet_length(w) > 2 * F.length(w))
+
+    def joined(parts: Column, step: int) -> Column:
+        return F.zip_with(parts, F.slice(parts, step + 1, 1 << 30), lambda a, b: F.concat_ws("", a, b))
+
+    def by_character(w: Column) -> Column:
+        return _let(F.split(w, ""), lambda c: _let(joined(c, 1), lambda pairs: joined(pairs, 2)))
+
+    def cut(words: Column) -> Column:
+        parts = F.flatten(F.transform(words, lambda w: F.when(unspaced(w), by_character(w)).otherwise(F.array(w))))
+        return F.when(F.exists(words, unspaced), parts).otherwise(words)
+
+    return _let(F.filter(F.split(text, r"\s+"), lambda w: w != ""), cut)
+
+
 def anchors(text: Column) -> Column:
     """array<long>: all anchors of a text, in the order of their places.
 
     A text of less than four words has one anchor for all of it; one without words, or null,
     has none.
     """
-    words = F.filter(F.split(text, r"\s+"), lambda w: w != "")
 
     def runs(p: Column) -> Column:
         closed = F.filter(
@@ -54,7 +76,7 @@ def anchors(text: Column) -> Column:
             .otherwise(F.array().cast("array<long>"))
         )
 
-    found = _let(F.transform(words, lambda w: F.xxhash64(w)), of_hashes)
+    found = _let(F.transform(_words(text), lambda w: F.xxhash64(w)), of_hashes)
     return F.coalesce(found, F.array().cast("array<long>"))
 
 

@@ -284,6 +284,16 @@ def test_passages_of_long_texts_are_found_and_located(spark):
     assert 0.99 < r.near < 1 and r.differs and r.none == []
 
 
+def test_unspaced_texts_are_compared_by_characters(spark):
+    rng = random.Random(9)
+    texts = ["".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(300)), "".join(rng.choices("abcdefghijklmnop0123456789", k=300))]  # made up
+    rows = [(t, t[:150] + "x" + t[151:], t[::-1]) for t in texts]
+    marks = [syncmers.anchors(F.col(c)) for c in "abc"]
+    table = spark.createDataFrame(rows, "a string, b string, c string")
+    for near, far in table.select(syncmers.likeness(marks[0], marks[1]), syncmers.likeness(marks[0], marks[2])).collect():
+        assert 0.9 < near < 1 and far < 0.1
+
+
 def test_shards_are_even_and_keep_equal_texts_together(docs, nothing, spark):
     rows = [(i, "hot" if i % 3 == 0 else f"pair {i // 2}") for i in range(600)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
