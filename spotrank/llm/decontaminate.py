@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Q = 8
-SHORTEST = 24  # normalised characters; shorter items say too little to recognise
+SHORTEST = Q  # normalised characters; shorter items say too little to recognise
+SHORTEST_EDITED = 24  # shorter items are only found unedited, as whole words
 _BLOCK_CHARS = 2_000_000  # of benchmark text broadcast at a time
 _FILTER_BITS = 20
 _SPACE = 32
@@ -63,6 +64,7 @@ class PassageIndex:
         self.items = [(i, t) for i, t in found if len(t) >= SHORTEST]
         sizes = np.array([len(t) for _, t in self.items], np.int64)
         self.budgets = np.minimum((sizes * edit_share).astype(np.int64), sizes // Q - 1)
+        self.budgets[sizes < SHORTEST_EDITED] = 0
         self.needed = sizes + 1 - Q * (self.budgets + 1)
         codes = [qgram_codes(t) for _, t in self.items]
         all_codes = np.concatenate([*codes, np.zeros(0, np.uint64)])
@@ -98,6 +100,11 @@ class PassageIndex:
         best: dict[int, tuple[int, int, int]] = {}
         for item, diagonal in self.bands(chars):
             passage, budget = self.items[item][1], int(self.budgets[item])
+            if len(passage) < SHORTEST_EDITED:
+                if stands_at(passage, chars, diagonal):
+                    found = (0, int(places[diagonal]), int(places[diagonal + len(passage) - 1]) + 1)
+                    best[item] = min(best.get(item, found), found)
+                continue
             a = max(0, diagonal)
             region = chars[a : diagonal + 2 * budget + 2 + len(passage)]
             edits, end = align(passage, region, budget, a - diagonal)
@@ -108,6 +115,15 @@ class PassageIndex:
         return [(self.items[i][0], start, end, edits) for i, (edits, start, end) in best.items()]
 
 
+def stands_at(passage: np.ndarray, chars: np.ndarray, start: int) -> bool:
+    """Whether ``passage`` stands in ``chars`` from ``start`` on, between word boundaries."""
+    end = start + len(passage)
+    return (
+        start >= 0 and np.array_equal(chars[start:end], passage)
+        and (start == 0 or chars[start - 1] == _SPACE) and (end == len(chars) or chars[end] == _SPACE)
+    )
+
+
 def align(passage: np.ndarray, region: np.ndarray, budget: int, skipped: int = 0) -> tuple[int, int]:
     """(edits, end): fewest edits that turn ``passage`` into a part of ``region``, and where that ends.
 
@@ -134,9 +150,9 @@ def leaks_in(text: Column, benchmark: DataFrame, edit_share: float = 0.1) -> Col
     """array<struct<item_id, start, end, edits>>: the benchmark items that a text holds.
 
     An item counts as held if at most ``edit_share`` of its characters need an edit.  ``start``
-    and ``end`` are places in the text.  Null and empty texts hold nothing, nor are items of
-    less than 24 letters, digits and spaces looked for.  A large benchmark is taken in blocks
-    of bounded size.
+    and ``end`` are places in the text.  Null and empty texts hold nothing.  Items of less
+    than 24 letters, digits and spaces are only found unedited and as whole words, those of
+    less than 8 not at all.  A large benchmark is taken in blocks of bounded size.
     """
     context = benchmark.sparkSession.sparkContext
     items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text").distinct()

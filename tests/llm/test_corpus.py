@@ -226,6 +226,12 @@ def test_leaks_are_those_of_full_alignment(spark, docs, nothing):
     assert decontaminate.find_leaks(nothing, benchmark).count() == decontaminate.find_leaks(leaky, benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_as_whole_words():
+    index = decontaminate.PassageIndex([(1, "What is 2+2?"), (2, "Who was Ada Lovelace?"), (3, "art of war")], 0.1)
+    assert index.leaks("So: what is 2 + 2? Who was Ada Lovelace") == [(1, 4, 17, 0), (2, 19, 39, 0)]
+    assert index.leaks("what is 2+22, who was Bda Lovelace, a part of war") == []
+
+
 def test_suffix_arrays_find_all_repeats():
     rng = random.Random(6)
     for _ in range(200):
