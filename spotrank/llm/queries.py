@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotrank.llm import decontaminate, language, line_dedup, packing, quality, sharding, simhash, substring_dedup, syncmers, tokens
+from spotrank.llm import byte_bpe, decontaminate, filter_audit, language, line_dedup, packing, quality, sharding, simhash, substring_dedup, syncmers, tokens
 from spotrank.llm.rows import in_training_fold
 from spotrank.tables import read_table
 
@@ -86,3 +88,19 @@ def remove_repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", "n_bytes", F.aggregate(lengths, F.lit(0).cast("long"), lambda total, x: total + x).alias("n_removed"),
         (F.size("removed") / 2).cast("long").alias("n_spans"), "kept_sha256",
     )
+
+
+def audit_filters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five text filters remove in each of their orders, for each language."""
+    return filter_audit.audit(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
+def encode_and_decode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Checksums of every document's token ids and of the text that they decode to."""
+    ranks_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encoded = byte_bpe.encode(read_table(spark, base_dir, "documents"), ranks_file)
+    return encoded.withColumn("bytes", byte_bpe.decode(F.col("ids"), ranks_file)).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"),
+    )
