@@ -65,13 +65,13 @@ def _splitter(newer_letters: str):
     """text -> pre-tokens, as ``tiktoken`` splits it."""
     import regex
 
-    pattern = regex.compile(SPLIT)
-    newer = regex.compile(f"[{newer_letters}]" if newer_letters else "(?!)")
+    pattern, newer = regex.compile(SPLIT), frozenset(newer_letters)
 
     def split(text: str) -> list[str]:
-        if text.isascii() or not newer.search(text):
+        if text.isascii() or newer.isdisjoint(text):
             return pattern.findall(text)
-        return [text[m.start() : m.end()] for m in pattern.finditer(newer.sub("~", text))]  # neither letter nor digit
+        plain = "".join("~" if c in newer else c for c in text)  # neither letter nor digit
+        return [text[m.start() : m.end()] for m in pattern.finditer(plain)]
 
     return split
 
