@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import sys
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,8 +26,8 @@ from spotrank.llm.rows import small_batches
 
 # How byte-level BPE splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_BLOCK = 16_000_000  # characters of text that share a dictionary
-_REMEMBERED = 500_000  # words whose ids a task keeps
+_BLOCK = 8_000_000  # characters of text that share a dictionary
+_REMEMBERED = 300_000  # words whose ids a task keeps
 
 
 @lru_cache(maxsize=2)
@@ -84,47 +85,55 @@ class _Numbers(dict):
         return number
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], newer_letters: str) -> Iterator[tuple[str, list, list[np.ndarray], list[str]]]:
-    """(key, doc ids, numbers of each text's words, words) for each run of texts of one task."""
-    split, made = _splitter(newer_letters), 0
-    ids, places, numbers, held = [], [], _Numbers(), 0
+class _Block:
+    """A run of texts with a dictionary of their words, ordered by the bucket that encodes each."""
 
-    def block():
-        words = list(numbers)
-        return f"{TaskContext.get().partitionId()}-{made}-{zlib.crc32(chr(0).join(words).encode())}", ids, places, words
+    def __init__(self, key: str, ids: list, places: list[np.ndarray], numbers: dict[str, int], buckets: int):
+        words = sorted(numbers)
+        bucket = np.fromiter((zlib.crc32(w.encode()) % buckets for w in words), np.int64, len(words))
+        order = np.argsort(bucket, kind="stable")
+        self.words, self.bucket = [words[i] for i in order], bucket[order]
+        number = np.empty(len(words), np.uint32)
+        number[[numbers[w] for w in self.words]] = np.arange(len(words))
+        self.ids, self.places = ids, [number[p] for p in places]
+        self.key = f"{key}-{zlib.crc32(chr(0).join(self.words).encode())}"
 
+
+def _blocks(batches: Iterator[pa.RecordBatch], newer_letters: str, buckets: int) -> Iterator[_Block]:
+    split, part = _splitter(newer_letters), TaskContext.get().partitionId()
+    ids, places, numbers, held, made = [], [], _Numbers(), 0, 0
     for batch in small_batches(batches):
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
             if held and held + len(text) > _BLOCK:
-                yield block()
-                made, ids, places, numbers, held = made + 1, [], [], _Numbers(), 0
+                yield _Block(f"{part}-{made}", ids, places, numbers, buckets)
+                ids, places, numbers, held, made = [], [], _Numbers(), 0, made + 1
             words = split(text)
             ids.append(doc_id)
             places.append(np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words)))
             held += len(text)
     if ids:
-        yield block()
+        yield _Block(f"{part}-{made}", ids, places, numbers, buckets)
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """Numbers byte plane by byte plane, which compresses well."""
+    """32-bit numbers byte plane by byte plane, which compresses well."""
     return pa.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
 
 
 def _unpacked(data: bytes, count: int) -> np.ndarray:
     planes = pa.decompress(data, 4 * count, codec="zstd", asbytes=True)
-    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
+    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view(np.int32).ravel()
 
 
-def _placed_words(newer_letters: str):
+def _placed_words(newer_letters: str, buckets: int):
     """Each text's words by their numbers."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, ids, places, _ in _blocks(batches, newer_letters):
-            for at in range(0, len(ids), 1000):
-                some = places[at : at + 1000]
+        for block in _blocks(batches, newer_letters, buckets):
+            for at in range(0, len(block.ids), 1000):
+                some = block.places[at : at + 1000]
                 yield pa.RecordBatch.from_pydict({
-                    "block": [key] * len(some), "doc_id": pa.array(ids[at : at + 1000], pa.int64()),
+                    "block": [block.key] * len(some), "doc_id": pa.array(block.ids[at : at + 1000], pa.int64()),
                     "n_words": pa.array(map(len, some), pa.int64()), "words": [_packed(p) for p in some],
                 })
 
@@ -132,39 +141,45 @@ def _placed_words(newer_letters: str):
 
 
 def _dealt_words(newer_letters: str, buckets: int):
-    """Each block's words and their numbers, dealt by word."""
+    """Each block's words, dealt by word."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, _, _, words in _blocks(batches, newer_letters):
-            bucket = np.fromiter((zlib.crc32(w.encode()) % buckets for w in words), np.int64, len(words))
-            order = np.argsort(bucket, kind="stable")
-            ends = np.flatnonzero(np.diff(bucket[order], append=-1)) + 1
-            offsets = pa.array(np.concatenate(([0], ends)), pa.int32())
-            yield pa.RecordBatch.from_pydict({
-                "block": pa.array([key] * len(ends), pa.string()), "bucket": bucket[order[ends - 1]] if len(ends) else bucket,
-                "number": pa.ListArray.from_arrays(offsets, pa.array(order.astype(np.int32))),
-                "word": pa.ListArray.from_arrays(offsets, pa.array([words[i] for i in order], pa.string())),
-            })
+        for block in _blocks(batches, newer_letters, buckets):
+            edges = np.flatnonzero(np.diff(block.bucket, prepend=-1, append=-1))
+            for begin, end in zip(edges, edges[1:]):
+                words = [w.encode() for w in block.words[begin:end]]
+                yield pa.RecordBatch.from_pydict({
+                    "block": [block.key], "bucket": [int(block.bucket[begin])], "n_words": [len(words)],
+                    "n_bytes": [sum(map(len, words))], "lengths": [_packed(np.fromiter(map(len, words), np.int32, len(words)))],
+                    "words": [pa.compress(b"".join(words), codec="zstd", asbytes=True)],
+                })
 
     return deal
 
 
 def _encoded_words(ranks_file: str):
-    """Ids of each dealt word; a task meets all blocks' uses of its words."""
+    """Ids of the dealt words; a task meets every block's use of its words."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merge, known = _merges(ranks_file).encode_ordinary, {}
-        for batch in small_batches(batches, 20):
-            out = {"block": batch["block"], "number": batch["number"], "length": [], "ids": []}
-            for words in batch["word"].to_pylist():
-                if len(known) > _REMEMBERED:
-                    known.clear()
-                found = [known[w] if w in known else known.setdefault(w, merge(w)) for w in words]
-                out["length"].append([len(ids) for ids in found])
-                out["ids"].append([i for ids in found for i in ids])
-            out["length"] = pa.array(out["length"], pa.list_(pa.int32()))
-            out["ids"] = pa.array(out["ids"], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_pydict(out)
+
+        def ids_of(word: bytes) -> bytes:
+            if len(known) > _REMEMBERED:
+                known.clear()
+            known[word] = ids = array("i", merge(word.decode())).tobytes()
+            return ids
+
+        for batch in batches:
+            for row in (r for some in small_batches([batch], 20) for r in some.to_pylist()):
+                ends = np.cumsum(_unpacked(row["lengths"], row["n_words"])).tolist()
+                text = pa.decompress(row["words"], row["n_bytes"], codec="zstd", asbytes=True)
+                words = [text[a:b] for a, b in zip([0, *ends], ends)]
+                found = [known.get(w) or ids_of(w) for w in words]
+                ids = np.frombuffer(b"".join(found), np.int32)
+                yield pa.RecordBatch.from_pydict({
+                    "block": [row["block"]], "bucket": [row["bucket"]], "n_words": [row["n_words"]], "n_ids": [len(ids)],
+                    "lengths": [_packed(np.fromiter(map(len, found), np.int32, len(found)) // 4)], "ids": [_packed(ids)],
+                })
 
     return encode
 
@@ -177,9 +192,10 @@ def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def _reassemble(documents: pa.Table, words: pa.Table) -> pa.Table:
     """Ids of one block's documents, from the places and the ids of its words."""
-    number, length, flat = (words[c].combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in ("number", "length", "ids"))
-    starts, lengths = np.zeros(len(number), np.int64), np.zeros(len(number), np.int64)
-    lengths[number], starts[number] = length, np.cumsum(length) - length
+    rows = sorted(words.to_pylist(), key=lambda row: row["bucket"])  # as the block orders its words
+    flat = np.concatenate([np.zeros(0, np.int32), *[_unpacked(row["ids"], row["n_ids"]) for row in rows]])
+    lengths = np.concatenate([np.zeros(0, np.int64), *[_unpacked(row["lengths"], row["n_words"]) for row in rows]])
+    starts = np.cumsum(lengths) - lengths
     found = []
     for packed, count in zip(documents["words"], documents["n_words"]):
         places = _unpacked(packed.as_py(), count.as_py())
@@ -200,10 +216,12 @@ def encode(documents: DataFrame, ranks_file: str) -> DataFrame:
     spark = documents.sparkSession
     newer, buckets = _newer_letters(), int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    placed = texts.mapInArrow(_placed_words(newer), "block string, doc_id long, n_words long, words binary")
-    dealt = texts.mapInArrow(_dealt_words(newer, buckets), "block string, bucket long, number array<int>, word array<string>")
-    encoded = dealt.repartition("bucket").select("block", "number", "word").mapInArrow(
-        _encoded_words(ranks_file), "block string, number array<int>, length array<int>, ids array<int>"
+    placed = texts.mapInArrow(_placed_words(newer, buckets), "block string, doc_id long, n_words long, words binary")
+    dealt = texts.mapInArrow(
+        _dealt_words(newer, buckets), "block string, bucket long, n_words long, n_bytes long, lengths binary, words binary"
+    )
+    encoded = dealt.repartition("bucket").mapInArrow(
+        _encoded_words(ranks_file), "block string, bucket long, n_words long, n_ids long, lengths binary, ids binary"
     )
     return placed.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(_reassemble, "doc_id long, ids array<int>")
 

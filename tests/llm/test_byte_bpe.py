@@ -26,7 +26,7 @@ def rows():
     return [*made, made[3], (None, "no id"), (None, None)]
 
 
-@pytest.mark.parametrize("block", [16_000_000, 300])
+@pytest.mark.parametrize("block", [8_000_000, 300])
 def test_ids_are_the_librarys_and_decode_to_the_text(spark, rows, ranks_file, monkeypatch, block):
     monkeypatch.setattr(byte_bpe, "_BLOCK", block)
     library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT, mergeable_ranks=byte_bpe.load_ranks(ranks_file), special_tokens={})
