@@ -132,8 +132,8 @@ def recommend_top10_busiest_location(spark: SparkSession, base_dir: str) -> Data
     training = training_rows(spark, base_dir)
     target = recommend.busiest_location_top_user(training)
     scoped = training.join(target.select(*LOCATION), LOCATION, "left_semi")
-    model, _, users, businesses = mllib_fit.fit_one_location(cut_lineage(scoped, "busiest_location"))
-    return mllib_fit.recommend_with_model(model, users, businesses, target, TOP_N)
+    _, models, _, _ = mllib_fit.fit_one_location(cut_lineage(scoped, "busiest_location"))
+    return recommend.recommend_users(target, models, TOP_N)
 
 
 def score_top_k_fixed_factors(spark: SparkSession, base_dir: str) -> DataFrame:

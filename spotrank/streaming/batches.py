@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +23,9 @@ def table_stream(spark: SparkSession, folder: str, file_glob: str, schema: T.Str
     )
 
 
+COMPACT_EVERY = 50  # batches
+
+
 def batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
@@ -30,15 +35,63 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
+def _entries(spark: SparkSession, folder: str) -> list[str]:
+    """Names in a folder of any store that Spark reads; none if it is missing."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in store.listStatus(path)] if store.exists(path) else []
+
+
+def _numbers(names: list[str], prefix: str) -> list[int]:
+    return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+
+
+def stored_parts(spark: SparkSession, root: str) -> tuple[int | None, list[int]]:
+    """The last batch that the newest whole snapshot covers, and the batches after it."""
+    snapshots = f"{root}/_snapshots"
+    whole = [n for n in _numbers(_entries(spark, snapshots), "upto=") if "_SUCCESS" in _entries(spark, f"{snapshots}/upto={n}")]
+    upto = whole[-1] if whole else None
+    return upto, [n for n in _numbers(_entries(spark, root), "batch_id=") if upto is None or n > upto]
+
+
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All batches written under ``root`` with a ``batch_id`` column; none yet gives no rows."""
+    """All rows written under ``root`` with their ``batch_id``; none yet gives no rows.
+
+    Reads the newest snapshot and the batches after it, however many batches there were.
+    """
     full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-    try:
-        return spark.read.schema(full).parquet(root)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err.getCondition() or "") or "Path does not exist" in str(err):
-            return spark.createDataFrame([], full)
-        raise
+    upto, newer = stored_parts(spark, root)
+    parts = [] if upto is None else [spark.read.schema(full).parquet(f"{root}/_snapshots/upto={upto}")]
+    if newer:
+        paths = [batch_path(root, n) for n in newer]
+        parts.append(spark.read.schema(full).option("basePath", root).parquet(*paths))
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], full)
+
+
+def newest_of_each(key: str) -> Callable[[DataFrame], DataFrame]:
+    """Keep each key's rows of its newest batch."""
+
+    def newest(rows: DataFrame) -> DataFrame:
+        last = rows.groupBy(key).agg(F.max("batch_id").alias("batch_id"))
+        return rows.join(last, [key, "batch_id"], "left_semi")
+
+    return newest
+
+
+def compact(
+    spark: SparkSession, root: str, schema: T.StructType, batch_id: int, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> None:
+    """Every 50th batch, write all rows of the earlier batches as one snapshot.
+
+    Called before a batch writes anything.  By then the earlier batches are committed and never
+    replayed, so the snapshot stays true.  Readers ignore it until it is whole, and nothing is
+    removed: a crash at any point loses and repeats no row.  ``keep`` drops rows that readers no
+    longer need.  Batches that a snapshot covers may be deleted by a retention policy.
+    """
+    if batch_id % COMPACT_EVERY or not batch_id or stored_parts(spark, root)[0] == batch_id - 1:
+        return
+    earlier = keep(read_batches(spark, root, schema).where(F.col("batch_id") < batch_id))
+    earlier.select(*schema.names, "batch_id").write.mode("overwrite").parquet(f"{root}/_snapshots/upto={batch_id - 1}")
 
 
 def latest_rows(spark: SparkSession, root: str, schema: T.StructType, key: str) -> DataFrame:
@@ -47,9 +100,7 @@ def latest_rows(spark: SparkSession, root: str, schema: T.StructType, key: str)
     Batches are only ever added, so a job that dies halfway loses nothing, and its replay
     overwrites its own batch alone.
     """
-    rows = read_batches(spark, root, schema)
-    newest = rows.groupBy(key).agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(newest, [key, "batch_id"], "left_semi").drop("batch_id")
+    return newest_of_each(key)(read_batches(spark, root, schema)).drop("batch_id")
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from spotrank.operators import geo
-from spotrank.streaming.batches import read_batches, trigger_options, write_batch
+from spotrank.streaming.batches import compact, read_batches, trigger_options, write_batch
 
 USER_LOCATION = T.StructType([
     T.StructField("user_id", T.StringType()),
@@ -39,7 +40,11 @@ def latest_user_locations(
     newest, a repeated fix changes nothing, and a replayed batch replaces itself.
     """
 
+    def newest(rows: DataFrame) -> DataFrame:
+        return geo.latest_location(rows).withColumn("batch_id", F.lit(0).cast("long"))
+
     def sink(batch: DataFrame, batch_id: int) -> None:
+        compact(batch.sparkSession, state_dir, USER_LOCATION, batch_id, newest)
         incoming = geo.latest_location(geo.resolve_fixes(batch, catalog))
         write_batch(incoming.select(*USER_LOCATION.names), state_dir, batch_id)
 

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from spotrank.operators.posts import parse_rating_posts
-from spotrank.streaming.batches import latest_rows, read_batches, trigger_options, write_batch
+from spotrank.streaming.batches import compact, latest_rows, newest_of_each, read_batches, trigger_options, write_batch
 
 STORED_RATING = T.StructType([
     T.StructField("post_id", T.LongType()),
@@ -30,9 +30,14 @@ HOURLY = T.StructType([
 ])
 
 
-def _updates_sink(state_dir: str):
+def _updates_sink(state_dir: str, schema: T.StructType, key: str):
     """foreachBatch sink that stores each batch's updated rows."""
-    return lambda batch, batch_id: write_batch(batch, state_dir, batch_id)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        compact(batch.sparkSession, state_dir, schema, batch_id, newest_of_each(key))
+        write_batch(batch, state_dir, batch_id)
+
+    return sink
 
 
 def distinct_posts(parsed: DataFrame) -> DataFrame:
@@ -62,6 +67,7 @@ def ingest_rating_posts(
     parsed = distinct_posts(parse_rating_posts(posts))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        compact(batch.sparkSession, store_dir, STORED_RATING, batch_id)
         batch.persist()
         write_batch(batch.where(F.col("reject_reason").isNull()).select(*STORED_RATING.names), store_dir, batch_id)
         write_batch(batch.where(F.col("reject_reason").isNotNull()).select(*QUARANTINED_POST.names), quarantine_dir, batch_id)
@@ -93,7 +99,7 @@ def business_rating_totals(
     )
     return (
         totals.writeStream.outputMode("update")
-        .foreachBatch(_updates_sink(out_dir))
+        .foreachBatch(_updates_sink(out_dir, TOTALS, "business_id"))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**trigger_options(available_now, processing_time))
         .start()
@@ -120,7 +126,7 @@ def hourly_rating_volume(
     ).select(F.col("w.start").alias("window_start"), "n_accepted", "n_rejected")
     return (
         counts.writeStream.outputMode("update")
-        .foreachBatch(_updates_sink(out_dir))
+        .foreachBatch(_updates_sink(out_dir, HOURLY, "window_start"))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**trigger_options(available_now, processing_time))
         .start()

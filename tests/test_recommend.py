@@ -8,6 +8,7 @@ import pytest
 from spotrank.operators import ratings, recommend
 from spotrank.operators.indexing import index_businesses, index_users
 from spotrank.plans import recommendation
+from spotrank.schemas import BUSINESS, REVIEW
 from tests import fixtures
 
 
@@ -177,6 +178,19 @@ def test_busiest_location_list(spark, data_root):
     assert len(top) == min(10, there.business_id.nunique()) and set(top.business_id) <= set(there.business_id)
 
 
+def test_tied_businesses_go_by_id(spark, scratch):
+    places = [(f"b{i:02d}", "Café", "food", None, "Springfield", "IL", None, None, None, None) for i in range(14)]
+    stars = [(f"u{u}", b[0], 4) for u in range(3) for b in places] + [("u0", "b00", 4)]
+    rows = [(f"r{i}", u, b, s, None, None, 0) for i, (u, b, s) in enumerate(stars)]
+    spark.createDataFrame(places, BUSINESS).write.parquet(f"{scratch}/business_catalog.parquet")
+    spark.createDataFrame(rows, REVIEW).write.parquet(f"{scratch}/review_log.parquet")
+    top = recommendation.recommend_top10_busiest_location(spark, scratch).orderBy("rank").collect()
+    scores = {r.score for r in top if r.business_id != "b00"}
+    assert len(scores) == 1 and {r.user_id for r in top} == {"u0"}
+    others = [r.business_id for r in top if r.business_id != "b00"]
+    assert others == [f"b{i:02d}" for i in range(1, len(others) + 1)] and len(top) == 10
+
+
 def _bases(root):
     out = [os.path.join(root, "sf0.01")]
     if os.path.isdir(os.path.join(root, "odd")):

@@ -5,10 +5,12 @@ import os
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spotrank import schemas, tables
 from spotrank.operators import geo
 from spotrank.operators.posts import accepted_ratings, parse_rating_posts
+from spotrank.streaming import batches
 from spotrank.streaming import locations as loc_stream
 from spotrank.streaming import ratings as rating_stream
 from spotrank.streaming.batches import run_to_end, table_stream
@@ -131,3 +133,31 @@ def test_streams_read_a_table_stored_as_a_folder(spark, base, scratch):
                 streams.stream_hourly_rating_volume, streams.stream_latest_user_locations):
         got, want = job(spark, scratch).collect(), job(spark, base).collect()
         assert len(want) > 0 and sorted(map(str, got)) == sorted(map(str, want))
+
+
+def test_readers_open_a_snapshot_and_the_batches_after_it(spark, scratch, monkeypatch):
+    monkeypatch.setattr(batches, "COMPACT_EVERY", 4)
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+    root, kept = f"{scratch}/all", f"{scratch}/newest"
+
+    def step(n, folder, keep=lambda rows: rows):
+        batches.compact(spark, folder, schema, n, keep)
+        batches.write_batch(spark.createDataFrame([(n % 3, n), (n % 3, -n)], schema), folder, n)
+
+    for n in range(11):
+        step(n, root)
+        step(n, kept, batches.newest_of_each("k"))
+        if n in (4, 9):  # the batch is replayed after a crash
+            step(n, root)
+            step(n, kept, batches.newest_of_each("k"))
+    assert batches.stored_parts(spark, root) == (7, [8, 9, 10])
+    everything = sorted((n % 3, v, n) for n in range(11) for v in (n, -n))
+    assert sorted(map(tuple, batches.read_batches(spark, root, schema).collect())) == everything
+    newest = sorted((n % 3, v) for n in (8, 9, 10) for v in (n, -n))
+    for folder in (root, kept):
+        assert sorted(map(tuple, batches.latest_rows(spark, folder, schema, "k").collect())) == newest
+    assert batches.read_batches(spark, kept, schema).count() == 12  # the newest of three keys, and three batches
+
+    os.remove(f"{root}/_snapshots/upto=7/_SUCCESS")  # as if the job had died while it wrote the snapshot
+    assert batches.stored_parts(spark, root) == (3, list(range(4, 11)))
+    assert sorted(map(tuple, batches.read_batches(spark, root, schema).collect())) == everything
