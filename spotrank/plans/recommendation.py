@@ -5,14 +5,16 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spotrank import tables
 from spotrank.operators import catalog as cat
-from spotrank.operators import geo, mllib_fit, opinions, ratings, recommend
+from spotrank.operators import geo, mllib_fit, opinions, ratings, recommend, replay
 from spotrank.operators.als import AlsParams
 from spotrank.operators.indexing import index_businesses, index_users, index_users_and_businesses
+from spotrank.operators.posts import posts_as_training_input
 from spotrank.operators.recommend import LocationModels
-from spotrank.plans.posts import accepted_posts
+from spotrank.plans.posts import accepted_posts, stored_posts
 from spotrank.plans.storage import store
 from spotrank.session import checkpoint_root, cut_lineage
 
@@ -81,6 +83,27 @@ def recommend_top_k(spark: SparkSession, base_dir: str) -> DataFrame:
     return recommend.recommend_requests(tables.rec_requests(spark, base_dir), models)
 
 
+def recommend_with_ratings_so_far(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Answer each request from models that know the ratings posted before its day.
+
+    ``n_rows`` is the number of training rows that the location had by then.  New posts go to the
+    lasting store first, and all stored posts count.
+    """
+    requests = tables.rec_requests(spark, base_dir).where("count > 0")
+    posted = stored_posts(spark, base_dir)
+    days = posted.select(F.concat(F.lit("post:"), F.col("post_id").cast("string")).alias("review_id"), replay.utc_day("received_at").alias("day"))
+    located = ratings.training_rows(posts_as_training_input(posted), tables.catalog(spark, base_dir))
+    located = cut_lineage(located.join(days, "review_id"), "posted_ratings")
+    answered, wanted = replay.versions(requests, located)
+    training = cut_lineage(replay.training_of_versions(training_rows(spark, base_dir), located, wanted), "versions")
+    asked = replay.requests_of_versions(requests, answered)
+    sizes = training.groupBy(*LOCATION).agg(F.count(F.lit(1)).alias("n_rows"))
+    lists = recommend.recommend_requests(asked, fitted_models(spark, training))
+    return lists.join(asked.join(sizes, LOCATION).select("request_id", "n_rows"), "request_id").select(
+        "request_id", "rank", "business_id", "score", "n_rows"
+    )
+
+
 def recommend_unrated_top_k(spark: SparkSession, base_dir: str) -> DataFrame:
     """As ``recommend_top_k`` but businesses the user rated there are not candidates."""
     training = training_rows(spark, base_dir)

@@ -60,3 +60,16 @@ def store(
     """Write ``df`` for ``job`` and return the stored copy with the same columns."""
     path = write_table(df, spark, job, partition_by=partition_by, by_location=by_location)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def store_by_location(df: DataFrame, spark: SparkSession, job: str) -> DataFrame:
+    """Write ``df`` partitioned by location; the stored copy keeps the partition column for ``rows_of``."""
+    path = write_table(df, spark, job, by_location=True)
+    return spark.read.schema(df.schema.add(LOCATION_PARTITION, "string")).parquet(path)
+
+
+def rows_of(stored: DataFrame, locations: DataFrame) -> DataFrame:
+    """The rows of some (city, state) locations; only those locations' files are read."""
+    parts = locations.select(location_partition()).distinct().collect()  # at most one short string a location
+    there = stored.where(F.col(LOCATION_PARTITION).isin([part[0] for part in parts])).drop(LOCATION_PARTITION)
+    return there.join(locations.select("city", "state").distinct(), ["city", "state"], "left_semi")

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from spotrank import schemas, tables
-from spotrank.operators import geo, pages
+from spotrank.operators import geo, pages, ratings
 from spotrank.plans.search import SearchIndex
+from spotrank.plans.storage import store_by_location
 from spotrank.session import cut_lineage, run_folder
 from spotrank.streaming import locations as loc_stream
 from spotrank.streaming import ratings as rating_stream
@@ -82,11 +82,10 @@ def refresh_recommendations_stream(spark: SparkSession, base_dir: str) -> DataFr
     user_locations = cut_lineage(
         geo.latest_location(geo.resolve_fixes(tables.location_fixes(spark, base_dir), catalog)), "user_locations"
     )
+    training = store_by_location(ratings.training_rows(tables.reviews(spark, base_dir), catalog), spark, "training_by_location")
     query = refresh_stream.refresh_recommendations(
-        _posts(spark, base_dir), tables.reviews(spark, base_dir), catalog, user_locations,
+        _posts(spark, base_dir), training, catalog, user_locations,
         f"{root}/ratings", f"{root}/recommendations", f"{root}/checkpoint",
     )
     run_to_end(query)
     return refresh_stream.current_recommendations(spark, f"{root}/recommendations")
-
-

@@ -42,3 +42,10 @@ def cut_lineage(df: DataFrame, name: str = "step") -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     # The schema is known, so reading it back needs no footer-reading job.
     return spark.read.schema(df.schema).parquet(path)
+
+
+def folder_entries(spark: SparkSession, folder: str) -> list[str]:
+    """Names in a folder of any store that Spark reads; none if it is missing."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in store.listStatus(path)] if store.exists(path) else []

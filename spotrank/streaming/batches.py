@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from spotrank.session import folder_entries
+
 
 def table_stream(spark: SparkSession, folder: str, file_glob: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
     """Stream the Parquet tables named by ``file_glob`` in ``folder``, oldest file first, under a fixed schema.
@@ -35,13 +37,6 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
-def _entries(spark: SparkSession, folder: str) -> list[str]:
-    """Names in a folder of any store that Spark reads; none if it is missing."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return [entry.getPath().getName() for entry in store.listStatus(path)] if store.exists(path) else []
-
-
 def _numbers(names: list[str], prefix: str) -> list[int]:
     return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
 
@@ -49,9 +44,9 @@ def _numbers(names: list[str], prefix: str) -> list[int]:
 def stored_parts(spark: SparkSession, root: str) -> tuple[int | None, list[int]]:
     """The last batch that the newest whole snapshot covers, and the batches after it."""
     snapshots = f"{root}/_snapshots"
-    whole = [n for n in _numbers(_entries(spark, snapshots), "upto=") if "_SUCCESS" in _entries(spark, f"{snapshots}/upto={n}")]
+    whole = [n for n in _numbers(folder_entries(spark, snapshots), "upto=") if "_SUCCESS" in folder_entries(spark, f"{snapshots}/upto={n}")]
     upto = whole[-1] if whole else None
-    return upto, [n for n in _numbers(_entries(spark, root), "batch_id=") if upto is None or n > upto]
+    return upto, [n for n in _numbers(folder_entries(spark, root), "batch_id=") if upto is None or n > upto]
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:

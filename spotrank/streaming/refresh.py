@@ -9,7 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spotrank.operators import ratings, recommend
 from spotrank.operators.posts import accepted_ratings, parse_rating_posts, posts_as_training_input
-from spotrank.streaming.batches import latest_rows, read_batches, trigger_options, write_batch
+from spotrank.plans.storage import rows_of
+from spotrank.session import cut_lineage
+from spotrank.streaming.batches import compact, latest_rows, newest_of_each, read_batches, trigger_options, write_batch
 from spotrank.streaming.ratings import STORED_RATING
 
 REFRESHED = T.StructType([
@@ -25,7 +27,7 @@ LOCATION = ["city", "state"]
 
 def refresh_recommendations(
     posts: DataFrame,
-    reviews: DataFrame,
+    training: DataFrame,
     catalog: DataFrame,
     user_locations: DataFrame,
     ratings_dir: str,
@@ -42,14 +44,19 @@ def refresh_recommendations(
        before anything is trained on them.
     2. Affected locations are the last known locations of this batch's posters
        and the locations of the businesses they rated.
-    3. Those locations' models are refitted on reviews plus all stored posts,
+    3. Those locations' models are refitted on their training rows plus all stored posts,
        and every poster so far whose last location is affected gets a new list.
+
+    ``training`` holds the reviews' training rows as ``store_by_location`` stores them, so a batch
+    reads only the affected locations' files.
     Each refreshed user's list replaces the older one as the newest batch
     for that user.  A replayed batch overwrites its own ratings and lists.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        compact(spark, ratings_dir, STORED_RATING, batch_id)
+        compact(spark, recs_dir, REFRESHED, batch_id, newest_of_each("user_id"))
         earlier = read_batches(spark, ratings_dir, STORED_RATING).where(F.col("batch_id") < batch_id).drop("batch_id")
         new = accepted_ratings(parse_rating_posts(batch)).join(earlier.select("post_id"), "post_id", "left_anti")
         write_batch(new.select(*STORED_RATING.names), ratings_dir, batch_id)
@@ -58,9 +65,11 @@ def refresh_recommendations(
         poster_locations = fresh.select("user_id").distinct().join(user_locations.select("user_id", *LOCATION), "user_id")
         rated_locations = fresh.select("business_id").distinct().join(ratings.catalog_locations(catalog), "business_id")
         affected = poster_locations.select(*LOCATION).unionByName(rated_locations.select(*LOCATION)).distinct()
-        all_reviews = reviews.select("review_id", "user_id", "business_id", "stars").unionByName(posts_as_training_input(stored))
-        training = ratings.training_rows(all_reviews, catalog).join(affected, LOCATION, "left_semi")
-        models = recommend.train_location_models(training)
+        affected = cut_lineage(affected, "affected_locations")
+        places = catalog.join(affected, LOCATION, "left_semi")
+        posted = ratings.training_rows(posts_as_training_input(stored), places)
+        training_rows = rows_of(training, affected).unionByName(posted)
+        models = recommend.train_location_models(training_rows)
         users = (
             stored.select("user_id").distinct()
             .join(user_locations.select("user_id", *LOCATION), "user_id")

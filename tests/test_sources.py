@@ -6,8 +6,9 @@ import io
 import os
 import zipfile
 
-from spotrank.schemas import BUSINESS, REVIEW
+from spotrank.schemas import BUSINESS, RATING_POST, REVIEW
 from spotrank.sources import csv as csv_source
+from spotrank.sources.appends import append_once
 from spotrank.sources.pages import read_pages_json
 from spotrank.sources.zipped import read_zipped_csv
 
@@ -87,9 +88,24 @@ def test_inferred_types_lose_leading_zeros(spark, scratch):
     assert csv_source.read_csv(spark, path, None, infer=True).first().zip_code == 1234
 
 
-def test_append_sink_adds_rows(spark, scratch):
-    rows = spark.createDataFrame([("u1", "b1", 5)], "user_id string, business_id string, stars int")
-    path = os.path.join(scratch, "ratings")
-    csv_source.append_ratings_sink(rows, path)
-    csv_source.append_ratings_sink(rows, path)
-    assert spark.read.parquet(path).count() == 2
+def test_appended_sets_last_and_count_once(spark, scratch):
+    def rows(*ids):
+        return spark.createDataFrame([(i, f"u{i}") for i in ids], "post_id long, user_id string")
+
+    for ids, total in (((1, 2), [1, 2]), ((2, 3), [1, 2, 3]), ((1, 2), [1, 2, 3]), ((), [1, 2, 3]), ((2, 3), [1, 2, 3])):
+        stored = append_once(rows(*ids) if ids else rows(0).limit(0), f"{scratch}/store", "post_id")
+        assert sorted(r.post_id for r in stored.collect()) == total
+
+
+def test_posts_of_earlier_runs_stay_appended(spark, scratch):
+    from spotrank.plans import posts
+
+    def run(*ids):
+        body = '{"user_id": "u", "business_id": "b", "stars": 4}'  # made up
+        table = spark.createDataFrame([(i, None, "u", body) for i in ids], RATING_POST)
+        table.write.mode("overwrite").parquet(f"{scratch}/rating_posts.parquet")
+        return sorted(r.source_id for r in posts.append_ratings(spark, scratch).collect())
+
+    spark.createDataFrame([("r1", "u", "b", 5, None, None, 0)], REVIEW).write.parquet(f"{scratch}/review_log.parquet")
+    assert run(1, 2) == run(1, 2) == ["1", "2", "r1"]
+    assert run(2, 3) == run(2, 3) == ["1", "2", "3", "r1"]

@@ -93,17 +93,19 @@ def test_user_locations_restart(spark, base, scratch):
 def test_refresh_restart_matches_batch(spark, base, scratch):
     from spotrank.operators import ratings
     from spotrank.operators.posts import posts_as_training_input
+    from spotrank.plans.storage import store_by_location
     from spotrank.session import cut_lineage
     from spotrank.streaming import refresh as refresh_stream
 
     paths, live = _staged(base, scratch, "rating_posts", 3)
     catalog, reviews = tables.catalog(spark, base), tables.reviews(spark, base)
     located = cut_lineage(geo.latest_location(geo.resolve_fixes(tables.location_fixes(spark, base), catalog)))
+    training = store_by_location(ratings.training_rows(reviews, catalog), spark, "training")
     for chunk in (paths[:2], paths[2:]):
         _arrive(chunk, live)
         stream = table_stream(spark, live, "rating_posts-*.parquet", schemas.RATING_POST)
         run_to_end(refresh_stream.refresh_recommendations(
-            stream, reviews, catalog, located, f"{scratch}/ratings", f"{scratch}/recs", f"{scratch}/ck"
+            stream, training, catalog, located, f"{scratch}/ratings", f"{scratch}/recs", f"{scratch}/ck"
         ))
     got = refresh_stream.current_recommendations(spark, f"{scratch}/recs").toPandas()
 
@@ -161,3 +163,16 @@ def test_readers_open_a_snapshot_and_the_batches_after_it(spark, scratch, monkey
     os.remove(f"{root}/_snapshots/upto=7/_SUCCESS")  # as if the job had died while it wrote the snapshot
     assert batches.stored_parts(spark, root) == (3, list(range(4, 11)))
     assert sorted(map(tuple, batches.read_batches(spark, root, schema).collect())) == everything
+
+
+def test_only_the_wanted_locations_are_read(spark):
+    from spotrank.plans.storage import LOCATION_PARTITION, rows_of, store_by_location
+
+    rows = [(f"City {i % 9}", "IL" if i % 2 else "il", i) for i in range(180)]
+    stored = store_by_location(spark.createDataFrame(rows, "city string, state string, n int"), spark, "by_location")
+    wanted = spark.createDataFrame([("City 3", "IL"), ("City 4", "il"), ("Nowhere", "ZZ")], "city string, state string")
+    found = rows_of(stored, wanted)
+    assert sorted(map(tuple, found.collect())) == sorted(r for r in rows if r[:2] in {("City 3", "IL"), ("City 4", "il")})
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert f"PartitionFilters: [{LOCATION_PARTITION}" in plan
+    assert rows_of(stored, wanted.limit(0)).count() == 0
