@@ -3,6 +3,7 @@
 import math
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from spotrank.operators import geo
@@ -68,6 +69,24 @@ def test_nearest_place_equals_brute_force(spark):
     assert got[2000][0] == "b9998"
 
 
+def test_a_dense_square_kilometre_gives_few_pairs(spark):
+    rng = np.random.default_rng(5)
+    places = np.column_stack([45 + rng.uniform(0, 0.009, 100_000), 7 + rng.uniform(0, 0.0127, 100_000)])
+    fixes = np.concatenate([places[:50] + 1e-5, [[45.004, 7.006]] * 5, 45 * np.array([[1.0, 0.0]]) + rng.uniform(-0.3, 0.3, (40, 2)) + [0, 7]])
+    p_df = spark.createDataFrame([(f"b{i:06d}", "A", "S", *map(float, p)) for i, p in enumerate(places)], "business_id string, city string, state string, p_lat double, p_lon double")
+    f_df = spark.createDataFrame([(i, *map(float, f)) for i, f in enumerate(fixes)], "fix_id long, latitude double, longitude double")
+    got = {r.fix_id: (r.distance_m, r.business_id) for r in geo.nearest_place(f_df, p_df).collect()}
+    lat, lon = np.radians(places).T
+    for i, (a, b) in enumerate(np.radians(fixes)):
+        h = np.sin((lat - a) / 2) ** 2 + np.cos(a) * np.cos(lat) * np.sin((lon - b) / 2) ** 2
+        metres = np.round(2 * 6_371_000 * np.arcsin(np.sqrt(h)))
+        assert got[i] == (metres.min(), f"b{np.argmin(metres):06d}")
+    spots = geo._spots(p_df, geo.MAX_DISTANCE_M)
+    cubes = geo._candidate_cubes(f_df.select("latitude", "longitude").distinct(), spots, geo.MAX_DISTANCE_M)
+    pairs = cubes.join(spots, ["_cx", "_cy", "_cz"]).groupBy("latitude", "longitude").count()
+    assert pairs.agg(F.max("count")).first()[0] < 1_000
+
+
 def test_latest_location_ignores_arrival_order(spark):
     rows = [("u", 1, "2026-01-02 00:00:00", "A", "S"), ("u", 2, "2026-01-01 00:00:00", "B", "S"), ("u", 3, "2026-01-02 00:00:00", "C", "S")]
     resolved = spark.createDataFrame(rows, "user_id string, fix_id long, ts string, city string, state string").withColumn("ts", F.to_timestamp("ts"))
