@@ -23,7 +23,7 @@ _PARTITION_SHIFT = 33  # monotonically_increasing_id keeps the partition index a
 def dense_index(
     df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], index_col: str
 ) -> DataFrame:
-    """Add ``index_col``: the 0-based position of each row within its group by ``order``.
+    """Add ``index_col``: the 0-based position (a long) of each row within its group by ``order``.
 
     ``order`` must be a total order inside each group (end it with a unique key).
     """
@@ -46,7 +46,7 @@ def dense_index(
     return (
         ordered.withColumn("_pid", pid)
         .join(spans.select("_pid", *group_cols, "_first", "_offset"), ["_pid", *group_cols])
-        .withColumn(index_col, (F.col("_rid") - F.col("_first") + F.col("_offset")).cast("int"))
+        .withColumn(index_col, (F.col("_rid") - F.col("_first") + F.col("_offset")))
         .drop("_rid", "_pid", "_first", "_offset")
     )
 
@@ -58,7 +58,7 @@ def index_users(training: DataFrame) -> DataFrame:
     )
     return dense_index(
         counts, ["city", "state"], [F.col("n_ratings").desc(), F.col("user_id").asc()], "user_index"
-    ).select("city", "state", "user_id", "user_index", "n_ratings")
+    ).select("city", "state", "user_id", F.col("user_index").cast("int"), "n_ratings")
 
 
 def index_businesses(training: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def index_businesses(training: DataFrame) -> DataFrame:
         ["city", "state"],
         [F.col("n_ratings").desc(), F.col("business_id").asc()],
         "business_index",
-    ).select("city", "state", "business_id", "business_index", "n_ratings")
+    ).select("city", "state", "business_id", F.col("business_index").cast("int"), "n_ratings")
 
 
 def rating_matrix(training: DataFrame, users: DataFrame, businesses: DataFrame) -> DataFrame:
@@ -123,9 +123,9 @@ def index_users_and_businesses(training: DataFrame) -> tuple[DataFrame, DataFram
         "index",
     )
     users = both.where(F.col("kind") == "user").select(
-        "city", "state", F.col("id").alias("user_id"), F.col("index").alias("user_index"), "n_ratings"
+        "city", "state", F.col("id").alias("user_id"), F.col("index").cast("int").alias("user_index"), "n_ratings"
     )
     businesses = both.where(F.col("kind") == "business").select(
-        "city", "state", F.col("id").alias("business_id"), F.col("index").alias("business_index"), "n_ratings"
+        "city", "state", F.col("id").alias("business_id"), F.col("index").cast("int").alias("business_index"), "n_ratings"
     )
     return users, businesses

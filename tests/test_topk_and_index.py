@@ -60,6 +60,7 @@ def test_dense_index_with_one_hot_group(spark):
     rows += [(f"g{j}", f"id{i:05d}", rng.randrange(5)) for j in range(20) for i in range(rng.randrange(1, 30))]
     df = spark.createDataFrame(rows, "g string, id string, n int").repartition(7)
     got = dense_index(df, ["g"], [F.col("n").desc(), F.col("id").asc()], "idx")
+    assert got.schema["idx"].dataType.simpleString() == "bigint"  # a table may have over 2^31 rows
     w = Window.partitionBy("g").orderBy(F.col("n").desc(), F.col("id").asc())
     want = df.withColumn("idx", (F.row_number().over(w) - 1).cast("int"))
     assert sorted(got.select("g", "id", "n", "idx").collect()) == sorted(want.collect())
