@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotrank.functions import jsonv
+from spotrank.operators.asof import last_known
 
 
 def _page_variant() -> F.Column:
@@ -76,20 +77,14 @@ def page_age(forms: DataFrame, pages: DataFrame) -> DataFrame:
     """(request_id, search_key, page_id, age_seconds): the stored page that answered each form.
 
     That is the latest usable page of the form's key stored by the form's ``ts``; both values
-    are null without one.  Each page is given the time until the next one of its key replaces
-    it, so a form meets exactly one page, however often its key was stored or asked for.
+    are null without one.
     """
-    usable = with_usability(pages).where(F.col("usable"))
-    latest = usable.groupBy("search_key", "stored_at").agg(F.max("page_id").alias("page_id"))
-    following = F.lead("stored_at").over(Window.partitionBy("search_key").orderBy("stored_at"))
-    valid = latest.withColumn("replaced_at", following).withColumnRenamed("search_key", "_key")
-    answered = (
-        (F.col("search_key") == F.col("_key"))
-        & (F.col("ts") >= F.col("stored_at"))
-        & (F.col("replaced_at").isNull() | (F.col("ts") < F.col("replaced_at")))
+    usable = with_usability(pages).where(F.col("usable")).select("search_key", "stored_at", "page_id")
+    answered = last_known(
+        forms.select("request_id", "search_key", "ts"), usable, ["search_key"], "ts", "stored_at", "page_id", F.struct("page_id", "stored_at"), "page"
     )
-    age = (F.unix_micros("ts") - F.unix_micros("stored_at")) / 1e6
-    return forms.join(valid, answered, "left").select("request_id", "search_key", "page_id", age.alias("age_seconds"))
+    age = (F.unix_micros("ts") - F.unix_micros("page.stored_at")) / 1e6
+    return answered.select("request_id", "search_key", "page.page_id", age.alias("age_seconds"))
 
 
 def page_records(ranked: DataFrame, catalog_with_stats: DataFrame) -> DataFrame:

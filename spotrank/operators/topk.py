@@ -14,7 +14,8 @@ lists stay close to D long whatever the location's size.
 Of items with equal vectors, which tie for every query, only the D first by key are kept.
 
 A query's required depth D is its k plus the number of items excluded for it,
-rounded up to a power of two so that few thresholds are needed.  Queries whose
+rounded up to a power of two so that few thresholds are needed.  A query with very many
+excluded items is searched apart, so that it deepens no other query's search.  Queries whose
 vector is zero score every item 0; their candidates are the D smallest item ids.
 
 ``top_k_brute_force`` scores every pair; tests compare against it.
@@ -24,6 +25,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +33,7 @@ from pyspark.sql import functions as F
 from spotrank.session import cut_lineage
 
 _MARGIN = 1e-6  # relative slack on thresholds, far above float rounding
+_SHALLOW = 256  # deeper queries are searched apart, among the items of their own groups
 
 
 def _score(q0: Column, q1: Column, v0: Column, v1: Column, score_type: str) -> Column:
@@ -115,19 +118,34 @@ def top_k_by_dot(
             F.least(F.greatest(F.floor(theta / F.lit(width)).cast("int"), F.lit(0)), F.lit(sectors - 1))
         ),
     )
-    # The queries feed two small driver-side maxima and the scoring join; one
+    # The queries feed a few driver-side maxima and the scoring joins; one
     # written copy saves recomputing their upstream joins for each.
     q = cut_lineage(q, "topk_queries")
-    needed = q.select(*group, "_sector", "_depth").distinct()
-    limits = q.agg(F.max("_depth").alias("d"), F.max(k_col).alias("k")).first()
-    d_max = int(limits["d"] or 0)
-    k_max = int(limits["k"] or 0)
-    if d_max == 0:
+    deep = F.col("_depth") > _SHALLOW
+    parts = q.groupBy(deep.alias("deep")).agg(F.max("_depth").alias("d"), F.max(k_col).alias("k")).collect()
+    if not parts:
         return top_k_brute_force(queries.limit(0), items, group, query_key, item_key, k_col, score_type=score_type)
-
+    items = items.select(*group, item_key, "v0", "v1")
+    found = []
+    for part in parts:
+        some = q.where(deep if part.deep else ~deep)
+        among = items.join(some.select(*group).distinct(), group, "left_semi") if part.deep else items
+        pairs = some.join(_candidates(some, among, group, item_key, int(part.d), sectors), [*group, "_sector", "_depth"])
+        if exclude is not None:
+            pairs = pairs.join(excl, [*group, query_key, item_key], "left_anti")
+        scored = pairs.withColumn("score", _score(F.col("q0"), F.col("q1"), F.col("v0"), F.col("v1"), score_type))
+        ranked = _rank_top(scored, [*group, query_key], item_key, k_col, int(part.k))
+        found.append(ranked.select(*group, query_key, "rank", item_key, "score"))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _candidates(q: DataFrame, items: DataFrame, group: list[str], item_key: str, d_max: int, sectors: int) -> DataFrame:
+    """The items that may be among the best of a query, by group, sector and depth of the queries."""
+    width = math.pi / 2 / sectors
+    needed = q.select(*group, "_sector", "_depth").distinct()
     # Items with equal vectors tie for every query, so only the D first by key can be among the best D.
     alike = Window.partitionBy(*group, "v0", "v1").orderBy(item_key)
-    distinct = items.select(*group, item_key, "v0", "v1").withColumn("_copy", F.row_number().over(alike)).where(
+    distinct = items.withColumn("_copy", F.row_number().over(alike)).where(
         F.col("_copy") <= F.lit(d_max)
     )
 
@@ -164,12 +182,6 @@ def top_k_by_dot(
             & (F.col("_ub") >= F.col("_L") - (F.abs(F.col("_L")) * F.lit(_MARGIN) + F.lit(1e-12)))
         )
     )
-    candidates = per_sector.join(thresholds, [*group, "_sector"]).where(keep & (F.col("_copy") <= F.col("_depth"))).select(
+    return per_sector.join(thresholds, [*group, "_sector"]).where(keep & (F.col("_copy") <= F.col("_depth"))).select(
         *group, "_sector", "_depth", item_key, "v0", "v1"
     )
-    pairs = q.join(candidates, [*group, "_sector", "_depth"])
-    if exclude is not None:
-        pairs = pairs.join(excl, [*group, query_key, item_key], "left_anti")
-    scored = pairs.withColumn("score", _score(F.col("q0"), F.col("q1"), F.col("v0"), F.col("v1"), score_type))
-    ranked = _rank_top(scored, [*group, query_key], item_key, k_col, max(k_max, 1))
-    return ranked.select(*group, query_key, "rank", item_key, "score")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from spotrank.operators import topk
 from spotrank.operators.indexing import dense_index
 from spotrank.operators.topk import top_k_brute_force, top_k_by_dot
 
@@ -54,6 +55,18 @@ def test_many_tied_items_give_the_smallest_keys(spark):
     assert sorted(fast.collect()) == sorted(top_k_brute_force(queries, items, ["g"], "q", "item", "k").collect())
 
 
+def test_a_query_with_many_excluded_items_is_searched_apart(spark, monkeypatch):
+    monkeypatch.setattr(topk, "_SHALLOW", 32)
+    rng = random.Random(9)
+    items = [(g, f"i{i:04d}", a, b) for g in ("g", "h") for i, (a, b) in enumerate(_vectors(rng, 500))]
+    queries = [(g, f"{g}{q}", a, b, 10) for g in ("g", "h") for q, (a, b) in enumerate(_vectors(rng, 20))]
+    items = spark.createDataFrame(items, "g string, item string, v0 double, v1 double")
+    queries = spark.createDataFrame(queries, "g string, q string, q0 double, q1 double, k int")
+    excluded = spark.createDataFrame([("g", "g3", f"i{i:04d}") for i in range(450)] + [("h", "h1", "i0001")], "g string, q string, item string")
+    fast = top_k_by_dot(queries, items, ["g"], "q", "item", "k", exclude=excluded)
+    assert sorted(fast.collect()) == sorted(top_k_brute_force(queries, items, ["g"], "q", "item", "k", exclude=excluded).collect())
+
+
 def test_dense_index_with_one_hot_group(spark):
     rng = random.Random(3)
     rows = [("hot", f"id{i:05d}", rng.randrange(5)) for i in range(3000)]
