@@ -33,11 +33,14 @@ from pyspark.sql import functions as F
 from spotrank.session import cut_lineage
 
 _MARGIN = 1e-6  # relative slack on thresholds, far above float rounding
+_DIGITS = 6  # of "rounded" scores, which tie if they agree so far
 _SHALLOW = 256  # deeper queries are searched apart, among the items of their own groups
 
 
 def _score(q0: Column, q1: Column, v0: Column, v1: Column, score_type: str) -> Column:
     dot = q0 * v0 + q1 * v1
+    if score_type == "rounded":
+        return F.round(dot, _DIGITS)
     return dot.cast("float") if score_type == "float" else dot
 
 
@@ -98,6 +101,7 @@ def top_k_by_dot(
     v0, v1]; all vectors non-negative.  ``exclude`` lists (group_cols, query_key,
     item_key) pairs that are not candidates.  Returns group_cols + [query_key,
     rank, item_key, score]; a query gets min(k, candidates) rows, none if k <= 0.
+    Scores are "double", "float" or "rounded" to six decimals before they are ranked.
     """
     group = list(group_cols)
     q = queries.where(F.col(k_col) > 0)
@@ -126,11 +130,15 @@ def top_k_by_dot(
     if not parts:
         return top_k_brute_force(queries.limit(0), items, group, query_key, item_key, k_col, score_type=score_type)
     items = items.select(*group, item_key, "v0", "v1")
+    slack = 1e-12
+    if score_type == "rounded":  # bounds are for queries of length 1, so short queries need a wider one
+        shortest = q.where("_sector >= 0").agg(F.min(F.hypot("q0", "q1"))).first()[0]
+        slack += 10.0**-_DIGITS / (shortest or 1.0)
     found = []
     for part in parts:
         some = q.where(deep if part.deep else ~deep)
         among = items.join(some.select(*group).distinct(), group, "left_semi") if part.deep else items
-        pairs = some.join(_candidates(some, among, group, item_key, int(part.d), sectors), [*group, "_sector", "_depth"])
+        pairs = some.join(_candidates(some, among, group, item_key, int(part.d), sectors, slack), [*group, "_sector", "_depth"])
         if exclude is not None:
             pairs = pairs.join(excl, [*group, query_key, item_key], "left_anti")
         scored = pairs.withColumn("score", _score(F.col("q0"), F.col("q1"), F.col("v0"), F.col("v1"), score_type))
@@ -139,7 +147,7 @@ def top_k_by_dot(
     return reduce(DataFrame.unionByName, found)
 
 
-def _candidates(q: DataFrame, items: DataFrame, group: list[str], item_key: str, d_max: int, sectors: int) -> DataFrame:
+def _candidates(q: DataFrame, items: DataFrame, group: list[str], item_key: str, d_max: int, sectors: int, slack: float) -> DataFrame:
     """The items that may be among the best of a query, by group, sector and depth of the queries."""
     width = math.pi / 2 / sectors
     needed = q.select(*group, "_sector", "_depth").distinct()
@@ -179,7 +187,7 @@ def _candidates(q: DataFrame, items: DataFrame, group: list[str], item_key: str,
         | ((F.col("_sector") < 0) & (F.col(item_key) <= F.col("_last_id")))
         | (
             (F.col("_sector") >= 0)
-            & (F.col("_ub") >= F.col("_L") - (F.abs(F.col("_L")) * F.lit(_MARGIN) + F.lit(1e-12)))
+            & (F.col("_ub") >= F.col("_L") - (F.abs(F.col("_L")) * F.lit(_MARGIN) + F.lit(slack)))
         )
     )
     return per_sector.join(thresholds, [*group, "_sector"]).where(keep & (F.col("_copy") <= F.col("_depth"))).select(

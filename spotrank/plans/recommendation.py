@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spotrank import tables
 from spotrank.operators import catalog as cat
-from spotrank.operators import geo, mllib_fit, opinions, ratings, recommend, replay
+from spotrank.operators import fold_in, geo, mllib_fit, opinions, ratings, recommend, replay
 from spotrank.operators.als import AlsParams
 from spotrank.operators.indexing import index_businesses, index_users, index_users_and_businesses
 from spotrank.operators.posts import posts_as_training_input
@@ -166,6 +166,19 @@ def score_top_k_fixed_factors(spark: SparkSession, base_dir: str) -> DataFrame:
     return recommend.recommend_all_users(models, TOP_N, score_type="double")
 
 
+def fold_in_posted_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top ten for everyone who posted a rating, from the saved stand-in factors, without a new fit."""
+    training = cut_lineage(training_rows(spark, base_dir), "training_rows")
+    saved = recommend.stand_in_models(training).business_factors
+    posted = ratings.training_rows(posts_as_training_input(accepted_posts(spark, base_dir)), tables.catalog(spark, base_dir))
+    posted = cut_lineage(posted.join(saved.select(*LOCATION, "business_id"), [*LOCATION, "business_id"], "left_semi"), "posted_ratings")
+    posters = posted.select(*LOCATION, "user_id").distinct()
+    known = training.join(posters, [*LOCATION, "user_id"], "left_semi").unionByName(posted)
+    users = cut_lineage(fold_in.user_factors(known, saved), "folded_in")
+    lists = recommend.recommend_all_users(LocationModels(users.drop("n_ratings"), saved), TOP_N, score_type="rounded")
+    return lists.join(users.select(*LOCATION, "user_id", "n_ratings"), [*LOCATION, "user_id"])
+
+
 def recommend_unrated_fixed_factors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each request's best unrated businesses from the stand-in factors (exact scores)."""
     training = training_rows(spark, base_dir)

@@ -6,6 +6,9 @@ import io
 import os
 import zipfile
 
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
 from spotrank.schemas import BUSINESS, RATING_POST, REVIEW
 from spotrank.sources import csv as csv_source
 from spotrank.sources.appends import append_once
@@ -81,6 +84,16 @@ def test_missing_page_folder_reads_as_empty(spark, scratch):
     assert read_pages_json(spark, os.path.join(scratch, "absent")).count() == 0
 
 
+def test_one_archive_is_read_by_many_tasks(spark, scratch):
+    os.makedirs(f"{scratch}/zips")
+    with zipfile.ZipFile(f"{scratch}/zips/a.zip", "w", zipfile.ZIP_DEFLATED) as z:
+        for i in range(40):
+            z.writestr("same name.csv" if i < 2 else f"{i}.csv", f"user_id,business_id\nu{i},b\n")
+    got = read_zipped_csv(spark, f"{scratch}/zips", T.StructType.fromDDL("user_id string, business_id string"))
+    read = got.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(r.user_id for r in read) == sorted(f"u{i}" for i in range(40)) and len({r.task for r in read}) > 15
+
+
 def test_inferred_types_lose_leading_zeros(spark, scratch):
     path = os.path.join(scratch, "z.csv")
     with open(path, "wb") as f:

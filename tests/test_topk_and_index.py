@@ -24,7 +24,7 @@ def _vectors(rng, n, zero_share=0.05, dup_share=0.2):
     return out
 
 
-@pytest.mark.parametrize("score_type", ["double", "float"])
+@pytest.mark.parametrize("score_type", ["double", "float", "rounded"])
 def test_pruned_top_k_equals_brute_force(spark, score_type):
     rng = random.Random(7)
     items, queries, excluded = [], [], []
