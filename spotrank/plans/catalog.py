@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spotrank import tables
 from spotrank.operators import catalog as cat
-from spotrank.operators import ratings
+from spotrank.operators import ratings, repair
 from spotrank.plans.storage import store
 
 
@@ -44,3 +44,8 @@ def locations_split_by_spelling(spark: SparkSession, base_dir: str) -> DataFrame
     """Every spelling of the places that the catalog spells in several ways, each with its own weaker model."""
     catalog = tables.catalog(spark, base_dir)
     return cat.split_spellings(catalog, ratings.training_rows(tables.reviews(spark, base_dir), catalog))
+
+
+def repair_catalog_locations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every business's city and state, respelled or taken from the nearest business; stored as a table."""
+    return store(repair.repair_locations(tables.catalog(spark, base_dir)), spark, "repaired_locations")
