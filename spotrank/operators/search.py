@@ -149,13 +149,13 @@ def order_for(key: str) -> list[Column]:
     raise ValueError(f"unknown sort key {key!r}")
 
 
-def rank_matches(matches: DataFrame, stats: DataFrame, key: str, part: list[str] | None = None) -> DataFrame:
-    """Best ``PAGE_SIZE`` matches per query in the order of ``key``, with a 1-based ``rank``.
+def rank_matches(matches: DataFrame, stats: DataFrame, key: str | list[Column], part: list[str] | None = None) -> DataFrame:
+    """Best ``PAGE_SIZE`` matches per query in the order of a sort key or of columns, with a 1-based ``rank``.
 
     matches: part + [business_id, relevance]; stats: (business_id, review_count, rating).
     """
     part = part or QUERY
-    w = Window.partitionBy(*part).orderBy(*order_for(key))
+    w = Window.partitionBy(*part).orderBy(*(order_for(key) if isinstance(key, str) else key))
     return (
         matches.join(stats, "business_id", "left")
         .withColumn("review_count", F.coalesce("review_count", F.lit(0)).cast("long"))
@@ -173,13 +173,36 @@ def ranked_pages_for_keys(
     key is ranked once, in its own order only.
     """
     distinct_keys = keys.select("search_key", *QUERY, "sort_key").distinct()
-    matches = match_queries(distinct_keys, token_index, location_keys)
-    keyed = distinct_keys.join(matches, QUERY)
-    pieces = []
-    for key in SORT_OPTIONS.values():
-        part = keyed.where(F.col("sort_key") == key).select("search_key", "business_id", "relevance")
-        pieces.append(rank_matches(part, stats, key, ["search_key"]))
-    out = pieces[0]
-    for more in pieces[1:]:
-        out = out.unionByName(more)
-    return out.select("search_key", "rank", "business_id", "relevance", "review_count", "rating")
+    matches = distinct_keys.join(match_queries(distinct_keys, token_index, location_keys), QUERY)
+    # Where a key doesn't sort by relevance or rating, that column is null for all its matches.
+    order = [
+        F.when(F.col("sort_key") == "best_match", F.col("relevance")).desc(),
+        F.when(F.col("sort_key") == "rating", F.col("rating")).desc_nulls_last(),
+        F.col("review_count").desc(), F.col("business_id").asc(),
+    ]
+    return rank_matches(matches, stats, order, ["search_key"]).select(
+        "search_key", "rank", "business_id", "relevance", "review_count", "rating"
+    )
+
+
+def personal_ranking(forms: DataFrame, index, catalog: DataFrame, models) -> DataFrame:
+    """(request_id, rank, business_id, score, relevance): each form's matches by the stars predicted for its user.
+
+    index: the search index (``match`` and ``stats``); models: the locations' factor tables.  Matches
+    without a score (no user, or user or business unknown to the business's location) come last, in
+    the order of relevance.  Equal searches of one user are ranked once.
+    """
+    asked = normalize_forms(forms).join(forms.select("request_id", "user_id"), "request_id").select(
+        "request_id", F.coalesce("term_norm", F.lit("")).alias("term_q"), "location_norm",
+        F.col("user_id").isNull().alias("anonymous"), F.coalesce("user_id", F.lit("")).alias("user_id"),
+    )
+    who = [*QUERY, "anonymous", "user_id"]
+    users = models.user_factors.select("city", "state", "user_id", F.col("f0").alias("q0"), F.col("f1").alias("q1"), F.lit(False).alias("anonymous"))
+    found = asked.select(*who).distinct().join(index.match(asked), QUERY)
+    placed = found.join(catalog.select("business_id", "city", "state"), "business_id")
+    scored = placed.join(models.business_factors, ["city", "state", "business_id"], "left").join(
+        users, ["city", "state", "user_id", "anonymous"], "left"
+    ).withColumn("score", (F.col("q0") * F.col("f0") + F.col("q1") * F.col("f1")).cast("float"))
+    order = [F.col("score").desc_nulls_last(), *order_for("best_match")]
+    ranked = rank_matches(scored.select(*who, "business_id", "relevance", "score"), index.stats, order, who)
+    return asked.join(ranked, who).select("request_id", "rank", "business_id", "score", "relevance")

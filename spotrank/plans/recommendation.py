@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from spotrank import tables
 from spotrank.operators import catalog as cat
-from spotrank.operators import fold_in, geo, mllib_fit, opinions, ratings, recommend, replay
+from spotrank.operators import fold_in, geo, mllib_fit, opinions, ratings, recommend, replay, search
 from spotrank.operators.als import AlsParams
 from spotrank.operators.indexing import index_businesses, index_users, index_users_and_businesses
 from spotrank.operators.posts import posts_as_training_input
 from spotrank.operators.recommend import LocationModels
 from spotrank.plans.posts import accepted_posts, stored_posts
+from spotrank.plans.search import SearchIndex
 from spotrank.plans.storage import store
 from spotrank.session import checkpoint_root, cut_lineage
 
@@ -225,3 +226,10 @@ def recommend_for_latest_location(spark: SparkSession, base_dir: str) -> DataFra
     models = fitted_models(spark, training_rows(spark, base_dir))
     recs = recommend.recommend_users(located.select(*LOCATION, "user_id"), models, TOP_N)
     return recs.select("user_id", *LOCATION, "rank", "business_id", "score")
+
+
+def personalised_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each form's twenty best matches by the stars that the locations' models predict for its user."""
+    models = fitted_models(spark, training_rows(spark, base_dir))
+    index = SearchIndex(spark, base_dir)
+    return search.personal_ranking(tables.search_forms(spark, base_dir), index, index.catalog, models)

@@ -98,3 +98,24 @@ def test_line_breaks_after_a_zip_code_are_not_part_of_it(spark):
     rows = [("a", "X", "S", "12345", 1.0, 1.0), ("b", "X", "S", "12345\n", 1.0, 1.0)]
     catalog = spark.createDataFrame(rows, "business_id string, city string, state string, zip_code string, latitude double, longitude double")
     assert [tuple(r) for r in validate_catalog(catalog).collect()] == [("b", "bad_zip")]
+
+
+def test_searches_follow_the_stars_predicted_for_the_user(spark, data_root):
+    from spotrank import tables
+    from spotrank.plans import recommendation, search
+
+    base = f"{data_root}/sf0.001"
+    got = recommendation.personalised_search(spark, base).toPandas().sort_values(["request_id", "rank"])
+    plain = search.search_top_best_match(spark, base).toPandas().sort_values(["request_id", "rank"])
+    plain = plain.groupby("request_id").business_id.agg(list)
+    users = tables.search_forms(spark, base).toPandas().set_index("request_id").user_id
+    assert set(got.request_id) == set(plain.index) and got.score.notna().any()
+    for request, rows in got.groupby("request_id"):
+        scores = rows.score.tolist()
+        n = rows.score.notna().sum()
+        assert list(rows["rank"]) == list(range(1, len(rows) + 1)) and len(rows) == len(plain[request])
+        assert rows.score.notna().tolist() == [True] * n + [False] * (len(rows) - n) and scores[:n] == sorted(scores[:n], reverse=True)
+        if not n:
+            assert list(rows.business_id) == plain[request]
+        if users[request] is None:
+            assert not n
