@@ -9,6 +9,7 @@ from spotrank import tables
 from spotrank.operators import catalog as cat
 from spotrank.operators import pages as pg
 from spotrank.operators import search as se
+from spotrank.operators import search_heads
 from spotrank.plans.storage import store, write_table
 from spotrank.session import cut_lineage, run_folder
 from spotrank.sources.pages import page_summary, read_pages_json, write_pages_json
@@ -86,7 +87,7 @@ def _forms_ranked(spark: SparkSession, base_dir: str, key: str) -> DataFrame:
     forms = se.normalize_forms(tables.search_forms(spark, base_dir)).withColumn(
         "term_q", F.coalesce("term_norm", F.lit(""))
     )
-    ranked = se.rank_matches(index.match(forms), index.stats, key)
+    ranked = search_heads.best_matches(forms, index.tokens, index.location_keys, index.stats, key)
     return forms.select("request_id", *QUERY).join(ranked, QUERY)
 
 
