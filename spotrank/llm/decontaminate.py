@@ -11,19 +11,24 @@ Letters are compared without case, and anything between letters and digits as on
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spotrank.session import cut_lineage
+
 Q = 8
 SHORTEST = Q  # normalised characters; shorter items say too little to recognise
 SHORTEST_EDITED = 24  # shorter items are only found unedited, as whole words
 _BLOCK_CHARS = 2_000_000  # of benchmark text broadcast at a time
 _FILTER_BITS = 20
+_PAIRS = 1 << 17  # of equal q-grams looked at together
+_EDIT = 1 << 32  # the weight of an edit beside a place
 _SPACE = 32
 
 
@@ -68,10 +73,17 @@ class PassageIndex:
         self.needed = sizes + 1 - Q * (self.budgets + 1)
         codes = [qgram_codes(t) for _, t in self.items]
         all_codes = np.concatenate([*codes, np.zeros(0, np.uint64)])
-        order = np.argsort(all_codes, kind="stable")
+        item = np.repeat(np.arange(len(codes)), [len(c) for c in codes])
+        place = np.concatenate([*(np.arange(len(c)) for c in codes), np.zeros(0, np.int64)]).astype(np.int64)
+        # Equal q-grams in a row, as in a line of dashes, are one entry with a length.
+        new = place == 0
+        new[1:] |= all_codes[1:] != all_codes[:-1]
+        begins = np.flatnonzero(new)
+        turn = np.argsort(all_codes[begins], kind="stable")
+        order = begins[turn]
         self.codes, self.first, self.times = np.unique(all_codes[order], return_index=True, return_counts=True)
-        self.item = np.repeat(np.arange(len(codes)), [len(c) for c in codes])[order]
-        self.place = np.concatenate([*(np.arange(len(c)) for c in codes), np.zeros(0, np.int64)])[order].astype(np.int64)
+        self.item, self.place = item[order], place[order]
+        self.length = np.diff(np.append(begins, len(all_codes)))[turn]
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[(self.codes >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)] = True
 
@@ -84,35 +96,55 @@ class PassageIndex:
         found = np.minimum(np.searchsorted(self.codes, codes[at]), len(self.codes) - 1)
         same = self.codes[found] == codes[at]
         at, found = at[same], found[same]
-        times = self.times[found]
-        hits = np.repeat(self.first[found] - np.cumsum(times) + times, times) + np.arange(times.sum())
-        item = self.item[hits]
-        width = self.budgets[item] + 1
-        band = (np.repeat(at, times) - self.place[hits]) // width
-        keys, counts = np.unique(np.concatenate([item << 40 | band + (1 << 32), item << 40 | band - 1 + (1 << 32)]), return_counts=True)
+        pairs = np.cumsum(self.times[found])
+        cuts = np.searchsorted(pairs, np.arange(_PAIRS, pairs[-1] if len(pairs) else 0, _PAIRS))
+        parts = [self._hits(*part) for part in zip(np.split(at, cuts), np.split(found, cuts), strict=True)]
+        keys, counts = _totals(np.concatenate([k for k, _ in parts]), np.concatenate([c for _, c in parts]))
+        keys, counts = _totals(np.concatenate([keys, keys - 1]), np.concatenate([counts, counts]))
         items = keys >> 40
         keep = counts >= self.needed[items]
         return [(int(i), int(((k & (1 << 40) - 1) - (1 << 32)) * (self.budgets[i] + 1))) for i, k in zip(items[keep], keys[keep], strict=True)]
 
+    def _hits(self, at: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(item and band, q-grams): how many q-grams each band shares with the text at the places ``at``."""
+        times = self.times[found]
+        hits = np.repeat(self.first[found] - np.cumsum(times) + times, times) + np.arange(times.sum())
+        item, last = self.item[hits], np.repeat(at, times) - self.place[hits]
+        first, width = last - self.length[hits] + 1, self.budgets[item] + 1
+        bands = last // width - first // width + 1
+        band = np.repeat(first // width - np.cumsum(bands) + bands, bands) + np.arange(bands.sum())
+        item, first, last, width = (np.repeat(v, bands) for v in (item, first, last, width))
+        inside = np.minimum(last, (band + 1) * width - 1) - np.maximum(first, band * width) + 1
+        return _totals(item << 40 | band + (1 << 32), inside)
+
     def leaks(self, text: str) -> list[tuple[int, int, int, int]]:
         """(item_id, start, end, edits) of each item's best match in ``text``, if within its budget."""
         chars, places = normalise(text)
-        best: dict[int, tuple[int, int, int]] = {}
+        best: dict[int, tuple[int, int, int]] = {}  # edits, end, less the start
+        before = (-1, 0, b"")
         for item, diagonal in self.bands(chars):
-            passage, budget = self.items[item][1], int(self.budgets[item])
+            passage, budget, a = self.items[item][1], int(self.budgets[item]), max(0, diagonal)
             if len(passage) < SHORTEST_EDITED:
-                if stands_at(passage, chars, diagonal):
-                    found = (0, int(places[diagonal]), int(places[diagonal + len(passage) - 1]) + 1)
-                    best[item] = min(best.get(item, found), found)
-                continue
-            a = max(0, diagonal)
-            region = chars[a : diagonal + 2 * budget + 2 + len(passage)]
-            edits, end = align(passage, region, budget, a - diagonal)
+                if not stands_at(passage, chars, diagonal):
+                    continue
+                edits, start, end = 0, 0, len(passage)
+            else:
+                region = chars[a : diagonal + 2 * budget + 2 + len(passage)]
+                this = (item, a - diagonal, region.tobytes())
+                if this == before:  # an equal region further on is no better
+                    continue
+                before = this
+                edits, start, end = align(passage, region, budget, a - diagonal)
             if edits <= budget:
-                last = a + end - 1
-                start = max(a, last + 1 - len(passage))
-                best[item] = min(best.get(item, (budget + 1, 0, 0)), (edits, int(places[start]), int(places[last]) + 1))
-        return [(self.items[i][0], start, end, edits) for i, (edits, start, end) in best.items()]
+                found = (edits, a + end, -a - start)
+                best[item] = min(best.get(item, found), found)
+        return [(self.items[i][0], int(places[-start]), int(places[end - 1]) + 1, edits) for i, (edits, end, start) in best.items()]
+
+
+def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys and the sum of each one's counts."""
+    keys, which = np.unique(keys, return_inverse=True)
+    return keys, np.bincount(which, counts, len(keys)).astype(np.int64)
 
 
 def stands_at(passage: np.ndarray, chars: np.ndarray, start: int) -> bool:
@@ -124,53 +156,49 @@ def stands_at(passage: np.ndarray, chars: np.ndarray, start: int) -> bool:
     )
 
 
-def align(passage: np.ndarray, region: np.ndarray, budget: int, skipped: int = 0) -> tuple[int, int]:
-    """(edits, end): fewest edits that turn ``passage`` into a part of ``region``, and where that ends.
+def align(passage: np.ndarray, region: np.ndarray, budget: int, skipped: int = 0) -> tuple[int, int, int]:
+    """(edits, start, end): fewest edits that turn ``passage`` into a part of ``region``, and that part.
 
-    The band has ``2 * budget + 2`` diagonals; its first ``skipped`` begin before the text does.
+    Of several such parts it is the one that ends first, and of those the shortest.  The band has
+    ``2 * budget + 2`` diagonals; its first ``skipped`` begin before the text does.
     """
     where = region.tobytes().find(passage.tobytes())
     if where >= 0 and where % 4 == 0:
-        return 0, where // 4 + len(passage)
-    width, far = 2 * budget + 2, budget + 1 + len(passage)
+        return 0, where // 4, where // 4 + len(passage)
+    width, far = 2 * budget + 2, (budget + 1 + len(passage)) * _EDIT
     padded = np.concatenate([np.zeros(skipped, np.uint32), region, np.zeros(max(0, width + len(passage) - len(region) - skipped), np.uint32)])
     steps = np.arange(width)
-    row = np.where(steps >= skipped, 0, far)
+    row = np.where(steps >= skipped, width - 1 - steps, far)  # edits times _EDIT, plus less the later the part starts
     for i, char in enumerate(passage):
-        replaced = row + (padded[i : i + width] != char)
-        row = np.minimum(replaced, np.append(row[1:], far) + 1)
-        row = np.minimum.accumulate(row - steps) + steps
-        if row.min() > budget:
-            return budget + 1, 0
-    d = int(row.argmin())
-    return int(row[d]), min(d + len(passage) - skipped, len(region))
-
-
-def leaks_in(text: Column, benchmark: DataFrame, edit_share: float = 0.1) -> Column:
-    """array<struct<item_id, start, end, edits>>: the benchmark items that a text holds.
-
-    An item counts as held if at most ``edit_share`` of its characters need an edit.  ``start``
-    and ``end`` are places in the text.  Null and empty texts hold nothing.  Items of less
-    than 24 letters, digits and spaces are only found unedited and as whole words, those of
-    less than 8 not at all.  A large benchmark is taken in blocks of bounded size.
-    """
-    context = benchmark.sparkSession.sparkContext
+        replaced = row + (padded[i : i + width] != char) * _EDIT
+        row = np.minimum(replaced, np.append(row[1:], far) + _EDIT)
+        row = np.minimum.accumulate(row - steps * _EDIT) + steps * _EDIT
+        if row.min() >= (budget + 1) * _EDIT:
+            return budget + 1, 0, 0
+    edits = row // _EDIT
+    d = int(edits.argmin())
+    return int(edits[d]), width - 1 - int(row[d] % _EDIT) - skipped, min(d + len(passage) - skipped, len(region))
+
+
+def _blocks(benchmark: DataFrame, edit_share: float) -> Iterator[PassageIndex]:
+    """Indexes of the benchmark's items, each of about ``_BLOCK_CHARS`` characters."""
     items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text").distinct()
     blocks = max(1, ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / _BLOCK_CHARS))
-
-    def search(block: int) -> Column:
+    for block in range(blocks):
         mine = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
-        index = context.broadcast(PassageIndex([tuple(r) for r in mine], edit_share))
+        yield PassageIndex([tuple(r) for r in mine], edit_share)
+
 
-        @F.arrow_udf(_LEAKS)
-        def look(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for batch in batches:
-                found = (index.value.leaks(t) if t else [] for t in batch.to_pylist())
-                yield pa.array([[dict(zip(_FIELDS, leak, strict=True)) for leak in x] for x in found], _ARROW)
+def leaks_in(text: Column, index: Broadcast[PassageIndex]) -> Column:
+    """array<struct<item_id, start, end, edits>>: the items of one index that a text holds."""
 
-        return look(text)
+    @F.arrow_udf(_LEAKS)
+    def look(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            found = (index.value.leaks(t) if t else [] for t in batch.to_pylist())
+            yield pa.array([[dict(zip(_FIELDS, leak, strict=True)) for leak in x] for x in found], _ARROW)
 
-    return F.concat(*(search(b) for b in range(blocks)))
+    return look(text)
 
 
 _FIELDS = ("item_id", "start", "end", "edits")
@@ -181,13 +209,24 @@ _ARROW = pa.list_(pa.struct([(f, pa.int64()) for f in _FIELDS]))
 def find_leaks(documents: DataFrame, benchmark: DataFrame, edit_share: float = 0.1) -> DataFrame:
     """(doc_id, item_id, start, end, edits): a row for each benchmark item in each document.
 
-    Repeated rows are searched each, an empty table or benchmark gives no rows, and other
-    columns are ignored.
+    An item counts as held if at most ``edit_share`` of its characters need an edit.  ``start``
+    and ``end`` are places in the text.  Null and empty texts hold nothing.  Items of less
+    than 24 letters, digits and spaces are only found unedited and as whole words, those of
+    less than 8 not at all.  Repeated rows are searched each, an empty table or benchmark
+    gives no rows, and other columns are ignored.  Texts may have any length.
     """
-    found = documents.select("doc_id", leaks_in(F.col("text"), benchmark, edit_share).alias("leaks"))
-    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+    context, parts = documents.sparkSession.sparkContext, []
+    for index in _blocks(benchmark, edit_share):
+        parts[-1:] = [cut_lineage(p, "leaks") for p in parts[-1:]]  # tasks hold one block's index at a time
+        found = documents.select("doc_id", F.explode(leaks_in(F.col("text"), context.broadcast(index))).alias("leak"))
+        parts.append(found.select("doc_id", "leak.*"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, edit_share: float = 0.1) -> DataFrame:
     """The rows of ``documents`` that hold no benchmark item."""
-    return documents.where(F.size(leaks_in(F.col("text"), benchmark, edit_share)) == 0)
+    context, kept = documents.sparkSession.sparkContext, documents
+    for block, index in enumerate(_blocks(benchmark, edit_share)):
+        kept = cut_lineage(kept, "clean") if block else kept
+        kept = kept.where(F.size(leaks_in(F.col("text"), context.broadcast(index))) == 0)
+    return kept

@@ -204,14 +204,16 @@ def test_no_passage_vanishes_from_the_corpus(spark):
     assert all(got[i].text == text for i, text in texts[300:])
 
 
-def _fewest_edits(passage, text):
-    row = [0] * (len(text) + 1)
+def _closest_part(passage, text):
+    """(edits, end, -start) of the part of ``text`` that needs the fewest edits, ends first and is shortest."""
+    row = [(0, -j) for j in range(len(text) + 1)]
     for char in passage:
-        new = [row[0] + 1]
+        new = [(row[0][0] + 1, row[0][1])]
         for j, other in enumerate(text):
-            new.append(min(row[j] + (char != other), row[j + 1] + 1, new[j] + 1))
+            ways = (row[j][0] + (char != other), row[j][1]), (row[j + 1][0] + 1, row[j + 1][1]), (new[j][0] + 1, new[j][1])
+            new.append(min(ways))
         row = new
-    return min(row)
+    return min((edits, end, start) for end, (edits, start) in enumerate(row))
 
 
 def test_leaks_are_those_of_full_alignment(spark, docs, nothing):
@@ -224,10 +226,11 @@ def test_leaks_are_those_of_full_alignment(spark, docs, nothing):
         for _ in range(rng.randint(0, len(passage) // 8)):
             passage[rng.randrange(len(passage))] = rng.choice(["", "a", "bc"])
         text = " ".join(rng.choices(words, k=5)) + "  " + "".join(passage).upper() + ", " + words[0]
-        plain = decontaminate.normalise(text)[0].tolist()
-        edits = {i: _fewest_edits(p.tolist(), plain) for i, p in index.items}
+        plain, places = decontaminate.normalise(text)
+        parts = {i: _closest_part(p.tolist(), plain.tolist()) for i, p in index.items}
         budget = {i: int(b) for (i, _), b in zip(index.items, index.budgets)}
-        assert {i: e for i, _, _, e in index.leaks(text)} == {i: e for i, e in edits.items() if e <= budget[i]}
+        expected = {(i, places[-start], places[end - 1] + 1, e) for i, (e, end, start) in parts.items() if e <= budget[i]}
+        assert set(index.leaks(text)) == expected
     benchmark = spark.createDataFrame([*items, (98, None), (99, "short")], "item_id long, text string")
     leaky = spark.createDataFrame([(5, f"before {items[2][1]} after"), (6, "clean"), (7, None)], "doc_id long, text string")
     assert [tuple(r)[:2] for r in decontaminate.find_leaks(leaky, benchmark).collect()] == [(5, 2)]
@@ -236,6 +239,33 @@ def test_leaks_are_those_of_full_alignment(spark, docs, nothing):
     assert decontaminate.find_leaks(nothing, benchmark).count() == decontaminate.find_leaks(leaky, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_in_many_blocks(spark, monkeypatch):
+    rng = random.Random(8)
+    items = [(i, " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(12))) for i in range(40)]
+    monkeypatch.setattr(decontaminate, "_BLOCK_CHARS", 700)  # four blocks
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    texts = spark.createDataFrame([*((i, f"so {t}!") for i, t in items[::4]), (99, "clean"), (100, None)], "doc_id long, text string")
+    found = sorted(tuple(r) for r in decontaminate.find_leaks(texts, benchmark).collect())
+    assert found == [(i, i, 3, 3 + len(t), 0) for i, t in items[::4]]
+    assert sorted(r.doc_id for r in decontaminate.remove_contaminated(texts, benchmark).collect()) == [99, 100]
+
+
+def test_long_runs_of_one_character_take_bounded_memory():
+    import tracemalloc
+
+    item = "Fill in the form: " + "x" * 150 + " and send it to the office"
+    index = decontaminate.PassageIndex([(1, item), (2, "y" * 300)], 0.1)
+    text = "x" * 2_000_000
+    tracemalloc.start()
+    try:
+        assert index.leaks(text) == []
+        assert index.leaks(f"{text} {item}") == [(1, len(text) + 1, len(text) + 1 + len(item), 0)]
+        assert tracemalloc.get_traced_memory()[1] < 600 << 20
+    finally:
+        tracemalloc.stop()
+    assert index.leaks("y" * 290) == [(2, 0, 290, 10)]
+
+
 def test_short_benchmark_items_are_found_as_whole_words():
     index = decontaminate.PassageIndex([(1, "What is 2+2?"), (2, "Who was Ada Lovelace?"), (3, "art of war")], 0.1)
     assert index.leaks("So: what is 2 + 2? Who was Ada Lovelace") == [(1, 4, 17, 0), (2, 19, 39, 0)]
