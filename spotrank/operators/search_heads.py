@@ -99,5 +99,7 @@ def best_matches(
         *QUERY, (F.col("before") + 1).alias("rank"), F.col("match.place.standing.business_id"), F.col("match.relevance"),
         F.col("match.place.standing.review_count"), F.col("match.place.standing.rating"),
     )
-    late = rank_matches(match_queries(pages.where("not final"), token_index, location_keys), stats, key)
-    return early.unionByName(late)
+    left = pages.where("not final")
+    if left.isEmpty():  # saves reading the reviews once more
+        return early
+    return early.unionByName(rank_matches(match_queries(left, token_index, location_keys), stats, key))
