@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spotrank.llm import decontaminate, language, line_dedup, packing, quality, sharding, simhash, substring_dedup, syncmers, tokens
+from spotrank.llm import decontaminate, language, line_dedup, packing, quality, queries, sharding, simhash, substring_dedup, syncmers, tokens
 from spotrank.llm.components import components
 from spotrank.llm.encoding import load_encoder
 from spotrank.llm.suffix_array import repeated_starts
@@ -300,6 +300,29 @@ def test_repeated_strings_are_removed(docs, rows, nothing, monkeypatch, shard):
     assert substring_dedup.find_repeated_strings(nothing).count() == 0
 
 
+def test_only_passages_of_400_bytes_or_more_are_cut_out(spark, tmp_path):
+    """Passages made up for the test stand in three texts each, between letters that differ."""
+    rng = random.Random(12)
+
+    def letters(n):
+        return "".join(rng.choices("abcdefghijklmnopqrstuvwxyz  ", k=n))
+
+    texts, want = [letters(rng.randint(0, 3000)) for _ in range(60)], {}
+    for doc_id, text in enumerate(texts):
+        want[doc_id] = (len(text), 0, 0, hashlib.sha256(text.encode()).hexdigest())
+    for size in (399, 400, 2000):
+        passage = letters(size)
+        for edge in "123":
+            before, after = letters(500) + edge, edge + letters(700)
+            kept = before + after if size >= 400 else before + passage + after
+            gone = size if size >= 400 else 0
+            want[len(texts)] = (1202 + size, gone, int(gone > 0), hashlib.sha256(kept.encode()).hexdigest())
+            texts.append(before + passage + after)
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = queries.remove_repeated_strings(spark, str(tmp_path)).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == want
+
+
 def test_fingerprints_follow_edits(spark, docs, nothing):
     rng = random.Random(7)
     texts = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(90)) for _ in range(6)]
@@ -364,7 +387,6 @@ def test_groups_without_single_rows_between_them_are_hardly_split(spark):
 
 
 def test_checksums_of_pieces_are_those_of_their_ids(spark, data_root):
-    from spotrank.llm import queries
 
     base = f"{data_root}/sf0.001"
     sums = {(r.doc_id, r.start): r.ids_crc32 for r in queries.pack_documents(spark, base).collect()}
