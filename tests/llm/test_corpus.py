@@ -387,7 +387,6 @@ def test_groups_without_single_rows_between_them_are_hardly_split(spark):
 
 
 def test_checksums_of_pieces_are_those_of_their_ids(spark, data_root):
-
     base = f"{data_root}/sf0.001"
     sums = {(r.doc_id, r.start): r.ids_crc32 for r in queries.pack_documents(spark, base).collect()}
     pieces = packing.pack(queries.read_table(spark, base, "documents")).collect()
