@@ -9,6 +9,9 @@ passes is compared in full.
 
 Many distinct fingerprints of one crowd of near copies share the same segments.  Such
 crowds are linked through the fingerprints that lie between them instead of pair by pair.
+
+All joins are merge joins.  Their tables grow with the documents, but compress so well that
+Spark would take them for small ones and broadcast them through the driver.
 """
 
 from __future__ import annotations
@@ -100,13 +103,13 @@ def links(fingerprints: DataFrame, distance: int = 4) -> DataFrame:
     shared = keyed.groupBy("key").agg(
         F.count(F.lit(1)).alias("n"), F.expr("bit_or(fp)").alias("ones"), F.expr("bit_and(fp)").alias("common")
     ).where("n > 1")
-    members = cut_lineage(keyed.join(shared, "key"), "shared")
+    members = cut_lineage(keyed.join(shared.hint("merge"), "key"), "shared")
 
     few = members.where(F.col("n") <= CROWD).select("key", "fp")
     a, b = few.select("key", F.col("fp").alias("a")), few.select("key", F.col("fp").alias("b"))
     difference = F.col("a").bitwiseXOR(F.col("b"))
     pairs = (
-        a.join(b, "key").where(F.col("a") > F.col("b"))
+        a.join(b.hint("merge"), "key").where(F.col("a") > F.col("b"))
         .where(_within_ring(difference, segments, distance)).where(F.bit_count(difference) <= distance)
         .select("a", "b")
     )
@@ -122,7 +125,7 @@ def links(fingerprints: DataFrame, distance: int = 4) -> DataFrame:
         around = around.withColumn("near", F.array_distinct(F.concat("near", flip)))
     between = around.select("fp", F.explode("near").alias("mid"))
     meeting = between.groupBy("mid").agg(F.min("fp").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    crowded = between.select("fp", "mid").join(meeting.select("mid", "b"), "mid").where(F.col("fp") != F.col("b"))
+    crowded = between.select("fp", "mid").join(meeting.select("mid", "b").hint("merge"), "mid").where(F.col("fp") != F.col("b"))
     return pairs.unionByName(crowded.select(F.col("fp").alias("a"), "b")).distinct()
 
 
@@ -130,7 +133,7 @@ def _groups(hashed: DataFrame, distance: int) -> DataFrame:
     """(fp, component): for each fingerprint, one that stands for all it is linked with."""
     distinct = hashed.select("fp").distinct()
     linked = components(links(distinct, distance)).withColumnRenamed("node", "fp")
-    return distinct.join(linked, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+    return distinct.join(linked.hint("merge"), "fp", "left").withColumn("component", F.coalesce("component", "fp"))
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
@@ -160,5 +163,5 @@ def keep_one_of_each(documents: DataFrame, shingle: int = 4, distance: int = 4)
     )
     order = F.struct(F.col("row.doc_id").isNull(), F.col("row.doc_id"), F.col("at"))
     firsts = rows.groupBy("fp").agg(F.min(order).alias("first"))
-    kept = _groups(rows, distance).join(firsts, "fp").groupBy("component").agg(F.min("first").alias("first"))
-    return rows.join(kept.select(F.col("first.at").alias("at")), "at").select("row.*")
+    kept = _groups(rows, distance).join(firsts.hint("merge"), "fp").groupBy("component").agg(F.min("first").alias("first"))
+    return rows.join(kept.select(F.col("first.at").alias("at")).hint("merge"), "at").select("row.*")

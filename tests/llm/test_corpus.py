@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import sys
 import zlib
 from collections import Counter
 
@@ -15,6 +16,7 @@ from spotrank.llm import decontaminate, language, line_dedup, packing, quality,
 from spotrank.llm.components import components
 from spotrank.llm.encoding import load_encoder
 from spotrank.llm.suffix_array import repeated_starts
+from spotrank.session import cut_lineage
 
 WORDS = ["river", "stone", "über", "naïve", "a", "the", "Cloud", "x1", "中文", "tree.", "<|endoftext|>", "it's"]
 # 'link', 'n', 'h', 'part' and 'fp' are names that operators use inside
@@ -141,6 +143,21 @@ def test_near_duplicates_are_those_of_all_pairs(docs, rows, nothing):
     assert simhash.near_duplicates(nothing).count() == simhash.keep_one_of_each(nothing).count() == 0
 
 
+@pytest.mark.parametrize("job", [simhash.keep_one_of_each])
+def test_no_table_of_near_duplicates_passes_through_the_driver(docs, job, monkeypatch):
+    steps = []
+
+    def record(df, name="step"):
+        steps.append(df)
+        return cut_lineage(df, name)
+
+    for module in (simhash, sys.modules[components.__module__]):
+        monkeypatch.setattr(module, "cut_lineage", record)
+    steps.append(job(docs))
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in steps]
+    assert any("SortMergeJoin" in p for p in plans) and not any("Broadcast" in p for p in plans)
+
+
 def test_crowds_of_close_fingerprints_are_linked_exactly(spark):
     rng = random.Random(3)
     centre = rng.getrandbits(64)
