@@ -146,10 +146,10 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, distance: int = 4) -
     """
     hashed = cut_lineage(documents.select("doc_id", fingerprint(F.col("text"), shingle).alias("fp")), "fingerprints")
     smallest = hashed.groupBy("fp").agg(F.min("doc_id").alias("first"))
-    groups = cut_lineage(_groups(hashed, distance).join(smallest, "fp"), "groups")
+    groups = cut_lineage(_groups(hashed, distance).join(smallest.hint("merge"), "fp"), "groups")
     ids = groups.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = groups.join(ids, "component").select("fp", "component_id")
-    return hashed.join(named, "fp").select(
+    named = groups.join(ids.hint("merge"), "component").select("fp", "component_id")
+    return hashed.join(named.hint("merge"), "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 

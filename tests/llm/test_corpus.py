@@ -143,7 +143,7 @@ def test_near_duplicates_are_those_of_all_pairs(docs, rows, nothing):
     assert simhash.near_duplicates(nothing).count() == simhash.keep_one_of_each(nothing).count() == 0
 
 
-@pytest.mark.parametrize("job", [simhash.keep_one_of_each])
+@pytest.mark.parametrize("job", [simhash.keep_one_of_each, simhash.near_duplicates])
 def test_no_table_of_near_duplicates_passes_through_the_driver(docs, job, monkeypatch):
     steps = []
 
