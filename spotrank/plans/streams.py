@@ -7,6 +7,7 @@ processing-time trigger against a growing folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from spotrank import schemas, tables
 from spotrank.operators import geo, pages, ratings
@@ -20,8 +21,15 @@ from spotrank.streaming import search as search_stream
 from spotrank.streaming.batches import read_batches, run_to_end, table_stream
 
 
+BATCH_BYTES = 256 << 20  # of stored files that one micro-batch takes
+
+
+def _stream(spark: SparkSession, base_dir: str, table: str, schema: StructType) -> DataFrame:
+    return table_stream(spark, base_dir, f"{table}.parquet", schema, bytes_per_trigger=BATCH_BYTES)
+
+
 def _posts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return table_stream(spark, base_dir, "rating_posts.parquet", schemas.RATING_POST)
+    return _stream(spark, base_dir, "rating_posts", schemas.RATING_POST)
 
 
 def ingest_rating_posts_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,16 +13,21 @@ from pyspark.sql.streaming import StreamingQuery
 from spotrank.session import folder_entries
 
 
-def table_stream(spark: SparkSession, folder: str, file_glob: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
+def table_stream(
+    spark: SparkSession, folder: str, file_glob: str, schema: T.StructType, files_per_trigger: int = 1, bytes_per_trigger: int | None = None
+) -> DataFrame:
     """Stream the Parquet tables named by ``file_glob`` in ``folder``, oldest file first, under a fixed schema.
 
+    A micro-batch takes ``files_per_trigger`` files, or with ``bytes_per_trigger`` as many as hold
+    so many bytes, at least one.  Every batch has a fixed cost, so a backlog of many small files
+    should be taken by bytes.
+
     A table may be one file or a folder of files.  The source lists both only for a path with a
     pattern, so a plain name gets one that matches nothing else.
     """
     pattern = file_glob if any(c in file_glob for c in "*?[{") else f"{file_glob[:-1]}[{file_glob[-1]}]"
-    return (
-        spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(f"{folder.rstrip('/')}/{pattern}")
-    )
+    limit = ("maxFilesPerTrigger", files_per_trigger) if bytes_per_trigger is None else ("maxBytesPerTrigger", bytes_per_trigger)
+    return spark.readStream.schema(schema).option(*limit).parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 COMPACT_EVERY = 50  # batches

@@ -137,6 +137,19 @@ def test_streams_read_a_table_stored_as_a_folder(spark, base, scratch):
         assert len(want) > 0 and sorted(map(str, got)) == sorted(map(str, want))
 
 
+@pytest.mark.parametrize("job", ["refresh_recommendations_stream"])
+def test_a_backlog_of_small_files_is_one_batch(spark, base, scratch, monkeypatch, job):
+    from spotrank.plans import streams
+
+    for name in tables.TABLES:
+        rows = tables.read_table(spark, base, name)
+        rows.limit(600).repartition(6).write.parquet(f"{scratch}/{name}.parquet")
+    ended = []
+    monkeypatch.setattr(streams, "run_to_end", lambda query: (run_to_end(query), ended.append(query)))
+    getattr(streams, job)(spark, scratch)
+    assert [p["numInputRows"] > 0 for p in ended[0].recentProgress].count(True) == 1
+
+
 def test_readers_open_a_snapshot_and_the_batches_after_it(spark, scratch, monkeypatch):
     monkeypatch.setattr(batches, "COMPACT_EVERY", 4)
     schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
