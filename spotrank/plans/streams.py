@@ -59,7 +59,7 @@ def stream_hourly_rating_volume(spark: SparkSession, base_dir: str) -> DataFrame
 def stream_latest_user_locations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the fixes into the user location table; returns the final table."""
     root = run_folder(spark, "user_location_stream")
-    fixes = table_stream(spark, base_dir, "location_fixes.parquet", schemas.LOCATION_FIX)
+    fixes = _stream(spark, base_dir, "location_fixes", schemas.LOCATION_FIX)
     query = loc_stream.latest_user_locations(
         fixes, tables.catalog(spark, base_dir), f"{root}/state", f"{root}/checkpoint"
     )
