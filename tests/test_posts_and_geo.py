@@ -1,13 +1,16 @@
 """Rating bodies, and nearest places against a brute-force scan."""
 
 import math
+import os
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from spotrank.operators import geo
 from spotrank.operators.posts import parse_rating_posts
+from spotrank.plans import locations
 
 # Rating bodies made up for the test.
 BODIES = [
@@ -123,3 +126,28 @@ def test_text_after_a_json_value_makes_it_malformed(spark):
     rows = spark.createDataFrame([(t,) for t in good + bad], "t string")
     parsed = {r.t: r.ok for r in rows.select("t", jsonv.parse(F.col("t")).isNotNull().alias("ok")).collect()}
     assert parsed == {**dict.fromkeys(good, True), **dict.fromkeys(bad, False)}
+
+
+@pytest.mark.parametrize("job", [locations.nearest_location])
+def test_cubes_around_a_fix_are_not_shuffled(spark, data_root, monkeypatch, job):
+    plans, search = [], geo._candidate_cubes
+
+    def record(*args):
+        plans.append(search(*args)._jdf.queryExecution().executedPlan().toString())
+        return search(*args)
+
+    monkeypatch.setattr(geo, "_candidate_cubes", record)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        job(spark, os.path.join(data_root, "sf0.01"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plans and not any("SortMergeJoin" in p for p in plans)
+
+
+def test_many_boxes_give_the_same_places(spark, data_root, monkeypatch):
+    base = os.path.join(data_root, "sf0.01")
+    want = sorted(locations.nearest_location(spark, base).collect())
+    monkeypatch.setattr(geo, "_FEW_BOXES", 0)
+    assert want and sorted(locations.nearest_location(spark, base).collect()) == want
