@@ -128,7 +128,7 @@ def test_text_after_a_json_value_makes_it_malformed(spark):
     assert parsed == {**dict.fromkeys(good, True), **dict.fromkeys(bad, False)}
 
 
-@pytest.mark.parametrize("job", [locations.nearest_location, locations.users_far_from_places, locations.upsert_user_locations, locations.latest_location_per_user, recommendation.recommend_for_latest_location])
+@pytest.mark.parametrize("job", [locations.nearest_location, locations.users_far_from_places, locations.upsert_user_locations, locations.latest_location_per_user, recommendation.recommend_for_latest_location, recommendation.recommend_from_visits_reviews_and_ratings])
 def test_cubes_around_a_fix_are_not_shuffled(spark, data_root, monkeypatch, job):
     plans, search = [], geo._candidate_cubes
 
