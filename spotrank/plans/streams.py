@@ -75,7 +75,7 @@ def stream_answer_search_forms(spark: SparkSession, base_dir: str) -> DataFrame:
         pages.latest_usable_pages(tables.search_pages(spark, base_dir)).select("search_key", "business_ids"),
         "stored_pages",
     )
-    forms = table_stream(spark, base_dir, "search_forms.parquet", schemas.SEARCH_FORM)
+    forms = _stream(spark, base_dir, "search_forms", schemas.SEARCH_FORM)
     query = search_stream.answer_search_forms(
         forms, stored, index.ranked_keys, f"{root}/pages", f"{root}/answers", f"{root}/checkpoint"
     )

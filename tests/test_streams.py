@@ -137,7 +137,7 @@ def test_streams_read_a_table_stored_as_a_folder(spark, base, scratch):
         assert len(want) > 0 and sorted(map(str, got)) == sorted(map(str, want))
 
 
-@pytest.mark.parametrize("job", ["refresh_recommendations_stream", "stream_business_rating_totals", "stream_hourly_rating_volume", "ingest_rating_posts_stream", "stream_latest_user_locations"])
+@pytest.mark.parametrize("job", ["refresh_recommendations_stream", "stream_business_rating_totals", "stream_hourly_rating_volume", "ingest_rating_posts_stream", "stream_latest_user_locations", "stream_answer_search_forms"])
 def test_a_backlog_of_small_files_is_one_batch(spark, base, scratch, monkeypatch, job):
     from spotrank.plans import streams
 
