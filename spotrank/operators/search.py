@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotrank.functions.text import escape_key_part, normalize_text, tokens
+from spotrank.operators.topk import top_k_by_dot
+from spotrank.session import cut_lineage
 
 PAGE_SIZE = 20
 QUERY = ["term_q", "location_norm"]
@@ -191,18 +193,39 @@ def personal_ranking(forms: DataFrame, index, catalog: DataFrame, models) -> Dat
     index: the search index (``match`` and ``stats``); models: the locations' factor tables.  Matches
     without a score (no user, or user or business unknown to the business's location) come last, in
     the order of relevance.  Equal searches of one user are ranked once.
+
+    Users never meet all matches of their search.  Those with a model get their best scored matches
+    of each location by the exact pruned top-k, and share the first unscored ones with all others.
     """
     asked = normalize_forms(forms).join(forms.select("request_id", "user_id"), "request_id").select(
         "request_id", F.coalesce("term_norm", F.lit("")).alias("term_q"), "location_norm",
         F.col("user_id").isNull().alias("anonymous"), F.coalesce("user_id", F.lit("")).alias("user_id"),
     )
-    who = [*QUERY, "anonymous", "user_id"]
-    users = models.user_factors.select("city", "state", "user_id", F.col("f0").alias("q0"), F.col("f1").alias("q1"), F.lit(False).alias("anonymous"))
-    found = asked.select(*who).distinct().join(index.match(asked), QUERY)
-    placed = found.join(catalog.select("business_id", "city", "state"), "business_id")
-    scored = placed.join(models.business_factors, ["city", "state", "business_id"], "left").join(
-        users, ["city", "state", "user_id", "anonymous"], "left"
-    ).withColumn("score", (F.col("q0") * F.col("f0") + F.col("q1") * F.col("f1")).cast("float"))
-    order = [F.col("score").desc_nulls_last(), *order_for("best_match")]
-    ranked = rank_matches(scored.select(*who, "business_id", "relevance", "score"), index.stats, order, who)
-    return asked.join(ranked, who).select("request_id", "rank", "business_id", "score", "relevance")
+    who, place = [*QUERY, "anonymous", "user_id"], [*QUERY, "city", "state"]
+    searches = cut_lineage(asked.select(*who).distinct(), "searches")
+    # "item" sorts matches by relevance, review count and id.
+    item = F.struct((-F.col("relevance")).alias("r"), (-F.coalesce("review_count", F.lit(0)).cast("long")).alias("n"), "business_id")
+    matches = index.match(searches).join(index.stats, "business_id", "left").join(
+        catalog.select("business_id", "city", "state"), "business_id"
+    ).join(models.business_factors, ["city", "state", "business_id"], "left")
+    matches = cut_lineage(matches.select(*place, item.alias("item"), F.col("f0").alias("v0"), F.col("f1").alias("v1")), "matches")
+
+    rated = matches.where(F.col("v0").isNotNull())
+    users = models.user_factors.select("city", "state", "user_id", F.col("f0").alias("q0"), F.col("f1").alias("q1"))
+    known = searches.where(~F.col("anonymous")).join(rated.select(*place).distinct(), QUERY).join(users, ["city", "state", "user_id"])
+    known = cut_lineage(known.select(*place, "user_id", "q0", "q1", F.lit(PAGE_SIZE).alias("k")), "known_users")
+    scored = top_k_by_dot(known, rated, place, "user_id", "item", "k").select(*QUERY, F.lit(False).alias("anonymous"), "user_id", "item", "score")
+
+    def first(part: list[Column | str], rows: DataFrame) -> DataFrame:
+        return rows.withColumn("at", F.row_number().over(Window.partitionBy(*part).orderBy("item"))).where(F.col("at") <= PAGE_SIZE).drop("at")
+
+    persons = known.select(*QUERY, F.lit(False).alias("anonymous"), "user_id").distinct()
+    plain = searches.join(persons, who, "left_anti").join(first(QUERY, matches.select(*QUERY, "item")), QUERY)
+    heads = first([*place, "unrated"], matches.select(*place, "item", F.col("v0").isNull().alias("unrated")))
+    here = known.select(*place, "user_id", F.lit(True).alias("here"))
+    others = persons.join(heads, QUERY).join(here, [*place, "user_id"], "left").where(F.col("unrated") | F.col("here").isNull())
+    unscored = plain.select(*who, "item").unionByName(others.select(*who, "item")).withColumn("score", F.lit(None).cast("float"))
+
+    order = Window.partitionBy(*who).orderBy(F.col("score").desc_nulls_last(), "item")
+    ranked = scored.unionByName(unscored).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= PAGE_SIZE)
+    return asked.join(ranked, who).select("request_id", "rank", "item.business_id", "score", (-F.col("item.r")).alias("relevance"))

@@ -167,9 +167,8 @@ def _candidates(q: DataFrame, items: DataFrame, group: list[str], item_key: str,
     fb = F.col("v0") * F.cos(b) + F.col("v1") * F.sin(b)
     per_sector = per_sector.withColumn(
         "_lb", F.when(F.col("_sector") < 0, F.lit(0.0)).otherwise(F.least(fa, fb))
-    ).withColumn(
-        "_ub", F.when(F.col("_sector") < 0, F.lit(0.0)).otherwise(F.col("v0") * F.cos(a) + F.col("v1") * F.sin(b))
     )
+    upper = F.when(F.col("_sector") < 0, F.lit(0.0)).otherwise(F.col("v0") * F.cos(a) + F.col("v1") * F.sin(b))
     by_bound = Window.partitionBy(*group, "_sector").orderBy(
         F.when(F.col("_sector") < 0, F.lit(0.0)).otherwise(F.col("_lb")).desc(), F.col(item_key).asc()
     )
@@ -190,6 +189,9 @@ def _candidates(q: DataFrame, items: DataFrame, group: list[str], item_key: str,
             & (F.col("_ub") >= F.col("_L") - (F.abs(F.col("_L")) * F.lit(_MARGIN) + F.lit(slack)))
         )
     )
-    return per_sector.join(thresholds, [*group, "_sector"]).where(keep & (F.col("_copy") <= F.col("_depth"))).select(
+    # Items meet the few thresholds of their group before they are repeated for its sectors.
+    wanted = thresholds.groupBy(*group).agg(F.collect_list(F.struct("_sector", "_depth", "_L", "_last_id")).alias("_t"))
+    met = distinct.join(wanted.hint("merge"), group).select(*group, item_key, "v0", "v1", "_copy", F.inline("_t"))
+    return met.withColumn("_ub", upper).where(keep & (F.col("_copy") <= F.col("_depth"))).select(
         *group, "_sector", "_depth", item_key, "v0", "v1"
     )

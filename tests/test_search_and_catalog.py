@@ -119,3 +119,13 @@ def test_searches_follow_the_stars_predicted_for_the_user(spark, data_root):
             assert list(rows.business_id) == plain[request]
         if users[request] is None:
             assert not n
+
+
+def test_matches_of_a_search_are_shared_by_its_users(spark, data_root, monkeypatch):
+    from spotrank.operators import search as operators
+    from spotrank.plans import recommendation
+
+    met, top_k = [], operators.top_k_by_dot
+    monkeypatch.setattr(operators, "top_k_by_dot", lambda users, items, *args: met.append(items) or top_k(users, items, *args))
+    recommendation.personalised_search(spark, f"{data_root}/sf0.001")
+    assert met[0].count() == met[0].select("term_q", "location_norm", "item.business_id").distinct().count() > 0
