@@ -49,6 +49,12 @@ def test_a_filter_does_not_parse_a_body_again(spark):
     assert _times_parsed(parse_rating_posts(posts).where("reject_reason IS NULL")) == 4  # three checks and the value
 
 
+def test_counting_rejected_posts_parses_a_body_once(spark):
+    posts = spark.range(3).selectExpr("id AS post_id", "timestamp_seconds(id) AS received_at", "string(id) AS body")
+    counts = parse_rating_posts(posts).dropDuplicates(["post_id"]).groupBy("received_at").agg(F.count("reject_reason"))
+    assert _times_parsed(counts) == 4  # three checks and the value
+
+
 def _haversine(a, b, c, d):
     p1, p2 = math.radians(a), math.radians(c)
     h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin((math.radians(d) - math.radians(b)) / 2) ** 2
