@@ -166,3 +166,37 @@ def test_many_boxes_give_the_same_places(spark, data_root, monkeypatch):
     want = sorted(locations.nearest_location(spark, base).collect())
     monkeypatch.setattr(geo, "_FEW_BOXES", 0)
     assert want and sorted(locations.nearest_location(spark, base).collect()) == want
+
+
+def _rows_shuffled(node, key):
+    """Rows that the exchanges by ``key`` of an executed plan wrote."""
+    own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" and key in node.outputPartitioning().toString() else 0
+    return own + sum(_rows_shuffled(node.children().apply(i), key) for i in range(node.children().size()))
+
+
+def _square_of_places(spark):
+    """10,000 places and 100 fixes in one square kilometre."""
+    at = ["45 + 0.00009 * (id % 100) AS p_lat", "7 + 0.000127 * (id DIV 100) AS p_lon"]
+    places = spark.range(10_000).selectExpr("string(id) AS business_id", "'A' AS city", "'S' AS state", *at)
+    return places, spark.range(100).selectExpr("45.0003 + 0.0009 * (id % 10) AS latitude", "7.0003 + 0.00127 * (id DIV 10) AS longitude")
+
+
+def _search_with_metrics(spark, monkeypatch, boxes, radius):
+    monkeypatch.setattr(geo, "_FEW_BOXES", boxes)
+    places, fixes = _square_of_places(spark)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        cubes = geo._candidate_cubes(fixes, geo._spots(places, radius), radius)
+        cubes.collect()
+        return cubes._jdf.queryExecution().executedPlan()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def test_boxes_are_ruled_out_before_the_shuffle(spark, monkeypatch):
+    plan = _search_with_metrics(spark, monkeypatch, 0, geo.MAX_DISTANCE_M)
+    assert 0 < _rows_shuffled(plan, "_point") < 8_000
