@@ -200,3 +200,8 @@ def _search_with_metrics(spark, monkeypatch, boxes, radius):
 def test_boxes_are_ruled_out_before_the_shuffle(spark, monkeypatch):
     plan = _search_with_metrics(spark, monkeypatch, 0, geo.MAX_DISTANCE_M)
     assert 0 < _rows_shuffled(plan, "_point") < 8_000
+
+
+def test_a_short_search_begins_with_few_cubes(spark, monkeypatch):
+    plan = _search_with_metrics(spark, monkeypatch, 50, 100.0)
+    assert 0 < _rows_shuffled(plan, "_cx") < 4_000
