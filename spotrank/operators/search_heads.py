@@ -94,12 +94,11 @@ def best_matches(
 
     The same rows as ``rank_matches`` gives for all matches of ``match_queries``.
     """
+    stats = cut_lineage(stats, "review_stats")  # the reviews are read once, whether or not searches are left over
     pages = cut_lineage(_pages_from_heads(queries, token_index, location_keys, stats, key, head), "pages_from_heads")
     early = pages.where("final").select(*QUERY, F.posexplode("best").alias("before", "match")).select(
         *QUERY, (F.col("before") + 1).alias("rank"), F.col("match.place.standing.business_id"), F.col("match.relevance"),
         F.col("match.place.standing.review_count"), F.col("match.place.standing.rating"),
     )
-    left = pages.where("not final")
-    if left.isEmpty():  # saves reading the reviews once more
-        return early
-    return early.unionByName(rank_matches(match_queries(left, token_index, location_keys), stats, key))
+    left = match_queries(pages.where("not final"), token_index, location_keys)
+    return early.unionByName(rank_matches(left, stats, key))
