@@ -78,6 +78,16 @@ def newest_of_each(key: str) -> Callable[[DataFrame], DataFrame]:
     return newest
 
 
+def sums_of_each(key: str) -> Callable[[DataFrame], DataFrame]:
+    """Add up each key's rows, as one row of its newest batch."""
+
+    def summed(rows: DataFrame) -> DataFrame:
+        counts = [c for c in rows.columns if c not in (key, "batch_id")]
+        return rows.groupBy(key).agg(*[F.sum(c).alias(c) for c in counts], F.max("batch_id").alias("batch_id"))
+
+    return summed
+
+
 def compact(
     spark: SparkSession, root: str, schema: T.StructType, batch_id: int, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
 ) -> None:
@@ -103,6 +113,11 @@ def latest_rows(spark: SparkSession, root: str, schema: T.StructType, key: str)
     return newest_of_each(key)(read_batches(spark, root, schema)).drop("batch_id")
 
 
+def summed_rows(spark: SparkSession, root: str, schema: T.StructType, key: str) -> DataFrame:
+    """For each key, the sums over all batches under ``root`` of what each batch added."""
+    return sums_of_each(key)(read_batches(spark, root, schema)).drop("batch_id")
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish and surface its failure, if any."""
     query.awaitTermination()

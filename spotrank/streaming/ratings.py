@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from spotrank.operators.posts import parse_rating_posts
-from spotrank.streaming.batches import compact, latest_rows, newest_of_each, read_batches, trigger_options, write_batch
+from spotrank.streaming.batches import compact, read_batches, sums_of_each, summed_rows, trigger_options, write_batch
 
 STORED_RATING = T.StructType([
     T.StructField("post_id", T.LongType()),
@@ -30,12 +30,18 @@ HOURLY = T.StructType([
 ])
 
 
-def _updates_sink(state_dir: str, schema: T.StructType, key: str):
-    """foreachBatch sink that stores each batch's updated rows."""
+def _counts_sink(counts_dir: str, schema: T.StructType, key: str, *counts: Column):
+    """foreachBatch sink that stores what each batch's new posts add to the counts by ``key``.
+
+    The posts come de-duplicated and a replayed batch overwrites its own folder, so the stored
+    rows always sum to the counts so far.  Only the de-duplication needs stream state.
+    """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        compact(batch.sparkSession, state_dir, schema, batch_id, newest_of_each(key))
-        write_batch(batch, state_dir, batch_id)
+        compact(batch.sparkSession, counts_dir, schema, batch_id, sums_of_each(key))
+        # Streams don't merge small partitions by themselves, and counts are few.
+        cores = batch.sparkSession.sparkContext.defaultParallelism
+        write_batch(batch.groupBy(key).agg(*counts).coalesce(cores), counts_dir, batch_id)
 
     return sink
 
@@ -88,18 +94,16 @@ def stored_ratings(spark: SparkSession, store_dir: str) -> DataFrame:
 def business_rating_totals(
     posts: DataFrame, out_dir: str, checkpoint_dir: str, *, available_now: bool = True, processing_time: str | None = None
 ) -> StreamingQuery:
-    """Running count and star sum of accepted posts per business (update mode).
+    """Running count and star sum of accepted posts per business.
 
     Each post_id counts once however often it is delivered; each batch stores
-    only the businesses it changed.
+    only what it adds to the businesses it changed.
     """
-    accepted = parse_rating_posts(posts).where(F.col("reject_reason").isNull()).dropDuplicates(["post_id"])
-    totals = accepted.groupBy("business_id").agg(
-        F.count(F.lit(1)).alias("n_ratings"), F.sum("stars").cast("long").alias("sum_stars")
-    )
+    accepted = parse_rating_posts(posts).where(F.col("reject_reason").isNull())
+    accepted = accepted.select("post_id", "business_id", "stars").dropDuplicates(["post_id"])
+    counts = F.count(F.lit(1)).alias("n_ratings"), F.sum("stars").cast("long").alias("sum_stars")
     return (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(_updates_sink(out_dir, TOTALS, "business_id"))
+        accepted.writeStream.foreachBatch(_counts_sink(out_dir, TOTALS, "business_id", *counts))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**trigger_options(available_now, processing_time))
         .start()
@@ -108,8 +112,8 @@ def business_rating_totals(
 
 def current_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """(business_id, n_ratings, mean_stars) as of the last batch."""
-    latest = latest_rows(spark, out_dir, TOTALS, "business_id")
-    return latest.select(
+    totals = summed_rows(spark, out_dir, TOTALS, "business_id")
+    return totals.select(
         "business_id", "n_ratings", (F.col("sum_stars").cast("double") / F.col("n_ratings")).alias("mean_stars")
     )
 
@@ -117,16 +121,13 @@ def current_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 def hourly_rating_volume(
     posts: DataFrame, out_dir: str, checkpoint_dir: str, *, available_now: bool = True, processing_time: str | None = None
 ) -> StreamingQuery:
-    """Accepted and rejected posts per UTC hour of arrival, late posts included (update mode)."""
+    """Accepted and rejected posts per UTC hour of arrival, late posts included."""
     parsed = parse_rating_posts(posts).dropDuplicates(["post_id"])
     valid = F.col("reject_reason").isNull()
-    counts = parsed.groupBy(F.window("received_at", "1 hour").alias("w")).agg(
-        F.sum(F.when(valid, 1).otherwise(0)).cast("long").alias("n_accepted"),
-        F.sum(F.when(valid, 0).otherwise(1)).cast("long").alias("n_rejected"),
-    ).select(F.col("w.start").alias("window_start"), "n_accepted", "n_rejected")
+    hourly = parsed.select(F.window("received_at", "1 hour")["start"].alias("window_start"), valid.alias("valid"))
+    counts = F.count_if("valid").alias("n_accepted"), F.count_if(~F.col("valid")).alias("n_rejected")
     return (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(_updates_sink(out_dir, HOURLY, "window_start"))
+        hourly.writeStream.foreachBatch(_counts_sink(out_dir, HOURLY, "window_start", *counts))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**trigger_options(available_now, processing_time))
         .start()
@@ -134,4 +135,4 @@ def hourly_rating_volume(
 
 
 def current_hourly_volume(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_rows(spark, out_dir, HOURLY, "window_start")
+    return summed_rows(spark, out_dir, HOURLY, "window_start")

@@ -78,6 +78,19 @@ def test_totals_and_hourly_restart(spark, base, scratch):
     assert hourly.agg(F.sum(F.col("n_accepted") + F.col("n_rejected"))).first()[0] == parsed.count()
 
 
+def test_counts_need_state_for_de_duplication_only(spark, scratch):
+    rows = [(1, 0, "{}"), (2, 0, "{}"), (1, 0, "{}"), (3, 3600, '{"user_id": "u", "business_id": "b", "stars": 4}')]  # made up
+    posts = spark.createDataFrame(rows, "post_id long, at long, body string")
+    posts.select("post_id", F.timestamp_seconds("at").alias("received_at"), F.lit("u").alias("path_user_id"), "body").write.parquet(f"{scratch}/posts-1.parquet")
+    for job, key in ((rating_stream.hourly_rating_volume, "hourly"), (rating_stream.business_rating_totals, "totals")):
+        query = job(table_stream(spark, scratch, "posts-*.parquet", schemas.RATING_POST), f"{scratch}/{key}", f"{scratch}/ck-{key}")
+        run_to_end(query)
+        assert {len(p["stateOperators"]) for p in query.recentProgress} == {1}
+    hourly = rating_stream.current_hourly_volume(spark, f"{scratch}/hourly").orderBy("window_start")
+    assert [(r.n_accepted, r.n_rejected) for r in hourly.collect()] == [(0, 2), (1, 0)]
+    assert [tuple(r) for r in rating_stream.current_totals(spark, f"{scratch}/totals").collect()] == [("b", 1, 4.0)]
+
+
 def test_user_locations_restart(spark, base, scratch):
     paths, live = _staged(base, scratch, "location_fixes", 3)
     catalog = tables.catalog(spark, base)
