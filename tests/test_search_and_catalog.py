@@ -129,3 +129,19 @@ def test_matches_of_a_search_are_shared_by_its_users(spark, data_root, monkeypat
     monkeypatch.setattr(operators, "top_k_by_dot", lambda users, items, *args: met.append(items) or top_k(users, items, *args))
     recommendation.personalised_search(spark, f"{data_root}/sf0.001")
     assert met[0].count() == met[0].select("term_q", "location_norm", "item.business_id").distinct().count() > 0
+
+
+def test_matches_are_not_shuffled(spark):
+    import re
+
+    catalog = spark.createDataFrame(
+        [("a", "Blue Fish Bar", "Fish;Grill", "Elm", "QA", "1"), ("b", "Blue Bar", None, "Elm", "QA", "1"), ("c", "Fish", "Bar", "Oak", "QA", "2")],
+        "business_id string, name string, categories string, city string, state string, zip_code string",
+    )
+    forms = spark.createDataFrame(
+        [(1, "fish bar", "elm"), (2, "Fish  bar ", "ELM"), (3, "blue", "qa"), (4, None, "2"), (5, "fish soup", "elm"), (6, "fish", None)],
+        "request_id long, term string, location string",
+    )
+    matches = se.match_forms(forms, cat.search_tokens(catalog), cat.location_keys(catalog))
+    assert sorted(map(tuple, matches.collect())) == [(1, "a", 5), (2, "a", 5), (3, "a", 2), (3, "b", 2), (4, "c", 0)]
+    assert not re.search(r"hashpartitioning\(term_q[^)]*business_id", matches._jdf.queryExecution().executedPlan().toString())
