@@ -2,7 +2,7 @@
 
 import os
 
-from spotrank.plans import recommendation, search
+from spotrank.plans import locations, recommendation, search
 
 
 def _plan(df) -> str:
@@ -21,3 +21,8 @@ def test_training_scan_prunes_and_pushes_down(spark, data_root):
     assert "ReadSchema: struct<review_id:string,user_id:string,business_id:string,stars:int>" in plan
     assert "IsNotNull(user_id)" in plan and "IsNotNull(stars)" in plan
     assert "SortAggregate" not in plan
+
+
+def test_resolved_fixes_are_not_joined_to_themselves(spark, data_root):
+    plan = _plan(locations.resolved_fixes(spark, os.path.join(data_root, "sf0.01")))
+    assert "Join [fix_id" not in plan
