@@ -3,6 +3,9 @@
 import datetime as dt
 import os
 
+import pytest
+
+from spotrank.operators import replay
 from spotrank.plans import recommendation
 from spotrank.schemas import RATING_POST
 from tests import fixtures
@@ -39,3 +42,22 @@ def test_replay_has_the_lists_of_the_stored_requests(spark, data_root):
     got = recommendation.recommend_with_ratings_so_far(spark, base).toPandas()
     assert len(got) and not got.duplicated(["request_id", "rank"]).any()
     assert (got.sort_values(["request_id", "rank"]).groupby("request_id").score.diff().dropna() <= 0).all()
+
+
+@pytest.mark.parametrize("rows_a_fit", [2_500, 50_000_000])
+def test_ratings_are_not_stored_again_for_every_day(spark, monkeypatch, rows_a_fit):
+    stored, write = [], replay.cut_lineage
+
+    def record(df, name="step"):
+        stored.append(write(df, name))
+        return stored[-1]
+
+    monkeypatch.setattr(replay, "cut_lineage", record)
+    monkeypatch.setattr(replay, "_ROWS_A_FIT", rows_a_fit)
+    rating = ["'A' AS city", "'S' AS state", "string(id) AS review_id", "concat('u', id % 500) AS user_id", "concat('b', id % 7) AS business_id", "int(1 + id % 5) AS stars"]
+    training = spark.range(1_000).selectExpr(*rating)
+    posted = spark.range(1_000, 1_010).selectExpr(*rating, "id - 1000 AS day")
+    requests = spark.range(11).selectExpr("id AS request_id", "timestamp_seconds(86400 * id) AS ts", "'u3' AS user_id", "2 AS count", "'A' AS city", "'S' AS state")
+    got = replay.recommend_as_of_day(requests, training, posted).collect()
+    assert sorted((r.request_id, r.rank, r.n_rows) for r in got) == [(i, rank, 1_000 + i) for i in range(11) for rank in (1, 2)]
+    assert max(table.count() for table in stored) == 1_010
